@@ -11,12 +11,14 @@ is. A zip member cannot be split, so parallelism is across archives.
 
 from __future__ import annotations
 
+import sys
 import zipfile
 from collections.abc import Iterator
 from urllib.parse import unquote, urlparse
 from xml.etree import ElementTree
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,10 @@ ARCHIVE_INFO_SCHEMA = T.StructType([
 
 BATCH_ROWS = 8192
 
+# The parse functions run in Python workers; shipping this module's code with
+# each task means executors need nothing installed beyond PySpark and PyArrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def list_archives(spark: SparkSession, landing_dir: str, pattern: str = "export*.zip") -> DataFrame:
     """Archive files of a landing area: export_id, subject_id, path, modification_time, size_bytes.

@@ -20,7 +20,6 @@ TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}$"
 # A number: optional sign, digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
-_INSTANT_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
 # Exact decimal used for sums that must not depend on summation order.
 EXACT_DECIMAL = "decimal(28,9)"
 
@@ -37,33 +36,44 @@ def is_time_text(text: str | Column) -> Column:
     return F.coalesce(col(text).rlike(TIME_TEXT_PATTERN), F.lit(False))
 
 
+def parse_time(text: str | Column) -> Column:
+    """Parse a time text once into struct<local: TIMESTAMP_NTZ, epoch: BIGINT, offset: STRING>.
+
+    ``local`` is the wall-clock time as written, ``epoch`` the UTC instant in
+    whole seconds (wall time minus the text's own offset) and ``offset`` the
+    trailing '+HHMM'. The whole struct is null when the text does not have the
+    exact shape or names an impossible date or time. Only string slicing, a
+    cast and integer arithmetic are used, so the session time zone never
+    enters and the expression stays inside generated code.
+    """
+    t = col(text)
+    local = F.when(is_time_text(t), F.substring(t, 1, 19).try_cast("timestamp_ntz"))
+    sign = F.when(F.substring(t, 21, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = sign * (F.substring(t, 22, 2).cast("int") * 60 + F.substring(t, 24, 2).cast("int"))
+    epoch_start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    epoch = F.timestamp_diff("SECOND", epoch_start, local) - offset_minutes.cast("long") * 60
+    return F.when(local.isNotNull(), F.struct(local.alias("local"), epoch.alias("epoch"),
+                                              F.substring(t, 21, 5).alias("offset")))
+
+
 def time_instant(text: str | Column) -> Column:
     """UTC instant (TIMESTAMP) of a time text, or null when it cannot be read."""
-    t = col(text)
-    return F.when(is_time_text(t), F.try_to_timestamp(t, F.lit(_INSTANT_FORMAT)))
+    return F.timestamp_seconds(parse_time(text)["epoch"])
 
 
 def local_time(text: str | Column) -> Column:
-    """Local wall-clock time (TIMESTAMP_NTZ) of a time text, or null when unreadable.
-
-    Null exactly when :func:`time_instant` is null, so the two always agree.
-    """
-    t = col(text)
-    return F.when(
-        time_instant(t).isNotNull(),
-        F.substring(t, 1, 19).try_cast("timestamp_ntz"),
-    )
+    """Local wall-clock time (TIMESTAMP_NTZ) of a time text, or null when unreadable."""
+    return parse_time(text)["local"]
 
 
 def epoch_seconds(text: str | Column) -> Column:
     """Whole seconds since the epoch of a time text's instant, or null."""
-    return F.unix_seconds(time_instant(text))
+    return parse_time(text)["epoch"]
 
 
 def utc_offset(text: str | Column) -> Column:
     """The trailing '+HHMM' of a readable time text, or null."""
-    t = col(text)
-    return F.when(time_instant(t).isNotNull(), F.substring(t, 21, 5))
+    return parse_time(text)["offset"]
 
 
 def local_date(text: str | Column) -> Column:
@@ -114,11 +124,6 @@ def exact_sum(x: Column) -> Column:
     return F.sum(exact(x)).cast("double")
 
 
-def exact_sum_rounded(x: Column) -> Column:
-    """Exact decimal sum rounded half to even to a whole number, as a double."""
-    return F.bround(F.sum(exact(x)), 0).cast("double")
-
-
 # -------------------------------------------------------------------- text
 
 

@@ -29,11 +29,6 @@ def record_day(end_text: Column | str = "end_date", value: Column | str = "value
     return F.to_date(C.shift_hours(end_local, shift_hours, C.is_sleep_value(value, sleep_values)))
 
 
-def sleep_seconds(start_text: Column | str = "start_date", end_text: Column | str = "end_date") -> Column:
-    """Elapsed seconds of an interval modulo one day (a 25 h segment gives 3600)."""
-    return F.pmod(C.epoch_seconds(end_text) - C.epoch_seconds(start_text), F.lit(86400))
-
-
 def clean_records(raw: DataFrame, sleep_values=vocab.SLEEP_VALUES,
                   shift_hours: int = vocab.SLEEP_SHIFT_HOURS) -> DataFrame:
     """Typed, sleep-adjusted measurements, one row per raw record row.
@@ -48,13 +43,13 @@ def clean_records(raw: DataFrame, sleep_values=vocab.SLEEP_VALUES,
     - ``type`` drops its first 24 characters, whatever they are.
     - ``unit`` becomes 's' on sleep rows; ``value2`` keeps the raw value text.
     """
-    sleep = C.is_sleep_value("value", sleep_values)
-    start_inst = C.time_instant("start_date")
-    end_inst = C.time_instant("end_date")
-    start_dt = C.shift_hours(C.local_time("start_date"), shift_hours, sleep)
-    end_dt = C.shift_hours(C.local_time("end_date"), shift_hours, sleep)
-    elapsed = F.unix_seconds(end_inst) - F.unix_seconds(start_inst)
-    return raw.select(
+    parsed = raw.select("*", C.parse_time("start_date").alias("_ts"), C.parse_time("end_date").alias("_te"),
+                        C.is_sleep_value("value", sleep_values).alias("_sleep"))
+    sleep = F.col("_sleep")
+    start_dt = C.shift_hours(F.col("_ts.local"), shift_hours, sleep)
+    end_dt = C.shift_hours(F.col("_te.local"), shift_hours, sleep)
+    elapsed = F.col("_te.epoch") - F.col("_ts.epoch")
+    return parsed.select(
         "subject_id",
         "export_id",
         C.record_kind("type").alias("type"),
@@ -81,17 +76,6 @@ def elevation_text() -> Column:
     return entry["value"]
 
 
-def run_distance() -> Column:
-    """Distance of a workout: its last distance statistic's sum, rounded to 0.1; units ignored."""
-    return C.round1(C.number(distance_stat()["sum"]))
-
-
-def elevation_metres() -> Column:
-    """Elevation as the reports compute it: r1(coalesce(r1(number), 0) / 100), whatever the unit."""
-    head, _ = C.split_number_unit(elevation_text())
-    return C.round1(F.coalesce(C.round1(C.number(head)), F.lit(0.0)) / F.lit(100.0))
-
-
 def clean_workouts(raw: DataFrame) -> DataFrame:
     """Flat, typed, rounded workouts, one row per raw workout row.
 
@@ -104,11 +88,11 @@ def clean_workouts(raw: DataFrame) -> DataFrame:
       and rounded again, and unit 'cm' is relabelled 'm'. Units are never converted.
     - Times are local wall times, their dates local dates; no sleep shift.
     """
-    dist = distance_stat()
-    _, elev_unit = C.split_number_unit(elevation_text())
-    start_dt = C.local_time("start_date")
-    end_dt = C.local_time("end_date")
-    return raw.select(
+    parsed = raw.select("*", C.parse_time("start_date").alias("_ts"), C.parse_time("end_date").alias("_te"),
+                        distance_stat().alias("_dist"), elevation_text().alias("_elev"))
+    head, elev_unit = C.split_number_unit(F.col("_elev"))
+    start_dt, end_dt = F.col("_ts.local"), F.col("_te.local")
+    return parsed.select(
         "subject_id",
         "export_id",
         C.activity_name("workout_activity_type").alias("workout_activity_type"),
@@ -116,9 +100,9 @@ def clean_workouts(raw: DataFrame) -> DataFrame:
         "duration_unit",
         start_dt.alias("start_datetime"),
         end_dt.alias("end_datetime"),
-        C.round1(C.number(dist["sum"])).alias("distance_walking_running"),
-        dist["unit"].alias("distance_walking_running_unit"),
-        elevation_metres().alias("elevation_ascended"),
+        C.round1(C.number(F.col("_dist.sum"))).alias("distance_walking_running"),
+        F.col("_dist.unit").alias("distance_walking_running_unit"),
+        C.round1(F.coalesce(C.round1(C.number(head)), F.lit(0.0)) / F.lit(100.0)).alias("elevation_ascended"),
         C.relabel(elev_unit, vocab.ELEVATION_UNIT_RELABEL).alias("elevation_ascended_unit"),
         F.to_date(start_dt).alias("start_date"),
         F.to_date(end_dt).alias("end_date"),

@@ -10,7 +10,6 @@ once and split by tag on read, so each archive is parsed exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulseframe.session import run_folder
 from pulseframe.sources import archives, tables
@@ -41,10 +40,3 @@ def ingest_landing(spark: SparkSession, landing_dir: str, tables_dir: str) -> di
         counts[name] = spark.read.parquet(tables.table_path(tables_dir, name)).count()
     return counts
 
-
-def newest_per_subject(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The newest archive file of each subject in a landing area (an error when there is none)."""
-    listed = archives.list_archives(spark, landing_dir)
-    newest = listed.groupBy("subject_id").agg(
-        F.max(F.struct("modification_time", "path", "export_id")).alias("_n"))
-    return newest.select("subject_id", "_n.export_id", "_n.path", "_n.modification_time")

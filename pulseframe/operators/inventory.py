@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pulseframe.functions import columns as C
 from pulseframe.functions import vocab
 from pulseframe.operators.joins import join_small
-from pulseframe.operators.quantiles import exact_quantiles
+from pulseframe.operators.quantiles import bucketed_exact_quantiles
 from pulseframe.sources import tables
 
 RAW_RECORD_COLUMNS = ("export_id", "subject_id", "parent_tag", "type", "source_name", "source_version",
@@ -161,7 +161,9 @@ def record_lateness_profile(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count("lateness").alias("timed_rows"),
         F.count(F.when(F.col("lateness") > 86400, F.lit(1))).alias("late_rows"),
         F.max("lateness").alias("max_lateness_seconds"))
-    median = exact_quantiles(rows, ["subject_id"], "lateness", [("median_lateness_seconds", 0.5)])
+    # Lateness is in seconds with mostly distinct values, so the median is
+    # ranked per 10-minute bucket first and exactly only inside one bucket.
+    median = bucketed_exact_quantiles(rows, ["subject_id"], "lateness", [("median_lateness_seconds", 0.5)], 600)
     return stats.join(median, "subject_id", "left")
 
 

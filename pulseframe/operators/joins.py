@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    Beyond the bound it is returned unmarked and joins against it shuffle.
+    """
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is bounded.
@@ -18,5 +26,4 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     shuffles both sides, so a side that turns out large never lands in memory
     on every executor.
     """
-    side = F.broadcast(small) if small.count() <= max_rows else small
-    return big.join(side, on, how)
+    return big.join(broadcast_if_small(small, max_rows), on, how)

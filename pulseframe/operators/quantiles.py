@@ -69,6 +69,53 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     return picked.select(*out)
 
 
+def bucketed_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
+                             probs: Sequence[tuple[str, float]], width: float) -> DataFrame:
+    """Exact interpolated quantiles for values from a wide domain (e.g. seconds).
+
+    Two levels keep every window bounded even when one group holds a large
+    share of all rows with mostly distinct values: counts per bucket of
+    ``width`` are ranked first (one row per bucket), then exact values are
+    ranked only inside the few buckets that contain a wanted rank (at most
+    ``width`` distinct values each when values are whole numbers). Results
+    equal :func:`exact_quantiles`; a group whose values are all null keeps its
+    row with nulls.
+    """
+    keys = list(keys)
+    hist = (df.select(*keys, F.col(value).cast("double").alias("_v"))
+            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_b", F.floor(F.col("_v") / F.lit(float(width)))))
+    counted = F.when(F.col("_b").isNotNull(), F.col("_bn")).otherwise(F.lit(0))
+    running = (Window.partitionBy(*keys).orderBy(F.col("_b").asc_nulls_last())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    buckets = (hist.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
+               .withColumn("_bend", F.sum(counted).over(running))
+               .withColumn("_total", F.sum(counted).over(Window.partitionBy(*keys))))
+    ranks = []
+    for i, (_, q) in enumerate(probs):
+        pos = F.lit(float(q)) * (F.col("_total") - F.lit(1)).cast("double")
+        ranks += [(f"_lo{i}", F.floor(pos)), (f"_hi{i}", F.ceil(pos))]
+    holds = [(F.col("_bend") - F.col("_bn") <= r) & (r < F.col("_bend")) for _, r in ranks]
+    wanted = F.col("_b").isNotNull() & F.greatest(*holds)
+    targets = buckets.where(wanted).select(*keys, "_b", (F.col("_bend") - F.col("_bn")).alias("_bstart"), "_total")
+    inner_w = (Window.partitionBy(*keys, "_b").orderBy("_v")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inner = (hist.join(targets, [*keys, "_b"])
+             .withColumn("_end", F.col("_bstart") + F.sum("_n").over(inner_w)))
+    picks = []
+    for name, r in ranks:
+        hit = (F.col("_end") - F.col("_n") <= r) & (r < F.col("_end"))
+        picks.append(F.max(F.when(hit, F.col("_v"))).alias(name))
+    picked = inner.groupBy(*keys).agg(*picks)
+    groups = buckets.groupBy(*keys).agg(F.max("_total").alias("_total"))
+    out = groups.join(picked, keys, "left")
+    cols = [F.col(k) for k in keys]
+    for i, (name, q) in enumerate(probs):
+        pos = F.lit(float(q)) * (F.col("_total") - F.lit(1)).cast("double")
+        cols.append(_lerp(F.col(f"_lo{i}"), F.col(f"_hi{i}"), pos - F.floor(pos)).alias(name))
+    return out.select(*cols)
+
+
 def approx_quantile_columns(value: str, probs: Sequence[tuple[str, float]],
                             accuracy: int = 10000) -> list[Column]:
     """Aggregate expressions for approximate quantiles (observed values).

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseframe.operators import activity as act
 from pulseframe.operators import daily as daily_ops
 from pulseframe.plans import sqlparts as S
-from pulseframe.plans.summary import cleaned_records, cleaned_workouts
+from pulseframe.plans.summary import cleaned_inputs, cleaned_records, cleaned_workouts
 
 
 def weekly_training_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ FROM m WHERE month IS NOT NULL AND workout_activity_type IS NOT NULL GROUP BY AL
 
 def exercise_next_night_sleep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean next-night sleep on exercise days versus rest days, per subject."""
-    health = daily_ops.health_record(cleaned_records(spark, tables_dir), cleaned_workouts(spark, tables_dir))
+    health = daily_ops.health_record(*cleaned_inputs(spark, tables_dir))
     return act.exercise_next_night_sleep(health)
 
 
@@ -118,7 +118,7 @@ FROM clean_records WHERE type = 'VO2Max' AND value IS NOT NULL AND end_date IS N
 
 def workout_days_off_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workout days that the daily summary drops because no record ends on them."""
-    return act.workout_days_off_spine(cleaned_records(spark, tables_dir), cleaned_workouts(spark, tables_dir))
+    return act.workout_days_off_spine(*cleaned_inputs(spark, tables_dir))
 
 
 WORKOUT_DAYS_OFF_SPINE_SQL = S.WITH + """
@@ -165,7 +165,7 @@ FROM pn WHERE WeekEndingDate > DATE '2024-11-17' GROUP BY WeekEndingDate
 
 def population_regimen_boxplots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strength-minute distribution before and after the regimen change, pooled over subjects."""
-    return act.population_regimen_boxplots(cleaned_records(spark, tables_dir), cleaned_workouts(spark, tables_dir))
+    return act.population_regimen_boxplots(*cleaned_inputs(spark, tables_dir))
 
 
 POPULATION_REGIMEN_BOXPLOTS_SQL = S.WITH + S.HEALTH_RECORD_CTE + """

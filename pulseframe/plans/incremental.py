@@ -51,7 +51,7 @@ def refresh_subjects(spark: SparkSession, tables_dir: str, root: str, since: dt.
     """
     exports = tables.read_table(spark, tables_dir, "exports")
     listing = inc.subjects_updated_since(exports, since).checkpoint()
-    todo = listing.where(F.col("has_document")).select("export_id", "subject_id")
+    todo = tables.sized_archives(listing.where(F.col("has_document")).select("export_id", "subject_id"))
     raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
     records = clean_ops.clean_records(tables.restrict_to(raw_records, todo))
     workouts = clean_ops.clean_workouts(tables.restrict_to(tables.read_table(spark, tables_dir, "raw_workouts"), todo))
@@ -118,7 +118,7 @@ def merge_into_history(spark: SparkSession, tables_dir: str, history_location: s
     done = _read_or_empty(spark, processed_loc, PROCESSED_SCHEMA, fmt)
     todo = archives.select("export_id", "modification_time").join(done, "export_id", "left_anti").checkpoint()
     raw = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
-    batch = inc.record_history(tables.restrict_to(raw, todo), todo)
+    batch = inc.record_history(tables.restrict_to(raw, tables.sized_archives(todo)), todo)
     history = _read_or_empty(spark, data_loc, HISTORY_SCHEMA, fmt)
     merged = inc.merge_history(history, batch).checkpoint()
     sinks.overwrite_table(merged, data_loc, fmt, sort_by=["subject_id"])
@@ -197,7 +197,7 @@ def update_daily_summary(old_summary: DataFrame, raw_records: DataFrame, raw_wor
     Only changed subject-days and the record day before each are recomputed;
     the rest of ``old_summary`` is kept. ``raw_records`` are top-level rows.
     """
-    new_ids = roles.where(F.col("role") == "new").select("export_id", "subject_id")
+    new_ids = tables.sized_archives(roles.where(F.col("role") == "new").select("export_id", "subject_id"))
     rec_days = inc.changed_days(raw_records, roles).select("subject_id", "day")
     wk_days = inc.changed_workout_days(raw_workouts, roles)
     changed = rec_days.unionByName(wk_days).distinct()
@@ -227,7 +227,7 @@ def health_record_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
                            F.lit(None).cast("timestamp").alias("old_modified")).unionByName(old)
     raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
     raw_workouts = tables.read_table(spark, tables_dir, "raw_workouts")
-    old_ids = old.select("export_id", "subject_id")
+    old_ids = tables.sized_archives(old.select("export_id", "subject_id"))
     old_summary = daily_ops.health_record(
         clean_ops.clean_records(tables.restrict_to(raw_records, old_ids)),
         clean_ops.clean_workouts(tables.restrict_to(raw_workouts, old_ids))).checkpoint()

@@ -81,7 +81,7 @@ def refresh_reports(spark: SparkSession, tables_dir: str, targets: dict[str, str
         sinks.resolve_table(targets, name)
     exports = exports if exports is not None else tables.read_table(spark, tables_dir, "exports")
     newest = tables.newest_archives(exports)
-    current = newest.where(F.col("has_document")).select("export_id", "subject_id")
+    current = tables.sized_archives(newest.where(F.col("has_document")).select("export_id", "subject_id"))
     raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
     records = clean_ops.clean_records(tables.restrict_to(raw_records, current))
     workouts = clean_ops.clean_workouts(tables.restrict_to(tables.read_table(spark, tables_dir, "raw_workouts"),

@@ -16,12 +16,20 @@ from pulseframe.plans import sqlparts as S
 from pulseframe.sources import tables
 
 
-def cleaned_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_ops.clean_records(tables.current_records(spark, tables_dir))
+def cleaned_records(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None) -> DataFrame:
+    """Cleaned top-level records of the current exports (``archives``: a sized current-archive list)."""
+    return clean_ops.clean_records(tables.current_records(spark, tables_dir, archives=archives))
 
 
-def cleaned_workouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_ops.clean_workouts(tables.current_workouts(spark, tables_dir))
+def cleaned_workouts(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None) -> DataFrame:
+    """Cleaned workouts of the current exports (``archives``: a sized current-archive list)."""
+    return clean_ops.clean_workouts(tables.current_workouts(spark, tables_dir, archives=archives))
+
+
+def cleaned_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned records and workouts sharing one size-checked current-archive list."""
+    archives = tables.current_archives(spark, tables_dir)
+    return cleaned_records(spark, tables_dir, archives), cleaned_workouts(spark, tables_dir, archives)
 
 
 # ------------------------------------------------------------------ cleaning
@@ -142,7 +150,7 @@ GROUP BY ALL
 
 def health_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 27-column daily summary per subject (the flagship report)."""
-    return daily_ops.health_record(cleaned_records(spark, tables_dir), cleaned_workouts(spark, tables_dir))
+    return daily_ops.health_record(*cleaned_inputs(spark, tables_dir))
 
 
 HEALTH_RECORD_SQL = S.WITH + S.HEALTH_RECORD_CTE + "SELECT * FROM health_record\n"
@@ -188,7 +196,7 @@ GROUP BY 1, 2 HAVING WeekEndingDate > DATE '2024-11-17'
 
 def regimen_boxplots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of daily strength minutes before and after the regimen change, per subject."""
-    return report_ops.regimen_boxplots(cleaned_records(spark, tables_dir), cleaned_workouts(spark, tables_dir))
+    return report_ops.regimen_boxplots(*cleaned_inputs(spark, tables_dir))
 
 
 REGIMEN_BOXPLOTS_SQL = S.WITH + S.HEALTH_RECORD_CTE + """

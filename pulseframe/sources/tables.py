@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseframe.functions import vocab
+from pulseframe.operators.joins import broadcast_if_small
 
 STAT_STRUCT = T.StructType([
     T.StructField(n, T.StringType())
@@ -100,30 +101,41 @@ def current_exports(exports: DataFrame) -> DataFrame:
     return newest_archives(exports).where(F.col("has_document")).select("export_id", "subject_id")
 
 
-def restrict_to(rows: DataFrame, exports_subset: DataFrame) -> DataFrame:
-    """Keep the rows whose ``export_id`` is in a set of archives.
+def restrict_to(rows: DataFrame, archives: DataFrame) -> DataFrame:
+    """Keep the rows whose ``export_id`` is in a set of archives (a left semi join).
 
-    A left semi join. The archive set has one row per subject, so the planner
-    broadcasts it while its estimated size stays under
-    ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffled join
-    beyond; when the raw tables are stored partitioned by ``export_id`` the same
-    join prunes files through dynamic partition pruning.
+    Archive lists have at most one row per subject; pass one prepared by
+    :func:`sized_archives` (or :func:`current_archives`) to have it broadcast
+    after a size check, so raw rows are filtered in the scan stage without
+    being shuffled. When the raw tables are stored partitioned by
+    ``export_id`` the same join prunes files through dynamic partition pruning.
     """
-    return rows.join(exports_subset.select("export_id"), "export_id", "left_semi")
+    return rows.join(archives.select("export_id"), "export_id", "left_semi")
 
 
-def current_records(spark: SparkSession, tables_dir: str, top_level: bool = True) -> DataFrame:
+def sized_archives(archives: DataFrame) -> DataFrame:
+    """An archive list counted once and marked for broadcast while it is small."""
+    return broadcast_if_small(archives)
+
+
+def current_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subject's current export (export_id, subject_id), sized for joining."""
+    return sized_archives(current_exports(read_table(spark, tables_dir, "exports")))
+
+
+def current_records(spark: SparkSession, tables_dir: str, top_level: bool = True,
+                    archives: DataFrame | None = None) -> DataFrame:
     """Raw record rows of every subject's current export (top-level elements by default)."""
     raw = read_table(spark, tables_dir, "raw_records")
     if top_level:
         raw = raw.where(F.col("parent_tag").isNull())
-    return restrict_to(raw, current_exports(read_table(spark, tables_dir, "exports")))
+    return restrict_to(raw, archives if archives is not None else current_archives(spark, tables_dir))
 
 
-def current_workouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_workouts(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None) -> DataFrame:
     """Raw workout rows of every subject's current export."""
     raw = read_table(spark, tables_dir, "raw_workouts")
-    return restrict_to(raw, current_exports(read_table(spark, tables_dir, "exports")))
+    return restrict_to(raw, archives if archives is not None else current_archives(spark, tables_dir))
 
 
 def readable_exports(exports: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +21,7 @@ from pulseframe.plans import refresh
 from pulseframe.plans import sqlparts as S
 from pulseframe.session import run_folder
 from pulseframe.sinks import tables as sinks
+from pulseframe.sinks import versions
 from pulseframe.sources import tables
 
 # Time of the previous run assumed by the query functions.
@@ -29,13 +29,6 @@ DEFAULT_SINCE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 
-def _read_or_empty(spark: SparkSession, location: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    try:
-        return spark.read.format(fmt).schema(schema).load(location)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 # ------------------------------------------------------------ subject upsert
 
 def refresh_subjects(spark: SparkSession, tables_dir: str, root: str, since: dt.datetime,
@@ -59,13 +52,13 @@ def refresh_subjects(spark: SparkSession, tables_dir: str, root: str, since: dt.
     subjects = todo.select("subject_id")
     locations = refresh.table_locations(root)
     for name, new_rows in fresh.items():
-        old = _read_or_empty(spark, locations[name], sinks.REPORT_SCHEMAS[name], fmt)
+        old = versions.read_current(spark, locations[name], sinks.REPORT_SCHEMAS[name], fmt=fmt)
         merged = old.join(subjects, "subject_id", "left_anti").unionByName(new_rows).checkpoint()
-        sinks.overwrite_table(merged, locations[name], fmt, sort_by=refresh.SORT_KEYS[name])
+        versions.write_next(spark, locations[name], {None: merged}, fmt, {None: refresh.SORT_KEYS[name]})
     newest_seen = exports.agg(F.max("modification_time").alias("since"))
     state = newest_seen.select(F.greatest("since", F.lit(since)).alias("since"),
                                F.current_timestamp().alias("written_at"))
-    sinks.overwrite_table(state, f"{root}/_state", fmt)
+    versions.write_next(spark, f"{root}/_state", {None: state}, fmt)
     return listing
 
 
@@ -110,19 +103,20 @@ def merge_into_history(spark: SparkSession, tables_dir: str, history_location: s
     """Merge the records of archives not merged before into the cumulative history table.
 
     ``archives``: readable archives (export_id, modification_time) to take in.
-    Archives already listed in ``<history>/_processed`` are skipped, so a rerun
-    with the same archives changes nothing.
+    The history and the list of archives merged so far are one committed
+    version (parts ``data`` and ``processed``); archives already listed are
+    skipped, so a rerun with the same archives changes nothing, and a stop
+    before the commit leaves the previous version current.
     """
-    processed_loc = f"{history_location}/_processed"
-    data_loc = f"{history_location}/data"
-    done = _read_or_empty(spark, processed_loc, PROCESSED_SCHEMA, fmt)
+    done = versions.read_current(spark, history_location, PROCESSED_SCHEMA, part="processed", fmt=fmt)
     todo = archives.select("export_id", "modification_time").join(done, "export_id", "left_anti").checkpoint()
     raw = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
     batch = inc.record_history(tables.restrict_to(raw, tables.sized_archives(todo)), todo)
-    history = _read_or_empty(spark, data_loc, HISTORY_SCHEMA, fmt)
+    history = versions.read_current(spark, history_location, HISTORY_SCHEMA, part="data", fmt=fmt)
     merged = inc.merge_history(history, batch).checkpoint()
-    sinks.overwrite_table(merged, data_loc, fmt, sort_by=["subject_id"])
-    sinks.overwrite_table(done.unionByName(todo.select("export_id")).distinct(), processed_loc, fmt)
+    processed = done.unionByName(todo.select("export_id")).distinct().checkpoint()
+    versions.write_next(spark, history_location, {"data": merged, "processed": processed}, fmt,
+                        {"data": ["subject_id"]})
     return merged
 
 

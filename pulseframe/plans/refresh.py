@@ -23,6 +23,7 @@ from pulseframe.operators.quantiles import FIVE_NUMBER, exact_quantiles
 from pulseframe.plans import sqlparts as S
 from pulseframe.session import run_folder
 from pulseframe.sinks import tables as sinks
+from pulseframe.sinks import versions
 from pulseframe.sources import tables
 
 SORT_KEYS = {
@@ -70,12 +71,16 @@ def stage_reports(records: DataFrame, workouts: DataFrame) -> dict[str, DataFram
 
 def refresh_reports(spark: SparkSession, tables_dir: str, targets: dict[str, str],
                     rejected_location: str | None = None, exports: DataFrame | None = None,
-                    fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+                    fmt: str = "parquet", options: dict[str, str] | None = None,
+                    versioned: bool = True) -> DataFrame:
     """Replace the five report tables from each subject's newest archive.
 
     ``targets`` maps each report name to its location (an unknown or missing
     key is an error). Subjects whose newest archive lacks the document are
-    written to ``rejected_location`` when given. Returns (table_name, rows).
+    written to ``rejected_location`` when given. Tables are written as
+    committed versions (see ``sinks.versions``; read them with
+    ``read_reports``), or overwritten in place with ``versioned=False``.
+    Returns (table_name, rows).
     """
     for name in vocab.REPORT_TABLES:
         sinks.resolve_table(targets, name)
@@ -90,12 +95,20 @@ def refresh_reports(spark: SparkSession, tables_dir: str, targets: dict[str, str
     if rejected_location:
         rejected = newest.where(~F.col("has_document")).select("subject_id", "export_id", "path",
                                                                "modification_time")
-        sinks.overwrite_table(rejected, rejected_location, fmt, options)
-    counts = [(name, sinks.overwrite_table(df, sinks.resolve_table(targets, name), fmt, options, SORT_KEYS[name]))
+        _write(rejected, rejected_location, fmt, options, ["subject_id"], versioned)
+    counts = [(name, _write(df, sinks.resolve_table(targets, name), fmt, options, SORT_KEYS[name], versioned))
               for name, df in staged.items()]
     return spark.createDataFrame(counts, sinks.LOAD_COUNTS_SCHEMA)
 
 
+def _write(df: DataFrame, location: str, fmt: str, options: dict[str, str] | None, sort_by: list[str],
+           versioned: bool) -> int:
+    if not versioned:
+        return sinks.overwrite_table(df, location, fmt, options, sort_by)
+    _, rows = versions.write_next(df.sparkSession, location, {None: df}, fmt, {None: sort_by})
+    return rows[None]
+
+
 def table_locations(root: str) -> dict[str, str]:
     return {name: f"{root}/{name}" for name in vocab.REPORT_TABLES}
 
@@ -125,7 +138,7 @@ UNION ALL SELECT 'regimen_boxplots', count(*) FROM (
 
 
 def read_reports(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read back the report tables written under ``root``."""
-    return {name: spark.read.format(fmt).schema(sinks.REPORT_SCHEMAS[name]).load(loc)
+    """The current (latest committed) version of each report table under ``root``."""
+    return {name: versions.read_current(spark, loc, sinks.REPORT_SCHEMAS[name], fmt=fmt)
             for name, loc in table_locations(root).items()}
 

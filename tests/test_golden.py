@@ -9,8 +9,11 @@ import golden
 import pytest
 
 from pulseframe.plans import ingest, refresh
+from pulseframe.sinks import versions
 from pulseframe.sources import tables
 
+REJECTED = "subject_id string, export_id bigint, path string, modification_time timestamp"
+
 
 def _rows(df, drop=("subject_id",)):
     return [tuple(v for k, v in r.asDict().items() if k not in drop) for r in df.collect()]
@@ -111,7 +114,7 @@ def test_newest_archive_wins_and_broken_newest_is_reported(spark, tmp_path):
     assert not newest[broken].has_document
     refresh.refresh_reports(spark, tables_dir, refresh.table_locations(out),
                             rejected_location=os.path.join(out, "_rejected"))
-    rejected = spark.read.parquet(os.path.join(out, "_rejected")).collect()
+    rejected = versions.read_current(spark, os.path.join(out, "_rejected"), REJECTED).collect()
     assert [r.subject_id for r in rejected] == [broken]
     health = refresh.read_reports(spark, out)["health_record"]
     assert {r.subject_id for r in health.collect()} == {good}

@@ -29,8 +29,37 @@ def record_day(end_text: Column | str = "end_date", value: Column | str = "value
     return F.to_date(C.shift_hours(end_local, shift_hours, C.is_sleep_value(value, sleep_values)))
 
 
+def record_problem(known_tokens=vocab.KNOWN_TOKENS) -> Column:
+    """First reason a raw record cannot be cleaned, or null when it can.
+
+    In order: 'missing_type', 'bad_time' (start or end unreadable),
+    'unknown_token' (a value that is neither a number nor a known category
+    token). A null value is no problem.
+    """
+    bad_time = C.parse_time("start_date").isNull() | C.parse_time("end_date").isNull()
+    unknown = (F.col("value").isNotNull() & ~C.is_number("value")
+               & ~F.coalesce(F.col("value").isin(list(known_tokens)), F.lit(False)))
+    return (F.when(F.col("type").isNull(), F.lit("missing_type"))
+            .when(bad_time, F.lit("bad_time"))
+            .when(unknown, F.lit("unknown_token")))
+
+
+def workout_problem() -> Column:
+    """First reason a raw workout cannot be cleaned: missing activity, bad duration, bad time."""
+    bad_time = C.parse_time("start_date").isNull() | C.parse_time("end_date").isNull()
+    return (F.when(F.col("workout_activity_type").isNull(), F.lit("missing_activity"))
+            .when(~C.is_number("duration"), F.lit("bad_duration"))
+            .when(bad_time, F.lit("bad_time")))
+
+
+def fail_on(df: DataFrame, problem: Column, what: str) -> DataFrame:
+    """Fail the job on the first row where ``problem`` is not null."""
+    check = F.when(problem.isNotNull(), F.raise_error(F.concat(F.lit(f"{what}: "), problem)))
+    return df.where(F.coalesce(check.cast("boolean"), F.lit(True)))
+
+
 def clean_records(raw: DataFrame, sleep_values=vocab.SLEEP_VALUES,
-                  shift_hours: int = vocab.SLEEP_SHIFT_HOURS) -> DataFrame:
+                  shift_hours: int = vocab.SLEEP_SHIFT_HOURS, strict: bool = False) -> DataFrame:
     """Typed, sleep-adjusted measurements, one row per raw record row.
 
     - Times parse only from 'YYYY-MM-DD HH:MM:SS +HHMM' text; other text gives null.
@@ -42,7 +71,12 @@ def clean_records(raw: DataFrame, sleep_values=vocab.SLEEP_VALUES,
       other non-numeric text.
     - ``type`` drops its first 24 characters, whatever they are.
     - ``unit`` becomes 's' on sleep rows; ``value2`` keeps the raw value text.
+
+    With ``strict`` a row with a missing type, an unreadable time or an
+    unknown category token fails the job instead (see ``record_problem``).
     """
+    if strict:
+        raw = fail_on(raw, record_problem(), "unreadable record")
     parsed = raw.select("*", C.parse_time("start_date").alias("_ts"), C.parse_time("end_date").alias("_te"),
                         C.is_sleep_value("value", sleep_values).alias("_sleep"))
     sleep = F.col("_sleep")
@@ -76,7 +110,7 @@ def elevation_text() -> Column:
     return entry["value"]
 
 
-def clean_workouts(raw: DataFrame) -> DataFrame:
+def clean_workouts(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Flat, typed, rounded workouts, one row per raw workout row.
 
     - ``workout_activity_type`` drops its first 21 characters.
@@ -87,7 +121,12 @@ def clean_workouts(raw: DataFrame) -> DataFrame:
       into number and unit; the number is rounded, zero-filled, divided by 100
       and rounded again, and unit 'cm' is relabelled 'm'. Units are never converted.
     - Times are local wall times, their dates local dates; no sleep shift.
+
+    With ``strict`` a workout with a missing activity, an unreadable duration
+    or an unreadable time fails the job instead.
     """
+    if strict:
+        raw = fail_on(raw, workout_problem(), "unreadable workout")
     parsed = raw.select("*", C.parse_time("start_date").alias("_ts"), C.parse_time("end_date").alias("_te"),
                         distance_stat().alias("_dist"), elevation_text().alias("_elev"))
     head, elev_unit = C.split_number_unit(F.col("_elev"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.functions import columns as C
 from pulseframe.functions import vocab
+from pulseframe.operators import clean
 from pulseframe.operators.joins import join_small
 from pulseframe.operators.quantiles import bucketed_exact_quantiles
 from pulseframe.sources import tables
@@ -53,32 +54,15 @@ def export_inventory(exports: DataFrame, raw_records: DataFrame, raw_workouts: D
 
 # --------------------------------------------------------------- quarantine
 
-def record_problem(known_tokens=vocab.KNOWN_TOKENS):
-    """First reason a raw record cannot be cleaned, or null when it can."""
-    bad_time = C.time_instant("start_date").isNull() | C.time_instant("end_date").isNull()
-    unknown = (F.col("value").isNotNull() & ~C.is_number("value")
-               & ~F.coalesce(F.col("value").isin(list(known_tokens)), F.lit(False)))
-    return (F.when(F.col("type").isNull(), F.lit("missing_type"))
-            .when(bad_time, F.lit("bad_time"))
-            .when(unknown, F.lit("unknown_token")))
-
-
 def record_quarantine(records: DataFrame) -> DataFrame:
     """Raw records that cleaning cannot read, with the first failing reason."""
-    flagged = records.select("*", record_problem().alias("reason")).where(F.col("reason").isNotNull())
+    flagged = records.select("*", clean.record_problem().alias("reason")).where(F.col("reason").isNotNull())
     return flagged.select("subject_id", "export_id", "reason", "type", "start_date", "end_date", "value")
 
 
-def workout_problem():
-    bad_time = C.time_instant("start_date").isNull() | C.time_instant("end_date").isNull()
-    return (F.when(F.col("workout_activity_type").isNull(), F.lit("missing_activity"))
-            .when(~C.is_number("duration"), F.lit("bad_duration"))
-            .when(bad_time, F.lit("bad_time")))
-
-
 def workout_quarantine(workouts: DataFrame) -> DataFrame:
     """Raw workouts that cleaning cannot read, with the first failing reason."""
-    flagged = workouts.select("*", workout_problem().alias("reason")).where(F.col("reason").isNotNull())
+    flagged = workouts.select("*", clean.workout_problem().alias("reason")).where(F.col("reason").isNotNull())
     return flagged.select("subject_id", "export_id", "reason", "workout_activity_type", "duration",
                           "start_date", "end_date")
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseframe.operators import inventory as inv
 from pulseframe.plans import sqlparts as S
+from pulseframe.session import run_folder
+from pulseframe.sinks import versions
 from pulseframe.sources import tables
 
 
@@ -27,9 +29,19 @@ FROM newest n JOIN counts c ON n.subject_id = c.subject_id
 """
 
 
+def write_rejected_archives(spark: SparkSession, tables_dir: str, location: str) -> DataFrame:
+    """Write the list of archives without the document as a new committed version; returns it."""
+    rejected = inv.archive_member_check(_exports(spark, tables_dir))
+    versions.write_next(spark, location, {None: rejected}, sort_by={None: ["subject_id", "export_id"]})
+    return versions.read_current(spark, location, rejected.schema)
+
+
 def archive_member_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archives that lack the XML document member, so refreshes skip and report them."""
-    return inv.archive_member_check(_exports(spark, tables_dir))
+    """Archives that lack the XML document member, so refreshes skip and report them.
+
+    The list is written to a fresh folder under the shared work root and read back.
+    """
+    return write_rejected_archives(spark, tables_dir, run_folder(spark, "rejected_archives"))
 
 
 ARCHIVE_MEMBER_CHECK_SQL = "WITH " + S.NEWEST + f"""

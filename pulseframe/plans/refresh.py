@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pulseframe.functions import vocab
 from pulseframe.operators import clean as clean_ops
 from pulseframe.operators import daily as daily_ops
+from pulseframe.operators import inventory
 from pulseframe.operators import reports as report_ops
 from pulseframe.operators.quantiles import FIVE_NUMBER, exact_quantiles
 from pulseframe.plans import sqlparts as S
@@ -72,12 +73,14 @@ def stage_reports(records: DataFrame, workouts: DataFrame) -> dict[str, DataFram
 def refresh_reports(spark: SparkSession, tables_dir: str, targets: dict[str, str],
                     rejected_location: str | None = None, exports: DataFrame | None = None,
                     fmt: str = "parquet", options: dict[str, str] | None = None,
-                    versioned: bool = True) -> DataFrame:
+                    versioned: bool = True, quarantine_location: str | None = None) -> DataFrame:
     """Replace the five report tables from each subject's newest archive.
 
     ``targets`` maps each report name to its location (an unknown or missing
     key is an error). Subjects whose newest archive lacks the document are
-    written to ``rejected_location`` when given. Tables are written as
+    written to ``rejected_location`` when given; rows that cleaning cannot
+    read go to ``quarantine_location`` (parts ``records`` and ``workouts``).
+    Tables are written as
     committed versions (see ``sinks.versions``; read them with
     ``read_reports``), or overwritten in place with ``versioned=False``.
     Returns (table_name, rows).
@@ -88,10 +91,13 @@ def refresh_reports(spark: SparkSession, tables_dir: str, targets: dict[str, str
     newest = tables.newest_archives(exports)
     current = tables.sized_archives(newest.where(F.col("has_document")).select("export_id", "subject_id"))
     raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
-    records = clean_ops.clean_records(tables.restrict_to(raw_records, current))
-    workouts = clean_ops.clean_workouts(tables.restrict_to(tables.read_table(spark, tables_dir, "raw_workouts"),
-                                                           current))
-    staged = stage_reports(records, workouts)
+    raw_records = tables.restrict_to(raw_records, current)
+    raw_workouts = tables.restrict_to(tables.read_table(spark, tables_dir, "raw_workouts"), current)
+    staged = stage_reports(clean_ops.clean_records(raw_records), clean_ops.clean_workouts(raw_workouts))
+    if quarantine_location:
+        versions.write_next(spark, quarantine_location,
+                            {"records": inventory.record_quarantine(raw_records),
+                             "workouts": inventory.workout_quarantine(raw_workouts)}, fmt)
     if rejected_location:
         rejected = newest.where(~F.col("has_document")).select("subject_id", "export_id", "path",
                                                                "modification_time")
@@ -119,7 +125,8 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     The tables are written under a fresh folder of the shared work root.
     """
     root = run_folder(spark, "refresh_all")
-    return refresh_reports(spark, tables_dir, table_locations(root), rejected_location=f"{root}/_rejected")
+    return refresh_reports(spark, tables_dir, table_locations(root), rejected_location=f"{root}/_rejected",
+                           quarantine_location=f"{root}/_quarantine")
 
 
 REFRESH_ALL_SQL = S.WITH + S.HEALTH_RECORD_CTE + """

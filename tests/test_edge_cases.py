@@ -190,3 +190,13 @@ def test_shift_applies_to_both_ends(spark):
     assert r.start_datetime == dt.datetime(2024, 5, 2, 2, 0)
     assert r.end_datetime == dt.datetime(2024, 5, 2, 6, 30)
     assert r.value == 16200.0
+
+
+def test_strict_cleaning_fails_on_unreadable_rows(spark):
+    raw = spark.createDataFrame([
+        (1, SUBJ, None, "T", "W", "1", None, None, "x", "2024-05-01 00:00:00 +0000",
+         "2024-05-01 00:00:00 +0000", "HKCategoryValueSomethingNew"),
+    ], tables.RAW_RECORDS_SCHEMA)
+    assert clean.clean_records(raw).count() == 1
+    with pytest.raises(Exception, match="unknown_token"):
+        clean.clean_records(raw, strict=True).collect()

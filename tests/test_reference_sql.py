@@ -11,10 +11,10 @@ import os
 import oracle
 import pytest
 
-from pulseframe.plans import activity, incremental, landing, refresh, summary
+from pulseframe.plans import activity, incremental, landing, refresh, summary, vitals
 from pulseframe.streaming import jobs as streams
 
-MODULES = (summary, landing, activity, incremental, refresh, streams)
+MODULES = (summary, landing, activity, vitals, incremental, refresh, streams)
 
 
 def _pairs():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseframe.functions import vocab
 from pulseframe.operators import activity as act
 from pulseframe.operators import daily as daily_ops
 from pulseframe.plans import sqlparts as S
@@ -41,7 +42,7 @@ FROM m WHERE month IS NOT NULL AND workout_activity_type IS NOT NULL GROUP BY AL
 
 def exercise_next_night_sleep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean next-night sleep on exercise days versus rest days, per subject."""
-    health = daily_ops.health_record(*cleaned_inputs(spark, tables_dir))
+    health = daily_ops.health_record(*cleaned_inputs(spark, tables_dir, since=vocab.REPORT_START))
     return act.exercise_next_night_sleep(health)
 
 
@@ -118,7 +119,7 @@ FROM clean_records WHERE type = 'VO2Max' AND value IS NOT NULL AND end_date IS N
 
 def workout_days_off_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workout days that the daily summary drops because no record ends on them."""
-    return act.workout_days_off_spine(*cleaned_inputs(spark, tables_dir))
+    return act.workout_days_off_spine(*cleaned_inputs(spark, tables_dir, since=vocab.REPORT_START))
 
 
 WORKOUT_DAYS_OFF_SPINE_SQL = S.WITH + """
@@ -134,7 +135,7 @@ GROUP BY 1, 2
 
 def next_night_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose next-night columns come from a later, non-adjacent record day."""
-    return act.next_night_gaps(cleaned_records(spark, tables_dir))
+    return act.next_night_gaps(cleaned_records(spark, tables_dir, since=vocab.REPORT_START))
 
 
 NEXT_NIGHT_GAPS_SQL = S.WITH + """
@@ -146,7 +147,7 @@ SELECT subject_id, EndDate, next_day, (next_day - EndDate)::INTEGER AS gap_days
 
 def population_weekly_sleep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly distribution of nightly total sleep across all subjects together."""
-    return act.population_weekly_sleep(cleaned_records(spark, tables_dir))
+    return act.population_weekly_sleep(cleaned_records(spark, tables_dir, since=vocab.WEEKLY_REPORT_AFTER))
 
 
 _ALL_NIGHTS = f""", pn0 AS (
@@ -165,7 +166,7 @@ FROM pn WHERE WeekEndingDate > DATE '2024-11-17' GROUP BY WeekEndingDate
 
 def population_regimen_boxplots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strength-minute distribution before and after the regimen change, pooled over subjects."""
-    return act.population_regimen_boxplots(*cleaned_inputs(spark, tables_dir))
+    return act.population_regimen_boxplots(*cleaned_inputs(spark, tables_dir, since=vocab.REPORT_START))
 
 
 POPULATION_REGIMEN_BOXPLOTS_SQL = S.WITH + S.HEALTH_RECORD_CTE + """
@@ -180,7 +181,7 @@ FROM r GROUP BY Regimen
 
 def population_weekly_sleep_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate weekly quartiles of nightly total sleep across all subjects."""
-    return act.population_weekly_sleep_approx(cleaned_records(spark, tables_dir))
+    return act.population_weekly_sleep_approx(cleaned_records(spark, tables_dir, since=vocab.WEEKLY_REPORT_AFTER))
 
 
 def workout_minutes_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseframe.functions import vocab
 from pulseframe.operators import inventory as inv
 from pulseframe.plans import sqlparts as S
 from pulseframe.session import run_folder
@@ -222,7 +223,7 @@ FROM n WHERE day IS NOT NULL GROUP BY ALL
 
 def daily_stand_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours stood and idle per subject and day."""
-    return inv.daily_stand_hours(tables.current_records(spark, tables_dir))
+    return inv.daily_stand_hours(tables.current_records(spark, tables_dir, since=vocab.REPORT_START))
 
 
 DAILY_STAND_HOURS_SQL = S.WITH + f"""

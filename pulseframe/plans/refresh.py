@@ -92,6 +92,7 @@ def refresh_reports(spark: SparkSession, tables_dir: str, targets: dict[str, str
     current = tables.sized_archives(newest.where(F.col("has_document")).select("export_id", "subject_id"))
     raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
     raw_records = tables.restrict_to(raw_records, current)
+    # VO2 max and the grouped workouts have no date cutoff, so the raw rows are read whole.
     raw_workouts = tables.restrict_to(tables.read_table(spark, tables_dir, "raw_workouts"), current)
     staged = stage_reports(clean_ops.clean_records(raw_records), clean_ops.clean_workouts(raw_workouts))
     if quarantine_location:

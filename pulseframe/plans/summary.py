@@ -7,8 +7,11 @@ states the same result over the same tables, used by the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseframe.functions import vocab
 from pulseframe.operators import clean as clean_ops
 from pulseframe.operators import daily as daily_ops
 from pulseframe.operators import reports as report_ops
@@ -16,20 +19,29 @@ from pulseframe.plans import sqlparts as S
 from pulseframe.sources import tables
 
 
-def cleaned_records(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None) -> DataFrame:
-    """Cleaned top-level records of the current exports (``archives``: a sized current-archive list)."""
-    return clean_ops.clean_records(tables.current_records(spark, tables_dir, archives=archives))
+def cleaned_records(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None,
+                    since: dt.date | None = None) -> DataFrame:
+    """Cleaned top-level records of the current exports.
+
+    ``archives``: a sized current-archive list to share; ``since``: the first
+    day the caller reports, pushed to the Parquet reader as a bound on the raw
+    end-time text.
+    """
+    return clean_ops.clean_records(tables.current_records(spark, tables_dir, archives=archives, since=since))
 
 
-def cleaned_workouts(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None) -> DataFrame:
-    """Cleaned workouts of the current exports (``archives``: a sized current-archive list)."""
-    return clean_ops.clean_workouts(tables.current_workouts(spark, tables_dir, archives=archives))
+def cleaned_workouts(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None,
+                     since: dt.date | None = None) -> DataFrame:
+    """Cleaned workouts of the current exports (arguments as for records)."""
+    return clean_ops.clean_workouts(tables.current_workouts(spark, tables_dir, archives=archives, since=since))
 
 
-def cleaned_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def cleaned_inputs(spark: SparkSession, tables_dir: str,
+                   since: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
     """Cleaned records and workouts sharing one size-checked current-archive list."""
     archives = tables.current_archives(spark, tables_dir)
-    return cleaned_records(spark, tables_dir, archives), cleaned_workouts(spark, tables_dir, archives)
+    return (cleaned_records(spark, tables_dir, archives, since),
+            cleaned_workouts(spark, tables_dir, archives, since))
 
 
 # ------------------------------------------------------------------ cleaning
@@ -62,7 +74,7 @@ FROM clean_workouts
 
 def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subject's observed record days from the report start, with weekday and week end."""
-    return daily_ops.date_spine(cleaned_records(spark, tables_dir))
+    return daily_ops.date_spine(cleaned_records(spark, tables_dir, since=vocab.REPORT_START))
 
 
 DATE_SPINE_SQL = S.WITH + f"""
@@ -74,7 +86,7 @@ FROM clean_records WHERE end_date >= DATE '2024-01-01'
 
 def next_night_sleep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core, deep and REM sleep hours per subject and day, with the next observed night's."""
-    return daily_ops.next_night_sleep(cleaned_records(spark, tables_dir))
+    return daily_ops.next_night_sleep(cleaned_records(spark, tables_dir, since=vocab.REPORT_START))
 
 
 NEXT_NIGHT_SLEEP_SQL = S.WITH + S.NIGHTS + """
@@ -90,7 +102,7 @@ WINDOW w AS (PARTITION BY subject_id ORDER BY EndDate)
 
 def daily_resting_heart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sum of resting heart-rate readings per subject, with the number of readings."""
-    return daily_ops.daily_resting_heart_rate(cleaned_records(spark, tables_dir))
+    return daily_ops.daily_resting_heart_rate(cleaned_records(spark, tables_dir, since=vocab.REPORT_START))
 
 
 DAILY_RESTING_HEART_RATE_SQL = S.WITH + """
@@ -105,7 +117,7 @@ GROUP BY ALL
 
 def daily_calories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active, basal and total energy burned per subject and day."""
-    return daily_ops.daily_calories(cleaned_records(spark, tables_dir))
+    return daily_ops.daily_calories(cleaned_records(spark, tables_dir, since=vocab.REPORT_START))
 
 
 DAILY_CALORIES_SQL = S.WITH + """
@@ -150,7 +162,7 @@ GROUP BY ALL
 
 def health_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 27-column daily summary per subject (the flagship report)."""
-    return daily_ops.health_record(*cleaned_inputs(spark, tables_dir))
+    return daily_ops.health_record(*cleaned_inputs(spark, tables_dir, since=vocab.REPORT_START))
 
 
 HEALTH_RECORD_SQL = S.WITH + S.HEALTH_RECORD_CTE + "SELECT * FROM health_record\n"
@@ -181,7 +193,7 @@ VO2MAX_SQL = S.WITH + "SELECT subject_id, end_date, value FROM clean_records WHE
 
 def sleep_boxplots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly distribution of each subject's nightly total sleep hours."""
-    return report_ops.sleep_boxplots(cleaned_records(spark, tables_dir))
+    return report_ops.sleep_boxplots(cleaned_records(spark, tables_dir, since=vocab.WEEKLY_REPORT_AFTER))
 
 
 SLEEP_BOXPLOTS_SQL = S.WITH + S.NIGHTS + f"""
@@ -196,7 +208,7 @@ GROUP BY 1, 2 HAVING WeekEndingDate > DATE '2024-11-17'
 
 def regimen_boxplots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of daily strength minutes before and after the regimen change, per subject."""
-    return report_ops.regimen_boxplots(*cleaned_inputs(spark, tables_dir))
+    return report_ops.regimen_boxplots(*cleaned_inputs(spark, tables_dir, since=vocab.REPORT_START))
 
 
 REGIMEN_BOXPLOTS_SQL = S.WITH + S.HEALTH_RECORD_CTE + """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseframe.functions import vocab
 from pulseframe.operators import vitals
 from pulseframe.plans import sqlparts as S
 from pulseframe.plans.summary import cleaned_records
@@ -12,7 +13,7 @@ from pulseframe.sources import tables
 
 def daily_heart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heart-rate samples per subject and day from the report start: count, min, mean, max."""
-    return vitals.daily_heart_rate(cleaned_records(spark, tables_dir))
+    return vitals.daily_heart_rate(cleaned_records(spark, tables_dir, since=vocab.REPORT_START))
 
 
 DAILY_HEART_RATE_SQL = S.WITH + """
@@ -26,7 +27,7 @@ GROUP BY subject_id, end_date
 
 def weekly_hrv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heart-rate variability per subject and week: readings, min, median and max SDNN."""
-    return vitals.weekly_hrv(cleaned_records(spark, tables_dir))
+    return vitals.weekly_hrv(cleaned_records(spark, tables_dir, since=vocab.REPORT_START))
 
 
 WEEKLY_HRV_SQL = S.WITH + f"""

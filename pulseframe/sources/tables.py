@@ -8,6 +8,8 @@ and every job selects only the columns it needs so Parquet reads stay pruned.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,18 +125,35 @@ def current_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sized_archives(current_exports(read_table(spark, tables_dir, "exports")))
 
 
+def ends_on_or_after(day: dt.date | None) -> Column:
+    """A Parquet-pushable bound on the raw end-time text for rows that can land on ``day`` or later.
+
+    Readable time text starts with its ISO date, so comparing the text with
+    the day before ``day`` (one day of slack for the sleep shift) keeps every
+    row whose local, possibly shifted, end date is ``day`` or later. It is a
+    plain string comparison, so the Parquet reader prunes row groups with it.
+    """
+    if day is None:
+        return F.lit(True)
+    return F.col("end_date") >= F.lit((day - dt.timedelta(days=1)).isoformat())
+
+
 def current_records(spark: SparkSession, tables_dir: str, top_level: bool = True,
-                    archives: DataFrame | None = None) -> DataFrame:
-    """Raw record rows of every subject's current export (top-level elements by default)."""
-    raw = read_table(spark, tables_dir, "raw_records")
+                    archives: DataFrame | None = None, since: dt.date | None = None) -> DataFrame:
+    """Raw record rows of every subject's current export (top-level elements by default).
+
+    ``since``: only rows that can end on that day or later are needed.
+    """
+    raw = read_table(spark, tables_dir, "raw_records").where(ends_on_or_after(since))
     if top_level:
         raw = raw.where(F.col("parent_tag").isNull())
     return restrict_to(raw, archives if archives is not None else current_archives(spark, tables_dir))
 
 
-def current_workouts(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None) -> DataFrame:
-    """Raw workout rows of every subject's current export."""
-    raw = read_table(spark, tables_dir, "raw_workouts")
+def current_workouts(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None,
+                     since: dt.date | None = None) -> DataFrame:
+    """Raw workout rows of every subject's current export (``since`` as for records)."""
+    raw = read_table(spark, tables_dir, "raw_workouts").where(ends_on_or_after(since))
     return restrict_to(raw, archives if archives is not None else current_archives(spark, tables_dir))
 
 

@@ -28,8 +28,10 @@ def test_daily_summary_plan(spark, sf0001):
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
     record_scans = [s for s in schemas if "parent_tag" in s]
     assert record_scans and all("device" not in s and "source_version" not in s for s in record_scans)
-    # The null parent filter reaches the Parquet reader.
+    # The null parent filter and the report-start bound on the raw end-time
+    # text reach the Parquet reader.
     assert "IsNull(parent_tag)" in text
+    assert "GreaterThanOrEqual(end_date,2023-12-31)" in text
     # Records and workouts meet in one union + aggregate (no join between them);
     # the only joins are broadcast semi joins against the current-archive list.
     tree = text.split("\n\n")[0]

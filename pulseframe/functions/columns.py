@@ -41,19 +41,25 @@ def parse_time(text: str | Column) -> Column:
 
     ``local`` is the wall-clock time as written, ``epoch`` the UTC instant in
     whole seconds (wall time minus the text's own offset) and ``offset`` the
-    trailing '+HHMM'. The whole struct is null when the text does not have the
-    exact shape or names an impossible date or time. Only string slicing, a
-    cast and integer arithmetic are used, so the session time zone never
-    enters and the expression stays inside generated code.
+    trailing '+HHMM'. All three are null when the text does not have the exact
+    shape or names an impossible date or time. Only a shape check, string
+    slicing, casts and integer arithmetic are used, so the session time zone
+    never enters; every field derives from one shared ``local`` value, which
+    subexpression elimination evaluates once per row.
     """
     t = col(text)
     local = F.when(is_time_text(t), F.substring(t, 1, 19).try_cast("timestamp_ntz"))
     sign = F.when(F.substring(t, 21, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = sign * (F.substring(t, 22, 2).cast("int") * 60 + F.substring(t, 24, 2).cast("int"))
+    offset_minutes = sign * (F.substring(t, 22, 2).try_cast("int") * 60 + F.substring(t, 24, 2).try_cast("int"))
     epoch_start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     epoch = F.timestamp_diff("SECOND", epoch_start, local) - offset_minutes.cast("long") * 60
-    return F.when(local.isNotNull(), F.struct(local.alias("local"), epoch.alias("epoch"),
-                                              F.substring(t, 21, 5).alias("offset")))
+    return F.struct(local.alias("local"), epoch.alias("epoch"),
+                    F.when(local.isNotNull(), F.substring(t, 21, 5)).alias("offset"))
+
+
+def is_readable_time(text: str | Column) -> Column:
+    """True when a time text parses (see :func:`parse_time`)."""
+    return parse_time(text)["local"].isNotNull()
 
 
 def time_instant(text: str | Column) -> Column:

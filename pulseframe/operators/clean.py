@@ -36,7 +36,7 @@ def record_problem(known_tokens=vocab.KNOWN_TOKENS) -> Column:
     'unknown_token' (a value that is neither a number nor a known category
     token). A null value is no problem.
     """
-    bad_time = C.parse_time("start_date").isNull() | C.parse_time("end_date").isNull()
+    bad_time = ~C.is_readable_time("start_date") | ~C.is_readable_time("end_date")
     unknown = (F.col("value").isNotNull() & ~C.is_number("value")
                & ~F.coalesce(F.col("value").isin(list(known_tokens)), F.lit(False)))
     return (F.when(F.col("type").isNull(), F.lit("missing_type"))
@@ -46,7 +46,7 @@ def record_problem(known_tokens=vocab.KNOWN_TOKENS) -> Column:
 
 def workout_problem() -> Column:
     """First reason a raw workout cannot be cleaned: missing activity, bad duration, bad time."""
-    bad_time = C.parse_time("start_date").isNull() | C.parse_time("end_date").isNull()
+    bad_time = ~C.is_readable_time("start_date") | ~C.is_readable_time("end_date")
     return (F.when(F.col("workout_activity_type").isNull(), F.lit("missing_activity"))
             .when(~C.is_number("duration"), F.lit("bad_duration"))
             .when(bad_time, F.lit("bad_time")))

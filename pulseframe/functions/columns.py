@@ -44,15 +44,20 @@ def parse_time(text: str | Column) -> Column:
     trailing '+HHMM'. All three are null when the text does not have the exact
     shape or names an impossible date or time. Only a shape check, string
     slicing, casts and integer arithmetic are used, so the session time zone
-    never enters; every field derives from one shared ``local`` value, which
-    subexpression elimination evaluates once per row.
+    never enters (wall times inside a daylight-saving gap of the session's
+    zone included); every field derives from one shared ``local`` value,
+    which subexpression elimination evaluates once per row.
     """
     t = col(text)
     local = F.when(is_time_text(t), F.substring(t, 1, 19).try_cast("timestamp_ntz"))
     sign = F.when(F.substring(t, 21, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = sign * (F.substring(t, 22, 2).try_cast("int") * 60 + F.substring(t, 24, 2).try_cast("int"))
-    epoch_start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    epoch = F.timestamp_diff("SECOND", epoch_start, local) - offset_minutes.cast("long") * 60
+    # Wall-clock seconds from the text's own digits (validated by the cast
+    # above): no function that could consult the session time zone is used.
+    wall = (F.unix_date(F.to_date(local)).cast("long") * 86400
+            + F.substring(t, 12, 2).try_cast("long") * 3600
+            + F.substring(t, 15, 2).try_cast("long") * 60 + F.substring(t, 18, 2).try_cast("long"))
+    epoch = wall - offset_minutes.cast("long") * 60
     return F.struct(local.alias("local"), epoch.alias("epoch"),
                     F.when(local.isNotNull(), F.substring(t, 21, 5)).alias("offset"))
 

@@ -200,3 +200,16 @@ def test_strict_cleaning_fails_on_unreadable_rows(spark):
     assert clean.clean_records(raw).count() == 1
     with pytest.raises(Exception, match="unknown_token"):
         clean.clean_records(raw, strict=True).collect()
+
+
+def test_wall_times_in_a_session_daylight_saving_gap_parse_exactly(spark):
+    # 02:30 on 2025-03-09 does not exist in New York; the text's own offset decides.
+    rows = [(SLEEP, CORE, "2025-03-09 01:30:00 -0500", "2025-03-09 02:30:00 -0500")]
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        r = records(spark, rows).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", tz)
+    assert r.value == 3600.0
+    assert r.end_datetime == dt.datetime(2025, 3, 9, 6, 30)

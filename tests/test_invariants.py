@@ -18,17 +18,20 @@ def _sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_daily_summary_ignores_shuffle_partitions_and_time_zone(spark, odd):
+@pytest.mark.parametrize("zone", ["Pacific/Auckland", "America/New_York"])
+def test_daily_summary_ignores_shuffle_partitions_and_time_zone(spark, odd, zone):
     base = _sorted_rows(summary.health_record(spark, odd))
     conf = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")}
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
-        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        spark.conf.set("spark.sql.session.timeZone", zone)
         other = _sorted_rows(summary.health_record(spark, odd))
+        cleaned = _sorted_rows(summary.clean_records(spark, odd).drop("time_elapsed"))
     finally:
         for k, v in conf.items():
             spark.conf.set(k, v)
     assert base == other
+    assert cleaned == _sorted_rows(summary.clean_records(spark, odd).drop("time_elapsed"))
 
 
 @pytest.mark.parametrize("job", [summary.sleep_boxplots, summary.regimen_boxplots,

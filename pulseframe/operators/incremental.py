@@ -136,22 +136,23 @@ def days_to_recompute(new_days: DataFrame, changed: DataFrame) -> DataFrame:
     return own.unionByName(before).distinct()
 
 
-def recompute_daily(records: DataFrame, workouts: DataFrame, touched: DataFrame,
+def recompute_daily(records: DataFrame, workouts: DataFrame, touched: DataFrame, days: DataFrame,
                     start: dt.date | None = vocab.REPORT_START) -> DataFrame:
     """Daily summary rows for the touched days only, with correct next-night columns.
 
-    Rows are restricted to the touched days and the record day after each, so
-    the next-night window sees the right neighbour.
+    ``days``: the subjects' record days from ``start`` (subject_id, day). Rows
+    are restricted to the touched days and the record day after each, so the
+    next-night window sees the right neighbour.
     """
-    days = records.select("subject_id", F.col("end_date").alias("day")).where(F.col("day").isNotNull()).distinct()
     w = Window.partitionBy("subject_id").orderBy("day")
     nxt = days.select("subject_id", "day", F.lead("day").over(w).alias("_next"))
     wanted = touched.join(nxt, ["subject_id", "day"])
     scope = (wanted.select("subject_id", "day")
              .unionByName(wanted.where(F.col("_next").isNotNull()).select("subject_id", F.col("_next").alias("day")))
              .distinct())
-    rec = records.join(scope.withColumnRenamed("day", "end_date"), ["subject_id", "end_date"], "left_semi")
-    wk = workouts.join(scope.withColumnRenamed("day", "end_date"), ["subject_id", "end_date"], "left_semi")
+    scope = scope.withColumnRenamed("day", "end_date")
+    rec = records.join(scope, ["subject_id", "end_date"], "left_semi")
+    wk = workouts.join(scope, ["subject_id", "end_date"], "left_semi")
     summary = daily_ops.health_record(rec, wk, start)
     return summary.join(touched.withColumnRenamed("day", "EndDate"), ["subject_id", "EndDate"], "left_semi")
 

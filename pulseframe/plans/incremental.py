@@ -190,6 +190,9 @@ def update_daily_summary(old_summary: DataFrame, raw_records: DataFrame, raw_wor
 
     Only changed subject-days and the record day before each are recomputed;
     the rest of ``old_summary`` is kept. ``raw_records`` are top-level rows.
+    When at least half of the days are touched, the new summary is computed
+    in one pass and the touched rows taken from it; otherwise only the
+    touched days and their next record days are aggregated.
     """
     new_ids = tables.sized_archives(roles.where(F.col("role") == "new").select("export_id", "subject_id"))
     rec_days = inc.changed_days(raw_records, roles).select("subject_id", "day")
@@ -198,9 +201,14 @@ def update_daily_summary(old_summary: DataFrame, raw_records: DataFrame, raw_wor
     records = clean_ops.clean_records(tables.restrict_to(raw_records, new_ids))
     workouts = clean_ops.clean_workouts(tables.restrict_to(raw_workouts, new_ids))
     new_days = (records.select("subject_id", F.col("end_date").alias("day"))
-                .where(F.col("day") >= F.lit(start)).distinct())
-    touched = inc.days_to_recompute(new_days, changed)
-    recomputed = inc.recompute_daily(records, workouts, touched, start)
+                .where(F.col("day") >= F.lit(start)).distinct().checkpoint())
+    touched = inc.days_to_recompute(new_days, changed).checkpoint()
+    if touched.count() * 2 >= new_days.count():
+        # Most days changed: one pass over the new rows beats scoping them.
+        recomputed = daily_ops.health_record(records, workouts, start).join(
+            touched.withColumnRenamed("day", "EndDate"), ["subject_id", "EndDate"], "left_semi")
+    else:
+        recomputed = inc.recompute_daily(records, workouts, touched, new_days, start)
     return inc.merge_daily(old_summary, recomputed, changed)
 
 
@@ -219,8 +227,11 @@ def health_record_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
            .join(current.select("subject_id"), "subject_id", "left_semi"))
     roles = current.select("export_id", "subject_id", F.lit("new").alias("role"),
                            F.lit(None).cast("timestamp").alias("old_modified")).unionByName(old)
-    raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
-    raw_workouts = tables.read_table(spark, tables_dir, "raw_workouts")
+    # No row ending before the report start can change a reported day (the
+    # previous day of a changed day before the start is not reported either).
+    recent = tables.ends_on_or_after(vocab.REPORT_START)
+    raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull() & recent)
+    raw_workouts = tables.read_table(spark, tables_dir, "raw_workouts").where(recent)
     old_ids = tables.sized_archives(old.select("export_id", "subject_id"))
     old_summary = daily_ops.health_record(
         clean_ops.clean_records(tables.restrict_to(raw_records, old_ids)),

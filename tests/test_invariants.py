@@ -111,3 +111,22 @@ def test_incremental_summary_equals_full_recompute(spark, odd):
     inc = incremental.health_record_incremental(spark, odd)
     full = summary.health_record(spark, odd)
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
+
+
+def test_scoped_recompute_matches_full_rows_for_touched_days(spark, odd):
+    from pyspark.sql import functions as F
+
+    from pulseframe.functions import vocab
+    from pulseframe.operators import daily
+    from pulseframe.operators import incremental as inc
+
+    records, workouts = summary.cleaned_inputs(spark, odd)
+    full = daily.health_record(records, workouts)
+    days = (records.select("subject_id", F.col("end_date").alias("day"))
+            .where(F.col("day") >= F.lit(vocab.REPORT_START)).distinct())
+    # A scattered third of the days stands in for the days an update touched.
+    touched = days.where(F.dayofmonth("day") % 3 == 0)
+    got = inc.recompute_daily(records, workouts, touched, days)
+    want = full.join(touched.withColumnRenamed("day", "EndDate"), ["subject_id", "EndDate"], "left_semi")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -213,14 +213,17 @@ def refresh_requests(batch: DataFrame, previous: DataFrame) -> DataFrame:
             .select("subject_id", "export_id", "has_document"))
 
 
-def export_landing_stream(spark: SparkSession, tables_dir: str,
-                          on_change: Callable[[DataFrame], None] | None = None) -> DataFrame:
+def track_current_archives(spark: SparkSession, source_dir: str, root: str,
+                           on_change: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Keep each subject's current archive as archive rows land; request a refresh on change.
 
-    Each batch's changed subjects are appended to ``<root>/refresh_requests``
-    (one folder per batch, rewritten on a retry) and passed to ``on_change``.
+    State lives under ``root`` (``table`` change log, ``_checkpoint``,
+    ``refresh_requests``), so a later run resumes where the last one stopped.
+    Each batch's subjects whose current archive changed are written to
+    ``refresh_requests/batch_id=<n>`` (rewritten if the batch is retried) and
+    passed to ``on_change``; an archive older than the current one changes
+    nothing. Returns the current-archive table.
     """
-    root = run_folder(spark, "streams/export_landing")
     target, ckpt, requests = f"{root}/table", f"{root}/_checkpoint", f"{root}/refresh_requests"
     keys = ["subject_id"]
 
@@ -232,11 +235,16 @@ def export_landing_stream(spark: SparkSession, tables_dir: str,
         if on_change is not None:
             on_change(changed)
 
-    stream = current_archive_per_subject(read_stream(spark, tables_dir, "exports"))
+    stream = current_archive_per_subject(read_stream(spark, source_dir, "exports"))
     upsert_stream(stream, keys, target, ckpt, on_batch)
     return changelog.current(spark, target, keys)
 
 
+def export_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch the landing area and keep each subject's current archive (fresh state folder)."""
+    return track_current_archives(spark, tables_dir, run_folder(spark, "streams/export_landing"))
+
+
 EXPORT_LANDING_STREAM_SQL = "WITH " + S.NEWEST + """
 SELECT subject_id, export_id, path, modification_time, has_document FROM newest
 """

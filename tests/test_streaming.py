@@ -90,3 +90,25 @@ def test_grouped_workouts_stream_matches_batch(spark, sf0001, pieces):
     got = changelog.current(spark, target, jobs.GROUPED_KEYS)
     want = jobs.grouped_workout_minutes(tables.read_table(spark, sf0001, "raw_workouts"))
     assert _multiset(got.select(*want.columns)) == _multiset(want)
+
+
+def test_landing_stream_requests_refresh_only_for_changed_subjects(spark, sf0001, tmp_path):
+    exports = pq.read_table(os.path.join(sf0001, "exports.parquet"))
+    times = exports.column("modification_time").to_pylist()
+    cut = sorted(times)[len(times) // 2]
+    older = exports.filter([t <= cut for t in times])
+    newer = exports.filter([t > cut for t in times])
+    source, root = str(tmp_path / "source"), str(tmp_path / "state")
+    os.makedirs(source)
+    requested = []
+    pq.write_table(older, os.path.join(source, "exports_0.parquet"))
+    jobs.track_current_archives(spark, source, root, lambda df: requested.append({r.subject_id for r in df.collect()}))
+    assert requested == [{r["subject_id"] for r in older.to_pylist()}]
+    pq.write_table(newer, os.path.join(source, "exports_1.parquet"))
+    final = jobs.track_current_archives(spark, source, root,
+                                        lambda df: requested.append({r.subject_id for r in df.collect()}))
+    want = tables.newest_archives(tables.read_table(spark, sf0001, "exports")).select(
+        "subject_id", "export_id", "path", "modification_time", "has_document")
+    assert _multiset(final.select(*want.columns)) == _multiset(want)
+    newest_late = {r["subject_id"] for r in newer.to_pylist()}
+    assert len(requested) == 2 and requested[1] == newest_late

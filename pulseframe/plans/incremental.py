@@ -46,9 +46,8 @@ def refresh_subjects(spark: SparkSession, tables_dir: str, root: str, since: dt.
     listing = inc.subjects_updated_since(exports, since).checkpoint()
     todo = tables.sized_archives(listing.where(F.col("has_document")).select("export_id", "subject_id"))
     raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
-    records = clean_ops.clean_records(tables.restrict_to(raw_records, todo))
-    workouts = clean_ops.clean_workouts(tables.restrict_to(tables.read_table(spark, tables_dir, "raw_workouts"), todo))
-    fresh = refresh.stage_reports(records, workouts)
+    fresh = refresh.stage_reports(tables.restrict_to(raw_records, todo),
+                                  tables.restrict_to(tables.read_table(spark, tables_dir, "raw_workouts"), todo))
     subjects = todo.select("subject_id")
     locations = refresh.table_locations(root)
     for name, new_rows in fresh.items():

@@ -36,17 +36,28 @@ SORT_KEYS = {
 }
 
 
-def build_reports(records: DataFrame, workouts: DataFrame,
+def build_reports(raw_records: DataFrame, raw_workouts: DataFrame,
                   start: dt.date = vocab.REPORT_START) -> dict[str, DataFrame]:
-    """The daily summary, grouped workouts and VO2 max tables from cleaned rows (lazy).
+    """The daily summary, grouped workouts and VO2 max tables from current raw rows (lazy).
 
-    The weekly and regimen reports come from the daily summary afterwards (see
-    ``reports_from_daily``), so the raw rows are aggregated once for all three.
+    The daily summary reads only rows that can end on ``start`` or later (a
+    bound the Parquet reader applies); VO2 max has no cutoff but reads only
+    rows whose type can be VO2 max. The weekly and regimen reports come from
+    the daily summary afterwards (see ``reports_from_daily``).
     """
-    health = daily_ops.health_record(records, workouts, start)
+    recent = raw_records.where(tables.ends_on_or_after(start))
+    health = daily_ops.health_record(clean_ops.clean_records(recent),
+                                     clean_ops.clean_workouts(raw_workouts.where(tables.ends_on_or_after(start))),
+                                     start)
     return {"health_record": health,
-            "workouts_grouped": report_ops.workouts_grouped(workouts),
-            "vo2max": report_ops.vo2max(records)}
+            "workouts_grouped": report_ops.workouts_grouped(clean_ops.clean_workouts(raw_workouts)),
+            "vo2max": report_ops.vo2max(clean_ops.clean_records(vo2max_candidates(raw_records)))}
+
+
+def vo2max_candidates(raw_records: DataFrame) -> DataFrame:
+    """Raw rows whose type can name VO2 max: the kind is the text after 24 characters,
+    so the type must end with it (a test the Parquet reader can apply)."""
+    return raw_records.where(F.col("type").endswith(vocab.VO2_MAX))
 
 
 def reports_from_daily(health: DataFrame, weekly_after: dt.date = vocab.WEEKLY_REPORT_AFTER,
@@ -61,10 +72,10 @@ def reports_from_daily(health: DataFrame, weekly_after: dt.date = vocab.WEEKLY_R
     return {"sleep_boxplots": sleep, "regimen_boxplots": regimen}
 
 
-def stage_reports(records: DataFrame, workouts: DataFrame) -> dict[str, DataFrame]:
-    """Build and materialise the five reports, each bound to its declared schema."""
+def stage_reports(raw_records: DataFrame, raw_workouts: DataFrame) -> dict[str, DataFrame]:
+    """Build and materialise the five reports from current raw rows, each bound to its declared schema."""
     staged = {name: sinks.conform(df, sinks.REPORT_SCHEMAS[name]).checkpoint()
-              for name, df in build_reports(records, workouts).items()}
+              for name, df in build_reports(raw_records, raw_workouts).items()}
     for name, df in reports_from_daily(staged["health_record"]).items():
         staged[name] = sinks.conform(df, sinks.REPORT_SCHEMAS[name]).checkpoint()
     return {name: staged[name] for name in vocab.REPORT_TABLES}
@@ -92,9 +103,8 @@ def refresh_reports(spark: SparkSession, tables_dir: str, targets: dict[str, str
     current = tables.sized_archives(newest.where(F.col("has_document")).select("export_id", "subject_id"))
     raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
     raw_records = tables.restrict_to(raw_records, current)
-    # VO2 max and the grouped workouts have no date cutoff, so the raw rows are read whole.
     raw_workouts = tables.restrict_to(tables.read_table(spark, tables_dir, "raw_workouts"), current)
-    staged = stage_reports(clean_ops.clean_records(raw_records), clean_ops.clean_workouts(raw_workouts))
+    staged = stage_reports(raw_records, raw_workouts)
     if quarantine_location:
         versions.write_next(spark, quarantine_location,
                             {"records": inventory.record_quarantine(raw_records),

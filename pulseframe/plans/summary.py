@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseframe.functions import vocab
 from pulseframe.operators import clean as clean_ops
@@ -185,7 +186,8 @@ GROUP BY ALL
 
 def vo2max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every VO2 max reading of each subject's current export."""
-    return report_ops.vo2max(cleaned_records(spark, tables_dir))
+    raw = tables.current_records(spark, tables_dir).where(F.col("type").endswith(vocab.VO2_MAX))
+    return report_ops.vo2max(clean_ops.clean_records(raw))
 
 
 VO2MAX_SQL = S.WITH + "SELECT subject_id, end_date, value FROM clean_records WHERE type = 'VO2Max'\n"

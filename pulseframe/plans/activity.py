@@ -107,7 +107,7 @@ LEFT JOIN wk w ON s.subject_id = w.subject_id AND w.rk = 1
 
 def vo2max_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """VO2 max readings summarised per subject and month."""
-    return act.vo2max_monthly(cleaned_records(spark, tables_dir))
+    return act.vo2max_monthly(cleaned_records(spark, tables_dir, kinds=[vocab.VO2_MAX]))
 
 
 VO2MAX_MONTHLY_SQL = S.WITH + """

@@ -223,7 +223,8 @@ FROM n WHERE day IS NOT NULL GROUP BY ALL
 
 def daily_stand_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours stood and idle per subject and day."""
-    return inv.daily_stand_hours(tables.current_records(spark, tables_dir, since=vocab.REPORT_START))
+    return inv.daily_stand_hours(tables.current_records(spark, tables_dir, since=vocab.REPORT_START,
+                                                        kinds=[vocab.STAND_HOUR]))
 
 
 DAILY_STAND_HOURS_SQL = S.WITH + f"""

@@ -55,9 +55,8 @@ def build_reports(raw_records: DataFrame, raw_workouts: DataFrame,
 
 
 def vo2max_candidates(raw_records: DataFrame) -> DataFrame:
-    """Raw rows whose type can name VO2 max: the kind is the text after 24 characters,
-    so the type must end with it (a test the Parquet reader can apply)."""
-    return raw_records.where(F.col("type").endswith(vocab.VO2_MAX))
+    """Raw rows whose type can name VO2 max (a type-suffix test the Parquet reader applies)."""
+    return raw_records.where(tables.type_may_be([vocab.VO2_MAX]))
 
 
 def reports_from_daily(health: DataFrame, weekly_after: dt.date = vocab.WEEKLY_REPORT_AFTER,

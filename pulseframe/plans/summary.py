@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulseframe.functions import vocab
 from pulseframe.operators import clean as clean_ops
@@ -21,14 +20,16 @@ from pulseframe.sources import tables
 
 
 def cleaned_records(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None,
-                    since: dt.date | None = None) -> DataFrame:
+                    since: dt.date | None = None, kinds=None) -> DataFrame:
     """Cleaned top-level records of the current exports.
 
     ``archives``: a sized current-archive list to share; ``since``: the first
     day the caller reports, pushed to the Parquet reader as a bound on the raw
-    end-time text.
+    end-time text; ``kinds``: the record kinds the caller reads, pushed as a
+    type-suffix test.
     """
-    return clean_ops.clean_records(tables.current_records(spark, tables_dir, archives=archives, since=since))
+    return clean_ops.clean_records(tables.current_records(spark, tables_dir, archives=archives, since=since,
+                                                          kinds=kinds))
 
 
 def cleaned_workouts(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None,
@@ -103,7 +104,8 @@ WINDOW w AS (PARTITION BY subject_id ORDER BY EndDate)
 
 def daily_resting_heart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sum of resting heart-rate readings per subject, with the number of readings."""
-    return daily_ops.daily_resting_heart_rate(cleaned_records(spark, tables_dir, since=vocab.REPORT_START))
+    return daily_ops.daily_resting_heart_rate(cleaned_records(spark, tables_dir, since=vocab.REPORT_START,
+                                                              kinds=[vocab.RESTING_HEART_RATE]))
 
 
 DAILY_RESTING_HEART_RATE_SQL = S.WITH + """
@@ -118,7 +120,8 @@ GROUP BY ALL
 
 def daily_calories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active, basal and total energy burned per subject and day."""
-    return daily_ops.daily_calories(cleaned_records(spark, tables_dir, since=vocab.REPORT_START))
+    return daily_ops.daily_calories(cleaned_records(spark, tables_dir, since=vocab.REPORT_START,
+                                                    kinds=[vocab.ACTIVE_ENERGY, vocab.BASAL_ENERGY]))
 
 
 DAILY_CALORIES_SQL = S.WITH + """
@@ -186,8 +189,7 @@ GROUP BY ALL
 
 def vo2max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every VO2 max reading of each subject's current export."""
-    raw = tables.current_records(spark, tables_dir).where(F.col("type").endswith(vocab.VO2_MAX))
-    return report_ops.vo2max(clean_ops.clean_records(raw))
+    return report_ops.vo2max(cleaned_records(spark, tables_dir, kinds=[vocab.VO2_MAX]))
 
 
 VO2MAX_SQL = S.WITH + "SELECT subject_id, end_date, value FROM clean_records WHERE type = 'VO2Max'\n"

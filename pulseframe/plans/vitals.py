@@ -13,7 +13,8 @@ from pulseframe.sources import tables
 
 def daily_heart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heart-rate samples per subject and day from the report start: count, min, mean, max."""
-    return vitals.daily_heart_rate(cleaned_records(spark, tables_dir, since=vocab.REPORT_START))
+    return vitals.daily_heart_rate(cleaned_records(spark, tables_dir, since=vocab.REPORT_START,
+                                                   kinds=[vitals.HEART_RATE]))
 
 
 DAILY_HEART_RATE_SQL = S.WITH + """
@@ -27,7 +28,7 @@ GROUP BY subject_id, end_date
 
 def weekly_hrv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heart-rate variability per subject and week: readings, min, median and max SDNN."""
-    return vitals.weekly_hrv(cleaned_records(spark, tables_dir, since=vocab.REPORT_START))
+    return vitals.weekly_hrv(cleaned_records(spark, tables_dir, since=vocab.REPORT_START, kinds=[vitals.HRV]))
 
 
 WEEKLY_HRV_SQL = S.WITH + f"""

@@ -138,13 +138,30 @@ def ends_on_or_after(day: dt.date | None) -> Column:
     return F.col("end_date") >= F.lit((day - dt.timedelta(days=1)).isoformat())
 
 
+def type_may_be(kinds) -> Column:
+    """A Parquet-pushable test that keeps every raw record whose kind can be one of ``kinds``.
+
+    The kind is the type text after its first 24 characters, so the type must
+    end with it; the exact kind test still follows after cleaning.
+    """
+    test = None
+    for kind in kinds:
+        part = F.col("type").endswith(kind)
+        test = part if test is None else (test | part)
+    return test if test is not None else F.lit(True)
+
+
 def current_records(spark: SparkSession, tables_dir: str, top_level: bool = True,
-                    archives: DataFrame | None = None, since: dt.date | None = None) -> DataFrame:
+                    archives: DataFrame | None = None, since: dt.date | None = None,
+                    kinds=None) -> DataFrame:
     """Raw record rows of every subject's current export (top-level elements by default).
 
-    ``since``: only rows that can end on that day or later are needed.
+    ``since``: only rows that can end on that day or later are needed;
+    ``kinds``: only rows whose kind can be one of these are needed.
     """
     raw = read_table(spark, tables_dir, "raw_records").where(ends_on_or_after(since))
+    if kinds:
+        raw = raw.where(type_may_be(kinds))
     if top_level:
         raw = raw.where(F.col("parent_tag").isNull())
     return restrict_to(raw, archives if archives is not None else current_archives(spark, tables_dir))

@@ -78,7 +78,8 @@ def clean_workouts_stream(raw: DataFrame) -> DataFrame:
 
 
 def vo2max_readings(raw: DataFrame) -> DataFrame:
-    top = raw.where(F.col("parent_tag").isNull() & (C.record_kind("type") == F.lit(vocab.VO2_MAX)))
+    top = raw.where(F.col("parent_tag").isNull() & tables.type_may_be([vocab.VO2_MAX])
+                    & (C.record_kind("type") == F.lit(vocab.VO2_MAX)))
     return top.select("export_id", "subject_id", C.local_date("end_date").alias("end_date"),
                       C.number("value").alias("value"))
 
@@ -134,7 +135,8 @@ def daily_calorie_totals(raw: DataFrame) -> DataFrame:
     """Running daily energy totals per archive, subject and day (a streaming aggregate)."""
     kind = C.record_kind("type")
     value = C.exact(F.coalesce(C.number("value"), F.lit(0.0)))
-    rows = raw.where(F.col("parent_tag").isNull() & kind.isin(vocab.ACTIVE_ENERGY, vocab.BASAL_ENERGY)).select(
+    energy = tables.type_may_be([vocab.ACTIVE_ENERGY, vocab.BASAL_ENERGY])
+    rows = raw.where(F.col("parent_tag").isNull() & energy & kind.isin(vocab.ACTIVE_ENERGY, vocab.BASAL_ENERGY)).select(
         "export_id", "subject_id", C.local_date("end_date").alias("EndDate"),
         F.when(kind == F.lit(vocab.ACTIVE_ENERGY), value).alias("_a"),
         F.when(kind == F.lit(vocab.BASAL_ENERGY), value).alias("_b"))

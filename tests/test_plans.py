@@ -57,3 +57,12 @@ def test_windows_are_partitioned(spark, sf0001):
     for df in (summary.next_night_sleep(spark, sf0001), activity.rolling_7day_workout_minutes(spark, sf0001)):
         text = formatted(df)
         assert "SinglePartition" not in text
+
+
+def test_single_kind_jobs_push_a_type_suffix_test(spark, sf0001):
+    from pulseframe.plans import summary as plans
+
+    text = formatted(plans.vo2max(spark, sf0001))
+    assert "StringEndsWith(type,VO2Max)" in text
+    text = formatted(plans.daily_calories(spark, sf0001))
+    assert "StringEndsWith(type,ActiveEnergyBurned)" in text and "GreaterThanOrEqual(end_date,2023-12-31)" in text

@@ -59,7 +59,8 @@ def fail_on(df: DataFrame, problem: Column, what: str) -> DataFrame:
 
 
 def clean_records(raw: DataFrame, sleep_values=vocab.SLEEP_VALUES,
-                  shift_hours: int = vocab.SLEEP_SHIFT_HOURS, strict: bool = False) -> DataFrame:
+                  shift_hours: int = vocab.SLEEP_SHIFT_HOURS, strict: bool = False,
+                  keep: list[str] | None = None) -> DataFrame:
     """Typed, sleep-adjusted measurements, one row per raw record row.
 
     - Times parse only from 'YYYY-MM-DD HH:MM:SS +HHMM' text; other text gives null.
@@ -74,6 +75,7 @@ def clean_records(raw: DataFrame, sleep_values=vocab.SLEEP_VALUES,
 
     With ``strict`` a row with a missing type, an unreadable time or an
     unknown category token fails the job instead (see ``record_problem``).
+    ``keep`` names further input columns to carry through unchanged.
     """
     if strict:
         raw = fail_on(raw, record_problem(), "unreadable record")
@@ -96,6 +98,7 @@ def clean_records(raw: DataFrame, sleep_values=vocab.SLEEP_VALUES,
         F.to_date(start_dt).alias("start_date"),
         F.to_date(end_dt).alias("end_date"),
         F.col("value").alias("value2"),
+        *(keep or []),
     )
 
 

@@ -97,3 +97,35 @@ def sleep_sessions(raw_records: DataFrame, gap_minutes: int = 60, sleep_values=v
         (span / 60).alias("span_minutes"), (F.col("_asleep") / 60).alias("asleep_minutes"),
         (F.col("_awake") / 60).alias("awake_minutes"),
         F.when(span > 0, F.col("_asleep") / span).alias("efficiency"))
+
+
+SYSTOLIC = "BloodPressureSystolic"
+DIASTOLIC = "BloodPressureDiastolic"
+
+
+def daily_blood_pressure(records: DataFrame, start: dt.date | None = vocab.REPORT_START) -> DataFrame:
+    """Blood-pressure readings per subject and day, pairing systolic with diastolic values.
+
+    A reading is the systolic and diastolic records one source wrote for the
+    same interval (same archive, source, start and end text); repeated copies
+    are averaged within the reading. Pairing is a conditional aggregate per
+    reading key, not a self join. Per day: paired readings, mean and maximum
+    systolic and diastolic over them, and records left without a partner.
+    """
+    rows = records.where(F.col("type").isin(SYSTOLIC, DIASTOLIC) & F.col("value").isNotNull()
+                         & F.col("end_date").isNotNull())
+    if start is not None:
+        rows = rows.where(F.col("end_date") >= F.lit(start))
+    key = ["subject_id", "export_id", "source_name", "start_text", "end_text", "end_date"]
+    per_reading = rows.groupBy(*key).agg(
+        F.avg(F.when(F.col("type") == SYSTOLIC, F.col("value"))).alias("_sys"),
+        F.avg(F.when(F.col("type") == DIASTOLIC, F.col("value"))).alias("_dia"),
+        F.count(F.lit(1)).alias("_n"))
+    paired = F.col("_sys").isNotNull() & F.col("_dia").isNotNull()
+    return per_reading.groupBy("subject_id", F.col("end_date").alias("day")).agg(
+        F.count(F.when(paired, F.lit(1))).alias("readings"),
+        F.avg(F.when(paired, F.col("_sys"))).alias("mean_systolic"),
+        F.avg(F.when(paired, F.col("_dia"))).alias("mean_diastolic"),
+        F.max(F.when(paired, F.col("_sys"))).alias("max_systolic"),
+        F.max(F.when(paired, F.col("_dia"))).alias("max_diastolic"),
+        F.sum(F.when(~paired, F.col("_n")).otherwise(0)).cast("long").alias("unpaired_records"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseframe.functions import vocab
+from pulseframe.operators import clean as clean_ops
 from pulseframe.operators import vitals
 from pulseframe.plans import sqlparts as S
 from pulseframe.plans.summary import cleaned_records
@@ -93,3 +94,34 @@ SELECT subject_id, (session_end + INTERVAL 4 HOUR)::DATE AS night, session_start
        CASE WHEN e0 - s0 > 0 THEN a / (e0 - s0)::DOUBLE END AS efficiency
 FROM g
 """
+
+
+def daily_blood_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paired systolic/diastolic readings per subject and day from the report start."""
+    raw = tables.current_records(spark, tables_dir, since=vocab.REPORT_START,
+                                 kinds=[vitals.SYSTOLIC, vitals.DIASTOLIC])
+    cleaned = clean_ops.clean_records(raw.withColumn("start_text", raw["start_date"])
+                                      .withColumn("end_text", raw["end_date"]), keep=["start_text", "end_text",
+                                                                                      "source_name"])
+    return vitals.daily_blood_pressure(cleaned)
+
+
+DAILY_BLOOD_PRESSURE_SQL = S.WITH + f"""
+, bp AS (
+  SELECT r.subject_id, r.export_id, r.source_name, r.start_date AS st, r.end_date AS et,
+         ({S.local('r.end_date')})::DATE AS day, substr(r.type, 25) AS kind, {S.num('r.value')} AS v
+  FROM cur_records r WHERE substr(r.type, 25) IN ('BloodPressureSystolic', 'BloodPressureDiastolic')),
+k AS (
+  SELECT subject_id, export_id, source_name, st, et, day,
+         avg(CASE WHEN kind = 'BloodPressureSystolic' THEN v END) AS s,
+         avg(CASE WHEN kind = 'BloodPressureDiastolic' THEN v END) AS d, count(*) AS n
+  FROM bp WHERE v IS NOT NULL AND day >= DATE '2024-01-01'
+  GROUP BY subject_id, export_id, source_name, st, et, day)
+SELECT subject_id, day, count(*) FILTER (WHERE s IS NOT NULL AND d IS NOT NULL) AS readings,
+       avg(CASE WHEN s IS NOT NULL AND d IS NOT NULL THEN s END) AS mean_systolic,
+       avg(CASE WHEN s IS NOT NULL AND d IS NOT NULL THEN d END) AS mean_diastolic,
+       max(CASE WHEN s IS NOT NULL AND d IS NOT NULL THEN s END) AS max_systolic,
+       max(CASE WHEN s IS NOT NULL AND d IS NOT NULL THEN d END) AS max_diastolic,
+       coalesce(sum(CASE WHEN s IS NULL OR d IS NULL THEN n END), 0)::BIGINT AS unpaired_records
+FROM k GROUP BY subject_id, day
+"""

@@ -213,3 +213,25 @@ def test_wall_times_in_a_session_daylight_saving_gap_parse_exactly(spark):
         spark.conf.set("spark.sql.session.timeZone", tz)
     assert r.value == 3600.0
     assert r.end_datetime == dt.datetime(2025, 3, 9, 6, 30)
+
+
+def test_blood_pressure_pairs_by_source_and_interval(spark):
+    from pulseframe.operators import vitals
+
+    t1, t2 = "2024-05-01 07:00:00 +0000", "2024-05-01 19:00:00 +0000"
+    sys_t, dia_t = "HKQuantityTypeIdentifierBloodPressureSystolic", "HKQuantityTypeIdentifierBloodPressureDiastolic"
+    # Made-up readings: one pair, one repeated pair, one diastolic without a partner.
+    raw = spark.createDataFrame([
+        (1, SUBJ, None, sys_t, "Cuff", "1", None, "mmHg", t1, t1, t1, "120"),
+        (1, SUBJ, None, dia_t, "Cuff", "1", None, "mmHg", t1, t1, t1, "80"),
+        (1, SUBJ, None, sys_t, "Cuff", "1", None, "mmHg", t2, t2, t2, "130"),
+        (1, SUBJ, None, sys_t, "Cuff", "1", None, "mmHg", t2, t2, t2, "130"),
+        (1, SUBJ, None, dia_t, "Cuff", "1", None, "mmHg", t2, t2, t2, "90"),
+        (1, SUBJ, None, dia_t, "Phone", "1", None, "mmHg", t2, t2, t2, "70"),
+    ], tables.RAW_RECORDS_SCHEMA)
+    cleaned = clean.clean_records(raw.withColumn("start_text", raw["start_date"])
+                                  .withColumn("end_text", raw["end_date"]),
+                                  keep=["start_text", "end_text", "source_name"])
+    r = vitals.daily_blood_pressure(cleaned).first()
+    assert (r.readings, r.mean_systolic, r.mean_diastolic, r.max_systolic, r.max_diastolic, r.unpaired_records) \
+        == (2, 125.0, 85.0, 130.0, 90.0, 1)

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.winnowing import hash_of, let, position_of, winnow, words_of
+from pulseframe.operators.joins import broadcast_if_small
+from pulseframe.session import work_root
 
 SLOTS = 1 << 17  # places of a key table
 
@@ -130,6 +132,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
                         (F.size("spans") > 0).alias("contaminated"))
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, without documents that hold a passage of the benchmark."""
+    work_root(docs.sparkSession)
+    found = find_passages(docs, benchmark).where("contaminated").select("doc_id").checkpoint()
+    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(*docs.columns)
+
+
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is text of the benchmark; the item list as a SHA-256 digest."""
     found = find_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"),

@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARKER = "▁"
-REMEMBERED = 200_000  # parts that a task keeps the encodings of
+LITERAL = "\udfff"  # stands for a marker that is part of the text; no valid text has it
+INFINITY = float("inf")
+REMEMBERED = 400_000  # parts that a task keeps the encodings of
 
 
 class Transducer:
@@ -40,12 +42,13 @@ class Transducer:
         self.byte_ids, self.byte_cost = byte_ids, worst + 10.0
         self.bytes_of = {i: p.replace(MARKER, " ").encode("utf-8") for p, (i, _) in pieces.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        self.tree: dict = {}
+        # Nodes: children by character, then weight and id of the piece that ends here, if any.
+        self.tree: list = [{}, None, None]
         for piece, (number, score) in pieces.items():
             node = self.tree
             for character in piece:
-                node = node.setdefault(character, {})
-            node[""] = (each - score, number)
+                node = node[0].setdefault(character, [{}, None, None])
+            node[1:] = each - score, number
         # A marker starts a part unless pieces go on across it; so does a character that no longer piece holds.
         joined = {c for p in pieces if len(p) > 1 for c in p} - {MARKER}
         inner = any(MARKER in p.lstrip(MARKER) for p in pieces)
@@ -65,40 +68,39 @@ class Transducer:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
 
-    def shortest_path(self, part: str, raw: frozenset[int] = frozenset()) -> tuple[int, ...]:
-        """Token ids of the lightest path over ``part``; markers at places in ``raw`` are text, not spaces."""
-        n = len(part)
-        best: list = [(0.0, 0, ())] + [None] * n  # weight of the path to a place, where its last arc began, its ids
+    def _spell(self, character: str) -> tuple[int, ...]:
+        """Byte tokens of a character."""
+        own = MARKER if character == LITERAL else character
+        return tuple(self.byte_ids[b] for b in own.encode("utf-8", "surrogatepass"))
+
+    def shortest_path(self, part: str) -> tuple[int, ...]:
+        """Token ids of the lightest path over normalised text."""
+        n, top = len(part), self.tree[0]
+        weights, arcs = [0.0] + [INFINITY] * n, [None] * (n + 1)  # the lightest way to each place and its last arc
         for start in range(n):
-            weight, node = best[start][0], self.tree
+            here, children = weights[start], top
             for end in range(start, n):
-                node = None if end in raw else node.get(part[end])
+                node = children.get(part[end])
                 if node is None:
                     break
-                if "" in node:
-                    cost, number = node[""]
-                    if best[end + 1] is None or weight + cost < best[end + 1][0]:
-                        best[end + 1] = (weight + cost, start, (number,))
-            if best[start + 1] is None or start in raw:
-                spelled = part[start].encode("utf-8", "surrogatepass")
-                cost = weight + self.byte_cost * len(spelled)
-                if best[start + 1] is None or cost < best[start + 1][0]:
-                    best[start + 1] = (cost, start, tuple(self.byte_ids[b] for b in spelled))
-        arcs = []
+                children, weight, number = node
+                if weight is not None and here + weight < weights[end + 1]:
+                    weights[end + 1], arcs[end + 1] = here + weight, (start, number)
+            if weights[start + 1] == INFINITY:  # bytes weigh more than any piece
+                spelled = self._spell(part[start])
+                weights[start + 1], arcs[start + 1] = here + self.byte_cost * len(spelled), (start, spelled)
+        ids = []
         while n:
-            arcs.append(best[n][2])
-            n = best[n][1]
-        return tuple(i for arc in reversed(arcs) for i in arc)
+            n, token = arcs[n]
+            ids += reversed(token) if isinstance(token, tuple) else (token,)
+        return tuple(reversed(ids))
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a text; null and empty texts have none."""
-        if not text:
-            return []
-        if MARKER in text:  # rare: the marker's own character goes by its bytes, so that it decodes to itself
-            raw = frozenset(i + 1 for i, c in enumerate(text) if c == MARKER)
-            return list(self.shortest_path(MARKER + text.replace(" ", MARKER), raw))
         known, ids = self.known, []
-        for part in self.parts.findall(MARKER + text.replace(" ", MARKER)):
+        # The marker's own character goes by its bytes, so that it decodes to itself.
+        normal = MARKER + text.replace(MARKER, LITERAL).replace(" ", MARKER) if text else ""
+        for part in self.parts.findall(normal):
             found = known.get(part)
             if found is None:
                 if len(known) >= REMEMBERED:

@@ -11,7 +11,8 @@ from pulseframe.session import work_root
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.union(edges.select("b", "a")).toDF("a", "b")
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    # Written first, so that the join can split the rows of a node with very many links over tasks.
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")).checkpoint()
     return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 

@@ -121,7 +121,7 @@ def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     listed = KeyTable(suspects.select(F.xxhash64("term").alias("key")))
     counts = (docs.select(F.explode(F.filter(F.array_distinct(words_of(F.col("text"))),
                                              lambda w: listed.may_have(F.xxhash64(w)))).alias("term"))
-              .join(suspects, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")))
+              .groupBy("term").agg(F.count("*").alias("n_term")).join(suspects, "term", "left_semi"))
     content = F.log(F.lit(float(total + 1)) / F.col("n_value"))
     shared = F.log(F.least("n_both", "n_term", "n_value") * float(total + 1) / (F.col("n_term") * F.col("n_value")))
     return (pairs.join(counts, "term").join(values, "value")

@@ -93,8 +93,10 @@ def _with_partners(distinct: DataFrame, max_bits: int) -> DataFrame:
     cells = table.select("fingerprint", F.explode(F.array(*[
         F.xxhash64(F.lit(n), *[F.col("at")[s] for s in kept])
         for n, kept in enumerate(combinations(range(SECTIONS), SECTIONS - max_bits))])).alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-    return (cells.join(shared.where("low != high").select("cell"), "cell", "left_semi")
+    # Written first, so that the join can split a cell of very many fingerprints over tasks.
+    shared = (cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
+              .where("low != high").select("cell").checkpoint())
+    return (cells.join(shared, "cell", "left_semi")
             .select("fingerprint").distinct())
 
 

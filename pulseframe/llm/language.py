@@ -202,7 +202,7 @@ def detect(docs: DataFrame, model: Model) -> DataFrame:
         each, "doc_id bigint, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def with_known_language(docs: DataFrame, least: float = 0.3) -> DataFrame:
     """``docs`` with all its columns, without documents whose language is unknown or scores under ``least``."""
     work_root(docs.sparkSession)
     rejected = (detect(docs, fit(docs)).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))

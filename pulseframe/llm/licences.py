@@ -5,8 +5,8 @@ families from other text. It is trained on known notices (each also with any one
 word missing) against paragraphs drawn from the corpus. Half of those
 paragraphs are held back to calibrate the unknown class: a paragraph only
 counts as a notice when its family is likelier than any of them made one. The
-wording is then compared with the family's notices, which confirms the finding
-or leaves the paragraph a licence of unknown family.
+wording is then compared with the family's notices, which confirms the finding,
+leaves the paragraph a licence of unknown family, or refutes it.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ NOTICES = {
 OTHER = "other"
 SAMPLE = 300  # documents whose paragraphs stand for text that is no notice
 LIKENESS = 0.7  # share of a notice's n-grams that a paragraph must have to be confirmed
-FEATURES = 1 << 15
+RELATED = 0.3  # share from which a likely notice is reported though no notice confirms its family
+FEATURES = 1 << 14
 
 
 def _ngrams(words: Column) -> Column:
@@ -95,7 +96,7 @@ class Classifier:
         label = F.array_position(F.array(*map(F.lit, self.families)), F.col("family")) - 1
         rows = known.union(other.where("not held_back").drop("held_back")).select(
             "ngrams", label.cast("double").alias("label"))
-        self.model = LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial").fit(
+        self.model = LogisticRegression(maxIter=25, regParam=1e-3, family="multinomial").fit(
             self.hashing.transform(rows).select("features", "label").coalesce(2))
         highest = self.predict(other.where("held_back")).agg(F.max("probability")).first()[0]
         self.threshold = max(0.5, highest or 0.0)
@@ -125,7 +126,7 @@ def find_licences(docs: DataFrame, classifier: Classifier) -> DataFrame:
         known.setdefault(row.family, []).append(F.array(*map(F.lit, row.ngrams)))
     likeness = F.coalesce(*[F.when(F.col("family") == family, F.greatest(
         F.lit(0.0), *[_likeness(F.col("ngrams"), n) for n in notices])) for family, notices in known.items()])
-    return found.withColumn("likeness", likeness).select(
+    return found.withColumn("likeness", likeness).where(F.col("likeness") >= RELATED).select(
         "doc_id", "paragraph", F.when(F.col("likeness") >= LIKENESS, F.col("family")).otherwise("unknown")
         .alias("licence"), "probability", "likeness")
 

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pulseframe.functions import vocab
 
 # Export time text: local wall time followed by the UTC offset in force.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}\z"
 # A number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 # Exact decimal used for sums that must not depend on summation order.
-EXACT_DECIMAL = "decimal(28,9)"
+EXACT_DECIMAL = "decimal(38,14)"
+# Larger values are summed as doubles beside the exact sum.
+EXACT_BELOW = 1e18
 
 
 def col(c: str | Column) -> Column:
@@ -122,7 +124,7 @@ def round1(x: Column) -> Column:
 
 def whole_minutes(text: str | Column) -> Column:
     """Duration text rounded half to even to a whole number (BIGINT), null if unreadable."""
-    return rint(number(text)).cast("long")
+    return rint(number(text)).try_cast("long")
 
 
 def exact(x: Column) -> Column:
@@ -131,8 +133,10 @@ def exact(x: Column) -> Column:
 
 
 def exact_sum(x: Column) -> Column:
-    """Sum of a double column computed in exact decimal arithmetic, as a double."""
-    return F.sum(exact(x)).cast("double")
+    """Sum of a double column, as a double: exact for values below ``EXACT_BELOW``, to which larger ones are added."""
+    small = F.sum(F.when(F.abs(x) < EXACT_BELOW, exact(x))).cast("double")
+    large = F.sum(F.when(F.abs(x) >= EXACT_BELOW, x))
+    return F.when(small.isNull(), large).otherwise(small + F.coalesce(large, F.lit(0.0)))
 
 
 # -------------------------------------------------------------------- text

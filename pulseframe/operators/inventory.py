@@ -182,16 +182,16 @@ def daily_active_subjects(records: DataFrame) -> DataFrame:
     return per.groupBy("day").agg(F.count(F.lit(1)).alias("subjects"), F.sum("_n").cast("long").alias("records"))
 
 
-def daily_active_subjects_approx(raw_records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows per day (exact) and distinct subjects per day (HyperLogLog++ estimate).
+def daily_active_subjects_approx(raw_records: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Rows per day (exact) and distinct subjects per day (theta sketch of 2**``log_entries`` hashes).
 
     Each day keeps one fixed-size sketch, merged after the shuffle, so the cost
-    does not grow with the number of subjects.
+    does not grow with the number of subjects; it is exact until the sketch is full.
     """
     day = C.local_date("end_date")
     rows = raw_records.select("subject_id", day.alias("day")).where(F.col("day").isNotNull())
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("records"),
-                                   F.approx_count_distinct("subject_id", rsd).alias("subjects"))
+                                   F.theta_sketch_estimate(F.theta_sketch_agg("subject_id", log_entries)).alias("subjects"))
 
 
 # --------------------------------------------------------- workout children

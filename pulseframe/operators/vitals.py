@@ -62,38 +62,41 @@ def sleep_sessions(raw_records: DataFrame, gap_minutes: int = 60, sleep_values=v
                    shift_hours: int = vocab.SLEEP_SHIFT_HOURS) -> DataFrame:
     """Nights as sessions of sleep segments that follow each other within ``gap_minutes``.
 
-    Input: raw top-level records. Distinct sleep segments (start, end, stage)
-    of a subject are ordered by start; a segment opens a new session when it
-    starts more than the gap after every earlier segment of the session has
-    ended (a running max over the subject's segments, then a running sum of
-    session starts). Per session: its sleep day (the date its end lands on
-    after the sleep shift), local start and end, segments, span, minutes
-    asleep (core, deep, REM, unspecified) and awake, and asleep / span.
+    Input: raw top-level records. A segment belongs to the sleep day that its
+    end lands on after the sleep shift. A person's distinct segments (start,
+    end, stage) of one sleep day are ordered by start; a segment opens a new
+    session when it starts more than the gap after all earlier ones have ended.
+    Per session: sleep day, local start and end, segments, span, minutes asleep
+    (core, deep, REM, unspecified) and awake, and asleep / span. Time that
+    several devices report as asleep (or as awake) counts once.
     """
     sleep = raw_records.where(C.is_sleep_value("value", sleep_values))
     seg = sleep.select("subject_id", C.parse_time("start_date").alias("_s"), C.parse_time("end_date").alias("_e"),
                        "value").where(F.col("_s.epoch").isNotNull() & F.col("_e.epoch").isNotNull())
     seg = seg.select("subject_id", F.col("_s.epoch").alias("s"), F.col("_e.epoch").alias("e"),
                      F.col("_s.local").alias("s_local"), F.col("_e.local").alias("e_local"), "value").distinct()
-    order = Window.partitionBy("subject_id").orderBy("s", "e", "value")
+    seg = seg.withColumn("night", F.to_date(F.col("e_local") + F.make_dt_interval(F.lit(0), F.lit(shift_hours))))
+    order = Window.partitionBy("subject_id", "night").orderBy("s", "e", "value")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     prev_end = F.max("e").over(before)
     opens = (prev_end.isNull() | (F.col("s") - prev_end > F.lit(gap_minutes * 60))).cast("int")
-    marked = seg.withColumn("_open", opens)
+
+    def added(state):
+        """Seconds that a segment adds to those that earlier segments of the same state cover."""
+        covered = F.coalesce(F.max(F.when(state, F.col("e"))).over(before), F.col("s"))
+        return F.when(state, F.greatest(F.col("e") - F.greatest("s", covered), F.lit(0))).otherwise(0).cast("double")
+
+    marked = (seg.withColumn("_open", opens)
+              .withColumn("_asleep", added(F.col("value").isin([v for v in sleep_values if "Asleep" in v])))
+              .withColumn("_awake", added(F.col("value") == F.lit("HKCategoryValueSleepAnalysisAwake"))))
     marked = marked.withColumn("session", F.sum("_open").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    secs = (F.col("e") - F.col("s")).cast("double")
-    asleep = F.col("value").isin([v for v in sleep_values if "Asleep" in v])
-    awake = F.col("value") == F.lit("HKCategoryValueSleepAnalysisAwake")
-    sessions = marked.groupBy("subject_id", "session").agg(
+    sessions = marked.groupBy("subject_id", "night", "session").agg(
         F.min("s").alias("_s"), F.max("e").alias("_e"),
         F.min_by("s_local", "s").alias("session_start"), F.max_by("e_local", "e").alias("session_end"),
-        F.count(F.lit(1)).alias("segments"),
-        F.sum(F.when(asleep, secs).otherwise(0.0)).alias("_asleep"),
-        F.sum(F.when(awake, secs).otherwise(0.0)).alias("_awake"))
+        F.count(F.lit(1)).alias("segments"), F.sum("_asleep").alias("_asleep"), F.sum("_awake").alias("_awake"))
     span = (F.col("_e") - F.col("_s")).cast("double")
-    night = F.to_date(F.col("session_end") + F.make_dt_interval(F.lit(0), F.lit(shift_hours)))
     return sessions.select(
-        "subject_id", night.alias("night"), "session_start", "session_end", "segments",
+        "subject_id", "night", "session_start", "session_end", "segments",
         (span / 60).alias("span_minutes"), (F.col("_asleep") / 60).alias("asleep_minutes"),
         (F.col("_awake") / 60).alias("awake_minutes"),
         F.when(span > 0, F.col("_asleep") / span).alias("efficiency"))

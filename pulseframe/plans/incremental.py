@@ -19,41 +19,58 @@ from pulseframe.operators import daily as daily_ops
 from pulseframe.operators import incremental as inc
 from pulseframe.plans import refresh
 from pulseframe.plans import sqlparts as S
-from pulseframe.session import run_folder
+from pulseframe.session import materialise, run_folder
 from pulseframe.sinks import tables as sinks
 from pulseframe.sinks import versions
 from pulseframe.sources import tables
 
 # Time of the previous run assumed by the query functions.
 DEFAULT_SINCE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 
 # ------------------------------------------------------------ subject upsert
 
-def refresh_subjects(spark: SparkSession, tables_dir: str, root: str, since: dt.datetime,
-                     fmt: str = "parquet") -> DataFrame:
-    """Rebuild the five reports only for subjects whose newest archive arrived after ``since``.
+STATE_SCHEMA = T.StructType([T.StructField("since", T.TimestampType()), T.StructField("written_at", T.TimestampType())])
+
 
-    Listed subjects with the document get their rows replaced in every table
-    (anti-join on subject, then union); listed subjects without it keep their
-    old rows. Each merged table is materialised before it replaces the old
-    one, and the new ``since`` is recorded only after all five merges, so a
-    rerun after a stop repeats the same merges and leaves no duplicates.
-    Returns the listing (subject_id, export_id, has_document, previous_export_id).
+def replace_subjects(spark: SparkSession, tables_dir: str, root: str, listing: DataFrame,
+                     fmt: str = "parquet") -> None:
+    """Rebuild the rows of the listed subjects (subject_id, export_id, has_document) in all five report tables.
+
+    Their rows are replaced in every table (anti-join on subject, then union);
+    listed subjects without the document keep their old rows. Each merged table
+    is materialised before it replaces the old one, so a rerun after a stop
+    repeats the same merges and leaves no duplicates.
     """
-    exports = tables.read_table(spark, tables_dir, "exports")
-    listing = inc.subjects_updated_since(exports, since).checkpoint()
     todo = tables.sized_archives(listing.where(F.col("has_document")).select("export_id", "subject_id"))
     raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
     fresh = refresh.stage_reports(tables.restrict_to(raw_records, todo),
                                   tables.restrict_to(tables.read_table(spark, tables_dir, "raw_workouts"), todo))
-    subjects = todo.select("subject_id")
     locations = refresh.table_locations(root)
     for name, new_rows in fresh.items():
         old = versions.read_current(spark, locations[name], sinks.REPORT_SCHEMAS[name], fmt=fmt)
-        merged = old.join(subjects, "subject_id", "left_anti").unionByName(new_rows).checkpoint()
+        merged = materialise(old.join(todo.select("subject_id"), "subject_id", "left_anti").unionByName(new_rows))
         versions.write_next(spark, locations[name], {None: merged}, fmt, {None: refresh.SORT_KEYS[name]})
+
+
+def refresh_subjects(spark: SparkSession, tables_dir: str, root: str, since: dt.datetime | None = None,
+                     fmt: str = "parquet") -> DataFrame:
+    """Rebuild the five reports only for subjects whose newest archive arrived after ``since``.
+
+    Without ``since`` the time that the last run recorded under ``root`` counts
+    (or ``DEFAULT_SINCE`` before the first). The new time is recorded only after
+    all tables are merged. Returns the listing (subject_id, export_id,
+    has_document, previous_export_id).
+    """
+    if since is None:
+        last = versions.read_current(spark, f"{root}/_state", STATE_SCHEMA, fmt=fmt).agg(
+            F.unix_micros(F.max("since"))).first()[0]
+        since = DEFAULT_SINCE if last is None else EPOCH + dt.timedelta(microseconds=last)
+    exports = tables.read_table(spark, tables_dir, "exports")
+    listing = materialise(inc.subjects_updated_since(exports, since))
+    replace_subjects(spark, tables_dir, root, listing, fmt)
     newest_seen = exports.agg(F.max("modification_time").alias("since"))
     state = newest_seen.select(F.greatest("since", F.lit(since)).alias("since"),
                                F.current_timestamp().alias("written_at"))
@@ -108,12 +125,12 @@ def merge_into_history(spark: SparkSession, tables_dir: str, history_location: s
     before the commit leaves the previous version current.
     """
     done = versions.read_current(spark, history_location, PROCESSED_SCHEMA, part="processed", fmt=fmt)
-    todo = archives.select("export_id", "modification_time").join(done, "export_id", "left_anti").checkpoint()
+    todo = materialise(archives.select("export_id", "modification_time").join(done, "export_id", "left_anti"))
     raw = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
     batch = inc.record_history(tables.restrict_to(raw, tables.sized_archives(todo)), todo)
     history = versions.read_current(spark, history_location, HISTORY_SCHEMA, part="data", fmt=fmt)
-    merged = inc.merge_history(history, batch).checkpoint()
-    processed = done.unionByName(todo.select("export_id")).distinct().checkpoint()
+    merged = materialise(inc.merge_history(history, batch))
+    processed = materialise(done.unionByName(todo.select("export_id")).distinct())
     versions.write_next(spark, history_location, {"data": merged, "processed": processed}, fmt,
                         {"data": ["subject_id"]})
     return merged
@@ -189,9 +206,6 @@ def update_daily_summary(old_summary: DataFrame, raw_records: DataFrame, raw_wor
 
     Only changed subject-days and the record day before each are recomputed;
     the rest of ``old_summary`` is kept. ``raw_records`` are top-level rows.
-    When at least half of the days are touched, the new summary is computed
-    in one pass and the touched rows taken from it; otherwise only the
-    touched days and their next record days are aggregated.
     """
     new_ids = tables.sized_archives(roles.where(F.col("role") == "new").select("export_id", "subject_id"))
     rec_days = inc.changed_days(raw_records, roles).select("subject_id", "day")
@@ -199,15 +213,10 @@ def update_daily_summary(old_summary: DataFrame, raw_records: DataFrame, raw_wor
     changed = rec_days.unionByName(wk_days).distinct()
     records = clean_ops.clean_records(tables.restrict_to(raw_records, new_ids))
     workouts = clean_ops.clean_workouts(tables.restrict_to(raw_workouts, new_ids))
-    new_days = (records.select("subject_id", F.col("end_date").alias("day"))
-                .where(F.col("day") >= F.lit(start)).distinct().checkpoint())
-    touched = inc.days_to_recompute(new_days, changed).checkpoint()
-    if touched.count() * 2 >= new_days.count():
-        # Most days changed: one pass over the new rows beats scoping them.
-        recomputed = daily_ops.health_record(records, workouts, start).join(
-            touched.withColumnRenamed("day", "EndDate"), ["subject_id", "EndDate"], "left_semi")
-    else:
-        recomputed = inc.recompute_daily(records, workouts, touched, new_days, start)
+    new_days = materialise(records.select("subject_id", F.col("end_date").alias("day"))
+                           .where(F.col("day") >= F.lit(start)).distinct())
+    touched = materialise(inc.days_to_recompute(new_days, changed))
+    recomputed = inc.recompute_daily(records, workouts, touched, new_days, start)
     return inc.merge_daily(old_summary, recomputed, changed)
 
 
@@ -232,7 +241,7 @@ def health_record_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
     raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull() & recent)
     raw_workouts = tables.read_table(spark, tables_dir, "raw_workouts").where(recent)
     old_ids = tables.sized_archives(old.select("export_id", "subject_id"))
-    old_summary = daily_ops.health_record(
+    old_summary = materialise(daily_ops.health_record(
         clean_ops.clean_records(tables.restrict_to(raw_records, old_ids)),
-        clean_ops.clean_workouts(tables.restrict_to(raw_workouts, old_ids))).checkpoint()
+        clean_ops.clean_workouts(tables.restrict_to(raw_workouts, old_ids))))
     return update_daily_summary(old_summary, raw_records, raw_workouts, roles)

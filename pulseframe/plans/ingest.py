@@ -11,18 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseframe.session import run_folder
+from pulseframe.session import materialise, run_folder
 from pulseframe.sources import archives, tables
 
 
 def ingest_landing(spark: SparkSession, landing_dir: str, tables_dir: str) -> dict[str, int]:
     """Write the landing tables for every archive under ``landing_dir``; returns row counts.
 
-    A landing area without any archive is an error, and so is malformed XML in
-    an archive that holds the document (the task fails and nothing is written).
+    A damaged zip file is listed in ``exports`` without members, so refreshes
+    skip and report it. A landing area without any archive is an error, and so
+    is malformed XML in an archive that holds the document (the task fails and
+    nothing is written).
     """
     listed = archives.list_archives(spark, landing_dir)
-    exports = archives.archive_info(listed).select(*tables.EXPORTS_SCHEMA.fieldNames()).checkpoint()
+    exports = materialise(archives.archive_info(listed).select(*tables.EXPORTS_SCHEMA.fieldNames()))
     if exports.isEmpty():
         raise FileNotFoundError(f"no export archives under {landing_dir}")
     readable = exports.where(tables.has_document("members"))

@@ -74,9 +74,16 @@ FROM exports e LEFT JOIN r ON e.export_id = r.export_id LEFT JOIN w ON e.export_
 
 # --------------------------------------------------------------- quarantine
 
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to their own table, in a fresh folder under the shared work root, and read it back."""
+    location = run_folder(df.sparkSession, purpose)
+    versions.write_next(df.sparkSession, location, {None: df}, sort_by={None: ["subject_id", "export_id"]})
+    return versions.read_current(df.sparkSession, location, df.schema)
+
+
 def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current records that cleaning cannot read, with the reason."""
-    return inv.record_quarantine(tables.current_records(spark, tables_dir))
+    """Current records that cleaning cannot read, with the reason, in a table of their own."""
+    return _written(inv.record_quarantine(tables.current_records(spark, tables_dir)), "record_quarantine")
 
 
 RECORD_QUARANTINE_SQL = S.WITH + f"""
@@ -91,8 +98,8 @@ SELECT subject_id, export_id, reason, type, start_date, end_date, value FROM q W
 
 
 def workout_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current workouts that cleaning cannot read, with the reason."""
-    return inv.workout_quarantine(tables.current_workouts(spark, tables_dir))
+    """Current workouts that cleaning cannot read, with the reason, in a table of their own."""
+    return _written(inv.workout_quarantine(tables.current_workouts(spark, tables_dir)), "workout_quarantine")
 
 
 WORKOUT_QUARANTINE_SQL = S.WITH + f"""

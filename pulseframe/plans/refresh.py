@@ -22,7 +22,7 @@ from pulseframe.operators import inventory
 from pulseframe.operators import reports as report_ops
 from pulseframe.operators.quantiles import FIVE_NUMBER, exact_quantiles
 from pulseframe.plans import sqlparts as S
-from pulseframe.session import run_folder
+from pulseframe.session import materialise, run_folder
 from pulseframe.sinks import tables as sinks
 from pulseframe.sinks import versions
 from pulseframe.sources import tables
@@ -73,10 +73,10 @@ def reports_from_daily(health: DataFrame, weekly_after: dt.date = vocab.WEEKLY_R
 
 def stage_reports(raw_records: DataFrame, raw_workouts: DataFrame) -> dict[str, DataFrame]:
     """Build and materialise the five reports from current raw rows, each bound to its declared schema."""
-    staged = {name: sinks.conform(df, sinks.REPORT_SCHEMAS[name]).checkpoint()
+    staged = {name: materialise(sinks.conform(df, sinks.REPORT_SCHEMAS[name]))
               for name, df in build_reports(raw_records, raw_workouts).items()}
     for name, df in reports_from_daily(staged["health_record"]).items():
-        staged[name] = sinks.conform(df, sinks.REPORT_SCHEMAS[name]).checkpoint()
+        staged[name] = materialise(sinks.conform(df, sinks.REPORT_SCHEMAS[name]))
     return {name: staged[name] for name in vocab.REPORT_TABLES}
 
 
@@ -107,7 +107,7 @@ def refresh_reports(spark: SparkSession, tables_dir: str, targets: dict[str, str
     if quarantine_location:
         versions.write_next(spark, quarantine_location,
                             {"records": inventory.record_quarantine(raw_records),
-                             "workouts": inventory.workout_quarantine(raw_workouts)}, fmt)
+                             "workouts": inventory.workout_quarantine(raw_workouts)}, fmt, options=options)
     if rejected_location:
         rejected = newest.where(~F.col("has_document")).select("subject_id", "export_id", "path",
                                                                "modification_time")
@@ -121,10 +121,17 @@ def _write(df: DataFrame, location: str, fmt: str, options: dict[str, str] | Non
            versioned: bool) -> int:
     if not versioned:
         return sinks.overwrite_table(df, location, fmt, options, sort_by)
-    _, rows = versions.write_next(df.sparkSession, location, {None: df}, fmt, {None: sort_by})
+    _, rows = versions.write_next(df.sparkSession, location, {None: df}, fmt, {None: sort_by}, options)
     return rows[None]
 
 
+def replace_report(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Replace one report table with ``df`` (a committed version) and read it back."""
+    schema = sinks.REPORT_SCHEMAS[name]
+    _write(sinks.conform(df, schema), location, "parquet", None, SORT_KEYS[name], versioned=True)
+    return versions.read_current(df.sparkSession, location, schema)
+
+
 def table_locations(root: str) -> dict[str, str]:
     return {name: f"{root}/{name}" for name in vocab.REPORT_TABLES}
 

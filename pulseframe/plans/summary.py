@@ -1,7 +1,8 @@
 """Jobs over each subject's current export: cleaned tables, daily parts and the reports.
 
 Every job takes the folder holding the landing tables and returns a lazy
-DataFrame; nothing is collected. Each has a DuckDB statement beside it that
+DataFrame; nothing is collected. The four small reports and the unreadable rows
+are written to tables first. Each has a DuckDB statement beside it that
 states the same result over the same tables, used by the tests.
 """
 
@@ -14,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseframe.functions import vocab
 from pulseframe.operators import clean as clean_ops
 from pulseframe.operators import daily as daily_ops
+from pulseframe.operators import inventory
 from pulseframe.operators import reports as report_ops
+from pulseframe.plans import refresh
 from pulseframe.plans import sqlparts as S
+from pulseframe.session import run_folder
+from pulseframe.sinks import versions
 from pulseframe.sources import tables
 
 
@@ -49,8 +54,15 @@ def cleaned_inputs(spark: SparkSession, tables_dir: str,
 # ------------------------------------------------------------------ cleaning
 
 def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, sleep-adjusted measurements from every subject's current export."""
-    return cleaned_records(spark, tables_dir)
+    """Typed, sleep-adjusted measurements from every subject's current export.
+
+    Rows with unreadable times or unknown tokens are also written, with the
+    reason, to a quarantine table in a fresh folder under the shared work root.
+    """
+    archives = tables.current_archives(spark, tables_dir)
+    unreadable = inventory.record_quarantine(tables.current_records(spark, tables_dir, archives=archives))
+    versions.write_next(spark, run_folder(spark, "unreadable_records"), {None: unreadable})
+    return cleaned_records(spark, tables_dir, archives)
 
 
 CLEAN_RECORDS_SQL = S.WITH + """
@@ -164,6 +176,11 @@ GROUP BY ALL
 
 # ---------------------------------------------------------------- reports
 
+def _replaced(name: str, report: DataFrame) -> DataFrame:
+    """Replace a report's table, in a fresh folder under the shared work root, and read it back."""
+    return refresh.replace_report(report, name, run_folder(report.sparkSession, name))
+
+
 def health_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 27-column daily summary per subject (the flagship report)."""
     return daily_ops.health_record(*cleaned_inputs(spark, tables_dir, since=vocab.REPORT_START))
@@ -174,7 +191,7 @@ HEALTH_RECORD_SQL = S.WITH + S.HEALTH_RECORD_CTE + "SELECT * FROM health_record\
 
 def workouts_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workout minutes per subject, day and activity, for every activity and date."""
-    return report_ops.workouts_grouped(cleaned_workouts(spark, tables_dir))
+    return _replaced("workouts_grouped", report_ops.workouts_grouped(cleaned_workouts(spark, tables_dir)))
 
 
 WORKOUTS_GROUPED_SQL = S.WITH + """
@@ -189,7 +206,7 @@ GROUP BY ALL
 
 def vo2max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every VO2 max reading of each subject's current export."""
-    return report_ops.vo2max(cleaned_records(spark, tables_dir, kinds=[vocab.VO2_MAX]))
+    return _replaced("vo2max", report_ops.vo2max(cleaned_records(spark, tables_dir, kinds=[vocab.VO2_MAX])))
 
 
 VO2MAX_SQL = S.WITH + "SELECT subject_id, end_date, value FROM clean_records WHERE type = 'VO2Max'\n"
@@ -197,7 +214,8 @@ VO2MAX_SQL = S.WITH + "SELECT subject_id, end_date, value FROM clean_records WHE
 
 def sleep_boxplots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly distribution of each subject's nightly total sleep hours."""
-    return report_ops.sleep_boxplots(cleaned_records(spark, tables_dir, since=vocab.WEEKLY_REPORT_AFTER))
+    return _replaced("sleep_boxplots", report_ops.sleep_boxplots(
+        cleaned_records(spark, tables_dir, since=vocab.WEEKLY_REPORT_AFTER)))
 
 
 SLEEP_BOXPLOTS_SQL = S.WITH + S.NIGHTS + f"""
@@ -212,7 +230,8 @@ GROUP BY 1, 2 HAVING WeekEndingDate > DATE '2024-11-17'
 
 def regimen_boxplots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of daily strength minutes before and after the regimen change, per subject."""
-    return report_ops.regimen_boxplots(*cleaned_inputs(spark, tables_dir, since=vocab.REPORT_START))
+    return _replaced("regimen_boxplots", report_ops.regimen_boxplots(
+        *cleaned_inputs(spark, tables_dir, since=vocab.REPORT_START)))
 
 
 REGIMEN_BOXPLOTS_SQL = S.WITH + S.HEALTH_RECORD_CTE + """

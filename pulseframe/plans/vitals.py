@@ -70,26 +70,24 @@ SLEEP_SESSIONS_SQL = S.WITH + f"""
   SELECT DISTINCT subject_id, {S.secs('start_date')} AS s, {S.secs('end_date')} AS e,
          {S.local('start_date')} AS s_local, {S.local('end_date')} AS e_local, value
   FROM cur_records WHERE coalesce(value IN ({S.SLEEP_LIST}), false)),
-seg2 AS (SELECT * FROM seg WHERE s IS NOT NULL AND e IS NOT NULL),
+seg2 AS (
+  SELECT *, (e_local + INTERVAL 4 HOUR)::DATE AS night,
+         CASE WHEN value LIKE '%Asleep%' THEN e END AS asleep_end,
+         CASE WHEN value = 'HKCategoryValueSleepAnalysisAwake' THEN e END AS awake_end
+  FROM seg WHERE s IS NOT NULL AND e IS NOT NULL),
 m AS (
-  SELECT *, CASE WHEN max(e) OVER (PARTITION BY subject_id ORDER BY s, e, value
-                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL
-                   OR s - max(e) OVER (PARTITION BY subject_id ORDER BY s, e, value
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 3600
-              THEN 1 ELSE 0 END AS o
-  FROM seg2),
-n AS (SELECT *, sum(o) OVER (PARTITION BY subject_id ORDER BY s, e, value
+  SELECT *, CASE WHEN coalesce(s - max(e) OVER earlier > 3600, true) THEN 1 ELSE 0 END AS o,
+         coalesce(greatest(asleep_end - greatest(s, coalesce(max(asleep_end) OVER earlier, s)), 0), 0) AS a,
+         coalesce(greatest(awake_end - greatest(s, coalesce(max(awake_end) OVER earlier, s)), 0), 0) AS w
+  FROM seg2 WINDOW earlier AS (PARTITION BY subject_id, night ORDER BY s, e, value
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+n AS (SELECT *, sum(o) OVER (PARTITION BY subject_id, night ORDER BY s, e, value
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM m),
 g AS (
-  SELECT subject_id, session, min(s) AS s0, max(e) AS e0, arg_min(s_local, s) AS session_start,
-         arg_max(e_local, e) AS session_end, count(*) AS segments,
-         sum(CASE WHEN value IN ('HKCategoryValueSleepAnalysisAsleepCore', 'HKCategoryValueSleepAnalysisAsleepDeep',
-                                 'HKCategoryValueSleepAnalysisAsleepREM',
-                                 'HKCategoryValueSleepAnalysisAsleepUnspecified')
-                  THEN (e - s)::DOUBLE ELSE 0.0 END) AS a,
-         sum(CASE WHEN value = 'HKCategoryValueSleepAnalysisAwake' THEN (e - s)::DOUBLE ELSE 0.0 END) AS w
-  FROM n GROUP BY subject_id, session)
-SELECT subject_id, (session_end + INTERVAL 4 HOUR)::DATE AS night, session_start, session_end, segments,
+  SELECT subject_id, night, session, min(s) AS s0, max(e) AS e0, arg_min(s_local, s) AS session_start,
+         arg_max(e_local, e) AS session_end, count(*) AS segments, sum(a)::DOUBLE AS a, sum(w)::DOUBLE AS w
+  FROM n GROUP BY subject_id, night, session)
+SELECT subject_id, night, session_start, session_end, segments,
        (e0 - s0)::DOUBLE / 60 AS span_minutes, a / 60 AS asleep_minutes, w / 60 AS awake_minutes,
        CASE WHEN e0 - s0 > 0 THEN a / (e0 - s0)::DOUBLE END AS efficiency
 FROM g

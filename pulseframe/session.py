@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins and coalesces shuffle
 # partitions at runtime and splits skewed join partitions; the RocksDB state
@@ -54,6 +54,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write a result to the shared checkpoint folder (set first if need be) and go on from there."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"

@@ -45,7 +45,8 @@ def read_current(spark: SparkSession, location: str, schema: T.StructType, part:
 
 
 def write_next(spark: SparkSession, location: str, parts: dict[str | None, DataFrame], fmt: str = "parquet",
-               sort_by: dict[str | None, list[str]] | None = None) -> tuple[int, dict[str | None, int]]:
+               sort_by: dict[str | None, list[str]] | None = None,
+               options: dict[str, str] | None = None) -> tuple[int, dict[str | None, int]]:
     """Write the next version of a table (one or more named parts) and commit it.
 
     Returns the version number and the rows written per part (observed during
@@ -60,7 +61,7 @@ def write_next(spark: SparkSession, location: str, parts: dict[str | None, DataF
         keys = (sort_by or {}).get(part)
         if keys:
             out = out.sortWithinPartitions(*keys)
-        out.write.format(fmt).mode("overwrite").save(version_path(location, version, part))
+        out.write.format(fmt).options(**(options or {})).mode("overwrite").save(version_path(location, version, part))
         rows[part] = int(obs.get["rows"])
     commit = spark.range(1).select(F.lit(version).cast("long").alias("version"),
                                    F.current_timestamp().alias("committed_at"))

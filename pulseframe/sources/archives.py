@@ -18,6 +18,7 @@ from urllib.parse import unquote, urlparse
 from xml.etree import ElementTree
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,9 +72,13 @@ def list_archives(spark: SparkSession, landing_dir: str, pattern: str = "export*
         "path", F.col("modificationTime").alias("modification_time"), F.col("length").alias("size_bytes"))
 
 
-def _local_path(path: str) -> str:
+def _open(path: str):
+    """Open an archive for random reads, from a local path or any storage that Arrow has a file system for."""
     parsed = urlparse(path)
-    return unquote(parsed.path) if parsed.scheme in ("file", "") else path
+    if parsed.scheme in ("file", ""):
+        return open(unquote(parsed.path) if parsed.scheme else path, "rb")
+    files, name = FileSystem.from_uri(path)
+    return files.open_input_file(name)
 
 
 def _attrs(elem, names) -> dict:
@@ -87,7 +92,7 @@ def iter_elements(path: str, member: str = vocab.DOCUMENT_MEMBER) -> Iterator[di
     (reported with their parent's tag). Elements are cleared once read, so
     memory does not grow with the document. Malformed XML raises.
     """
-    with zipfile.ZipFile(_local_path(path)) as zf, zf.open(member) as fh:
+    with _open(path) as file, zipfile.ZipFile(file) as zf, zf.open(member) as fh:
         depth = 0
         stack: list[str] = []
         root = None
@@ -163,28 +168,35 @@ def workouts_of(elements: DataFrame) -> DataFrame:
         "export_id", "subject_id", *[c for c, _ in WORKOUT_ATTRS], "statistics", "metadata")
 
 
+def _info(path: str, member: str) -> dict:
+    """Members, export time and locale of one archive; a damaged zip file has no members."""
+    info = {"members": [], "export_date": None, "locale": None}
+    with _open(path) as file:
+        try:
+            archive = zipfile.ZipFile(file)
+        except zipfile.BadZipFile:
+            return info
+        with archive:
+            info["members"] = archive.namelist()
+            if member not in info["members"]:
+                return info
+            with archive.open(member) as fh:
+                for _, elem in ElementTree.iterparse(fh, events=("start",)):
+                    if elem.tag == "HealthData" and info["locale"] is None:
+                        info["locale"] = elem.get("locale")
+                    if elem.tag == "ExportDate":
+                        info["export_date"] = elem.get("value")
+                    if elem.tag in ("ExportDate", "Record", "Workout"):
+                        break
+    return info
+
+
 def _info_batches(batches: Iterator[pa.RecordBatch], member: str) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("export_id", pa.int64()), ("members", pa.list_(pa.string())),
                         ("export_date", pa.string()), ("locale", pa.string())])
     for batch in batches:
-        out = []
-        for row in batch.to_pylist():
-            with zipfile.ZipFile(_local_path(row["path"])) as zf:
-                names = zf.namelist()
-                export_date = locale = None
-                if member in names:
-                    with zf.open(member) as fh:
-                        for event, elem in ElementTree.iterparse(fh, events=("start",)):
-                            if locale is None and elem.tag == "HealthData":
-                                locale = elem.get("locale")
-                            if elem.tag == "ExportDate":
-                                export_date = elem.get("value")
-                                break
-                            if elem.tag in ("Record", "Workout"):
-                                break
-            out.append({"export_id": row["export_id"], "members": names,
-                        "export_date": export_date, "locale": locale})
-        yield pa.RecordBatch.from_pylist(out, schema=schema)
+        yield pa.RecordBatch.from_pylist([{"export_id": row["export_id"], **_info(row["path"], member)}
+                                          for row in batch.to_pylist()], schema=schema)
 
 
 def archive_info(archives: DataFrame, member: str = vocab.DOCUMENT_MEMBER) -> DataFrame:

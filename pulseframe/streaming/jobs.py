@@ -23,8 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseframe.functions import columns as C
 from pulseframe.functions import vocab
 from pulseframe.operators import clean as clean_ops
+from pulseframe.plans import incremental
 from pulseframe.plans import sqlparts as S
-from pulseframe.session import run_folder
+from pulseframe.session import materialise, run_folder
 from pulseframe.sources import tables
 from pulseframe.streaming import changelog
 
@@ -35,11 +36,11 @@ WORKOUT_STREAM_COLUMNS = ("subject_id", "export_id", "workout_activity_type", "d
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """An append-only stream of one landing table's Parquet files under ``source_dir``."""
-    reader = spark.readStream.schema(tables.SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """An append-only stream of one landing table under ``source_dir``: single files or folders of part files."""
+    reader = spark.readStream.schema(tables.SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{name}*.parquet")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -232,7 +233,7 @@ def track_current_archives(spark: SparkSession, source_dir: str, root: str,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         previous = changelog.current(batch.sparkSession, target, keys, before_batch=batch_id,
                                      empty_schema="subject_id string, export_id bigint")
-        changed = refresh_requests(batch, previous).checkpoint()
+        changed = materialise(refresh_requests(batch, previous))
         changed.write.mode("overwrite").parquet(f"{requests}/batch_id={batch_id}")
         if on_change is not None:
             on_change(changed)
@@ -243,8 +244,16 @@ def track_current_archives(spark: SparkSession, source_dir: str, root: str,
 
 
 def export_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Watch the landing area and keep each subject's current archive (fresh state folder)."""
-    return track_current_archives(spark, tables_dir, run_folder(spark, "streams/export_landing"))
+    """Watch the landing area, keep each subject's current archive and refresh the reports of those that changed.
+
+    State and report tables go to a fresh folder under the shared work root.
+    """
+    root = run_folder(spark, "streams/export_landing")
+
+    def refresh(changed: DataFrame) -> None:
+        incremental.replace_subjects(spark, tables_dir, f"{root}/reports", changed)
+
+    return track_current_archives(spark, tables_dir, root, refresh)
 
 
 EXPORT_LANDING_STREAM_SQL = "WITH " + S.NEWEST + """

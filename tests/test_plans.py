@@ -6,6 +6,7 @@ import contextlib
 import io
 import re
 
+from pulseframe.functions import vocab
 from pulseframe.plans import activity, summary
 
 
@@ -43,7 +44,7 @@ def test_daily_summary_plan(spark, sf0001):
 
 
 def test_current_archive_list_is_broadcast(spark, sf0001):
-    text = plan_text(summary.vo2max(spark, sf0001))
+    text = plan_text(summary.cleaned_records(spark, sf0001, kinds=[vocab.VO2_MAX]))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
 
 
@@ -62,7 +63,7 @@ def test_windows_are_partitioned(spark, sf0001):
 def test_single_kind_jobs_push_a_type_suffix_test(spark, sf0001):
     from pulseframe.plans import summary as plans
 
-    text = formatted(plans.vo2max(spark, sf0001))
+    text = formatted(plans.cleaned_records(spark, sf0001, kinds=[vocab.VO2_MAX]))
     assert "StringEndsWith(type,VO2Max)" in text
     text = formatted(plans.daily_calories(spark, sf0001))
     assert "StringEndsWith(type,ActiveEnergyBurned)" in text and "GreaterThanOrEqual(end_date,2023-12-31)" in text

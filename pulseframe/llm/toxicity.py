@@ -64,7 +64,7 @@ def telling_terms(distinct: list[np.ndarray], y: np.ndarray, errors: float = 4.0
 
 def train(texts: list[str | None], labels: list[int], epochs: int = 30, rate: float = 0.2,
           decay: float = 1e-4, seed: int = 1) -> Model:
-    """Fit by AdaGrad on the logistic loss.
+    """Fit by AdaGrad on the logistic loss, in which both labels weigh the same however rare one is.
 
     Without texts of both labels the model scores every text alike, by the
     share of toxic ones (0.5 without any text).
@@ -77,6 +77,7 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 30, rate: fl
     model = Model(terms, weights, float(np.log(share / (1 - share))))
     if y.min(initial=1) == y.max(initial=0) or not len(terms):
         return model
+    model.bias, worth = 0.0, 0.5 / np.where(y == 1, y.mean(), 1 - y.mean())
     weights[:, 1:] = draw.normal(0, 0.01, (len(terms), FACTORS))
     rows = [model.rows_of(t) for t in texts]
     squares, bias_squares = np.full_like(weights, 1e-2), 1e-2
@@ -90,7 +91,7 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 30, rate: fl
             sums = np.stack([np.bincount(owner, w[:, c], len(batch)) for c in range(1 + FACTORS)], axis=1)
             own = np.bincount(owner, (w[:, 1:] ** 2).sum(1), len(batch))
             z = model.bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(1) - own)
-            error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[batch]
+            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[batch]) * worth[batch]
             step = np.empty_like(w)
             step[:, 0] = error[owner]
             step[:, 1:] = error[owner, None] * (sums[owner, 1:] - w[:, 1:])

@@ -22,7 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.llm.decontaminate import KeyTable
 from pulseframe.llm.winnowing import words_of
 from pulseframe.session import work_root
 
@@ -117,11 +116,8 @@ def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     pairs = (near.groupBy("value", "term", "surroundings").agg(F.count_distinct("doc_id").alias("n"))
              .groupBy("value", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("support"))
              .where(F.col("support") >= SUPPORT).checkpoint())
-    suspects = pairs.select("term").distinct()
-    listed = KeyTable(suspects.select(F.xxhash64("term").alias("key")))
-    counts = (docs.select(F.explode(F.filter(F.array_distinct(words_of(F.col("text"))),
-                                             lambda w: listed.may_have(F.xxhash64(w)))).alias("term"))
-              .groupBy("term").agg(F.count("*").alias("n_term")).join(suspects, "term", "left_semi"))
+    counts = (docs.select(F.explode(F.array_distinct(words_of(F.col("text")))).alias("term"))
+              .groupBy("term").agg(F.count("*").alias("n_term")))
     content = F.log(F.lit(float(total + 1)) / F.col("n_value"))
     shared = F.log(F.least("n_both", "n_term", "n_value") * float(total + 1) / (F.col("n_term") * F.col("n_value")))
     return (pairs.join(counts, "term").join(values, "value")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseframe.functions import columns as C
@@ -146,15 +146,18 @@ def nightly_totals(records: DataFrame, start: dt.date | None = None) -> DataFram
             .select(*daily.K, daily.total_sleep()))
 
 
+def _first_of(group: str) -> Column:
+    """1 on each subject's first day in a group, else 0; summed up, it counts subjects."""
+    return (F.row_number().over(Window.partitionBy("subject_id", group).orderBy("EndDate")) == 1).cast("int")
+
+
 def population_weekly_sleep(records: DataFrame, weekly_after: dt.date = vocab.WEEKLY_REPORT_AFTER) -> DataFrame:
     """Weekly distribution of nightly total sleep pooled over all subjects (exact)."""
     nights = nightly_totals(records, weekly_after)
-    weeks = nights.select("subject_id", C.week_ending("EndDate").alias("WeekEndingDate"), "TotalSleepHours")
+    weeks = nights.select("subject_id", "EndDate", C.week_ending("EndDate").alias("WeekEndingDate"), "TotalSleepHours")
     weeks = weeks.where(F.col("WeekEndingDate") > F.lit(weekly_after))
-    subjects = (weeks.groupBy("WeekEndingDate", "subject_id").agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy("WeekEndingDate").agg(F.count(F.lit(1)).alias("subjects")))
-    stats = exact_quantiles(weeks, ["WeekEndingDate"], "TotalSleepHours", FIVE_NUMBER, count_name="nights")
-    return subjects.join(stats, "WeekEndingDate").select(
+    weeks = weeks.withColumn("subjects", _first_of("WeekEndingDate"))
+    return exact_quantiles(weeks, ["WeekEndingDate"], "TotalSleepHours", FIVE_NUMBER, "nights", ["subjects"]).select(
         "WeekEndingDate", "subjects", "nights", "Min", "Q1", "Median", "Q3", "Max")
 
 
@@ -164,11 +167,10 @@ def population_regimen_boxplots(records: DataFrame, workouts: DataFrame,
     """Strength-minute distribution before (A) and from (B) the split, pooled over subjects."""
     days = daily.strength_days(records, workouts, start).where(F.col("StrengthTrainingMinutes") > 0)
     regimen = F.when(F.col("EndDate") < F.lit(split), F.lit("A")).otherwise(F.lit("B"))
-    days = days.select("subject_id", regimen.alias("Regimen"), "StrengthTrainingMinutes")
-    counts = (days.groupBy("Regimen", "subject_id").agg(F.count(F.lit(1)).alias("_d"))
-              .groupBy("Regimen").agg(F.count(F.lit(1)).alias("subjects"), F.sum("_d").cast("long").alias("days")))
-    stats = exact_quantiles(days, ["Regimen"], "StrengthTrainingMinutes", FIVE_NUMBER)
-    return counts.join(stats, "Regimen").select("Regimen", "subjects", "days", "Min", "Q1", "Median", "Q3", "Max")
+    days = days.select("subject_id", "EndDate", regimen.alias("Regimen"), "StrengthTrainingMinutes")
+    days = days.withColumn("subjects", _first_of("Regimen"))
+    stats = exact_quantiles(days, ["Regimen"], "StrengthTrainingMinutes", FIVE_NUMBER, "days", ["subjects"])
+    return stats.select("Regimen", "subjects", "days", "Min", "Q1", "Median", "Q3", "Max")
 
 
 def population_weekly_sleep_approx(records: DataFrame, weekly_after: dt.date = vocab.WEEKLY_REPORT_AFTER,

@@ -18,6 +18,7 @@ from pulseframe.functions import columns as C
 from pulseframe.functions import vocab
 from pulseframe.operators import clean as clean_ops
 from pulseframe.operators import daily as daily_ops
+from pulseframe.operators.joins import join_small
 from pulseframe.sources import tables
 
 HISTORY_KEYS = tuple(tables.RECORD_IDENTITY)
@@ -66,7 +67,7 @@ def changed_days(raw_records: DataFrame, roles: DataFrame) -> DataFrame:
     ``raw_records``: top-level raw rows; ``roles``: from :func:`archive_roles`.
     Output: subject_id, day, rows_old, rows_new, late.
     """
-    tagged = raw_records.join(roles.select("export_id", "role", "old_modified"), "export_id")
+    tagged = join_small(raw_records, roles.select("export_id", "role", "old_modified"), "export_id")
     day = clean_ops.record_day("end_date", "value")
     rows = tagged.select("subject_id", day.alias("day"), "role", "old_modified", *CHANGE_COLUMNS) \
         .where(F.col("day").isNotNull())
@@ -84,7 +85,7 @@ def changed_days(raw_records: DataFrame, roles: DataFrame) -> DataFrame:
 
 def changed_workout_days(raw_workouts: DataFrame, roles: DataFrame) -> DataFrame:
     """Workout end days whose workout multiset differs between old and new archive."""
-    tagged = raw_workouts.join(roles.select("export_id", "role"), "export_id")
+    tagged = join_small(raw_workouts, roles.select("export_id", "role"), "export_id")
     rows = tagged.select("subject_id", C.local_date("end_date").alias("day"), "role",
                          *[F.col(c) for c in WORKOUT_CHANGE_COLUMNS]).where(F.col("day").isNotNull())
     per_row = rows.groupBy("subject_id", "day", *WORKOUT_CHANGE_COLUMNS).agg(
@@ -98,7 +99,7 @@ def record_history(raw_records: DataFrame, archives: DataFrame) -> DataFrame:
 
     ``archives``: export_id and modification_time of the archives read.
     """
-    tagged = raw_records.join(archives.select("export_id", "modification_time"), "export_id")
+    tagged = join_small(raw_records, archives.select("export_id", "modification_time"), "export_id")
     first = F.min(F.struct("modification_time", "export_id"))
     return tagged.groupBy(*HISTORY_KEYS).agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("export_id").alias("archives"),

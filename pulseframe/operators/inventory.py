@@ -17,6 +17,7 @@ from pulseframe.functions import vocab
 from pulseframe.operators import clean
 from pulseframe.operators.joins import join_small
 from pulseframe.operators.quantiles import bucketed_exact_quantiles
+from pulseframe.session import materialise
 from pulseframe.sources import tables
 
 RAW_RECORD_COLUMNS = ("export_id", "subject_id", "parent_tag", "type", "source_name", "source_version",
@@ -140,14 +141,19 @@ def utc_offset_changes(records: DataFrame) -> DataFrame:
 def record_lateness_profile(records: DataFrame) -> DataFrame:
     """How long after their end readings are written, per subject (seconds)."""
     late = C.epoch_seconds("creation_date") - C.epoch_seconds("end_date")
-    rows = records.select("subject_id", late.alias("lateness"))
-    stats = rows.groupBy("subject_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("lateness").alias("timed_rows"),
-        F.count(F.when(F.col("lateness") > 86400, F.lit(1))).alias("late_rows"),
+    # Raw rows are read once, for how often each lateness occurs; all figures come from that.
+    seen = materialise(records.groupBy("subject_id", late.alias("lateness")).agg(F.count(F.lit(1)).alias("n")))
+
+    def rows_where(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    stats = seen.groupBy("subject_id").agg(
+        F.sum("n").alias("rows"), rows_where(F.col("lateness").isNotNull()).alias("timed_rows"),
+        rows_where(F.col("lateness") > 86400).alias("late_rows"),
         F.max("lateness").alias("max_lateness_seconds"))
     # Lateness is in seconds with mostly distinct values, so the median is
     # ranked per 10-minute bucket first and exactly only inside one bucket.
-    median = bucketed_exact_quantiles(rows, ["subject_id"], "lateness", [("median_lateness_seconds", 0.5)], 600)
+    median = bucketed_exact_quantiles(seen, ["subject_id"], "lateness", [("median_lateness_seconds", 0.5)], 600, "n")
     return stats.join(median, "subject_id", "left")
 
 

@@ -27,18 +27,19 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Sequence[tuple[str, float | None]] = FIVE_NUMBER,
-                    count_name: str | None = None) -> DataFrame:
+                    count_name: str | None = None, sums: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     ``probs`` lists (output name, q); q of None means min for the first entry
     and max otherwise. Nulls are skipped; a group whose values are all null keeps
     its row with null statistics. With ``count_name`` the number of non-null
-    values is added. Results are doubles.
+    values is added, and the sums of the whole-number columns ``sums``. Results
+    are doubles.
     """
     keys = list(keys)
     v = F.col(value).cast("double")
-    hist = (df.select(*keys, v.alias("_v"))
-            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    hist = (df.select(*keys, v.alias("_v"), *sums)
+            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in sums]))
     counted = F.when(F.col("_v").isNotNull(), F.col("_n")).otherwise(F.lit(0))
     running = (Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_last())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -46,7 +47,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     ranked = (hist.withColumn("_end", F.sum(counted).over(running))
               .withColumn("_total", F.sum(counted).over(whole)))
 
-    aggs = [F.min("_v").alias("_min"), F.max("_v").alias("_max"), F.max("_total").alias("_total")]
+    aggs = [F.min("_v").alias("_min"), F.max("_v").alias("_max"), F.max("_total").alias("_total"),
+            *[F.sum(c).cast("long").alias(c) for c in sums]]
     for i, (_, q) in enumerate(probs):
         if q is None:
             continue
@@ -56,7 +58,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
             aggs.append(F.max(F.when(hit, F.col("_v"))).alias(f"_{side}{i}"))
     picked = ranked.groupBy(*keys).agg(*aggs)
 
-    out = [F.col(k) for k in keys]
+    out = [F.col(k) for k in (*keys, *sums)]
     if count_name:
         out.append(F.coalesce(F.col("_total"), F.lit(0)).cast("long").alias(count_name))
     for i, (name, q) in enumerate(probs):
@@ -70,7 +72,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def bucketed_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                             probs: Sequence[tuple[str, float]], width: float) -> DataFrame:
+                             probs: Sequence[tuple[str, float]], width: float,
+                             count: str | None = None) -> DataFrame:
     """Exact interpolated quantiles for values from a wide domain (e.g. seconds).
 
     Two levels keep every window bounded even when one group holds a large
@@ -79,11 +82,12 @@ def bucketed_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     ranked only inside the few buckets that contain a wanted rank (at most
     ``width`` distinct values each when values are whole numbers). Results
     equal :func:`exact_quantiles`; a group whose values are all null keeps its
-    row with nulls.
+    row with nulls. With ``count``, that column tells how often each row counts.
     """
     keys = list(keys)
-    hist = (df.select(*keys, F.col(value).cast("double").alias("_v"))
-            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    times = F.col(count) if count else F.lit(1)
+    hist = (df.select(*keys, F.col(value).cast("double").alias("_v"), times.alias("_n"))
+            .groupBy(*keys, "_v").agg(F.sum("_n").alias("_n"))
             .withColumn("_b", F.floor(F.col("_v") / F.lit(float(width)))))
     counted = F.when(F.col("_b").isNotNull(), F.col("_bn")).otherwise(F.lit(0))
     running = (Window.partitionBy(*keys).orderBy(F.col("_b").asc_nulls_last())

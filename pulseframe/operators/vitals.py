@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,3 +133,55 @@ def daily_blood_pressure(records: DataFrame, start: dt.date | None = vocab.REPOR
         F.max(F.when(paired, F.col("_sys"))).alias("max_systolic"),
         F.max(F.when(paired, F.col("_dia"))).alias("max_diastolic"),
         F.sum(F.when(~paired, F.col("_n")).otherwise(0)).cast("long").alias("unpaired_records"))
+
+
+ZONE_BOUNDS = (100, 120, 140, 160)  # beats per minute at which the next zone starts
+
+
+def heart_rate_zones(records: DataFrame, bounds: Sequence[float] = ZONE_BOUNDS, hold_minutes: int = 10) -> DataFrame:
+    """Minutes per subject, day and heart-rate zone, from raw top-level ``records``.
+
+    Zone 1 lies below the first bound. A sample lasts until the subject's next
+    one, at most ``hold_minutes``; samples of one instant count as one with the
+    highest rate. Samples are ordered within one UTC day at a time, so that a
+    device with dense samples is spread over many tasks.
+    """
+    end, hold = C.parse_time("end_date"), hold_minutes * 60
+    width = max(86400, hold)
+    samples = (records.where(C.record_kind("type") == F.lit(HEART_RATE))
+               .select("subject_id", end["epoch"].alias("at"), F.to_date(end["local"]).alias("day"),
+                       C.number("value").alias("bpm"))
+               .where("at IS NOT NULL AND bpm IS NOT NULL")
+               .groupBy("subject_id", "at").agg(F.max("bpm").alias("bpm"), F.max("day").alias("day")))
+    own = F.floor(F.col("at") / width)
+    # The first samples of a part also go to the part before, where they end its last sample.
+    parts = F.when(F.col("at") - own * width < hold, F.array(own - 1, own)).otherwise(F.array(own))
+    after = F.lead("at").over(Window.partitionBy("subject_id", "part").orderBy("at"))
+    lasting = (samples.withColumn("part", F.explode(parts))
+               .withColumn("seconds", F.least(F.coalesce(after - F.col("at"), F.lit(hold)), F.lit(hold)))
+               .where(F.col("part") == own))
+    zone = sum(((F.col("bpm") >= F.lit(float(b))).cast("int") for b in bounds), F.lit(1))
+    return lasting.groupBy("subject_id", "day", zone.alias("zone")).agg((F.sum("seconds") / 60).alias("minutes"))
+
+
+def vitals_baseline(records: DataFrame, kinds: Sequence[str] = (vocab.RESTING_HEART_RATE, HRV), days: int = 28,
+                    least_days: int = 7, reach: float = 1.5) -> DataFrame:
+    """Each day's mean per subject and kind next to the quartiles of the ``days`` calendar days before.
+
+    A day is unusual when its mean lies more than ``reach`` quartile ranges
+    outside the quartiles; with fewer than ``least_days`` earlier days it is
+    left open (null). ``records`` are raw top-level rows; the window runs over
+    one row per day.
+    """
+    rows = records.select("subject_id", C.record_kind("type").alias("kind"), C.local_date("end_date").alias("day"),
+                          C.number("value").alias("v"))
+    daily = (rows.where(F.col("kind").isin(*kinds) & F.col("day").isNotNull() & F.col("v").isNotNull())
+             .groupBy("subject_id", "kind", "day").agg((C.exact_sum(F.col("v")) / F.count("v")).alias("value")))
+    recent = Window.partitionBy("subject_id", "kind").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    based = daily.select("*", F.count("value").over(recent).alias("baseline_days"),
+                         F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(recent).alias("q"))
+    low, high = F.col("q")[0], F.col("q")[2]
+    outside = (F.col("value") < low - reach * (high - low)) | (F.col("value") > high + reach * (high - low))
+    return based.select("subject_id", "kind", "day", "value", "baseline_days", low.alias("Q1"),
+                        F.col("q")[1].alias("Median"), high.alias("Q3"),
+                        F.when(F.col("baseline_days") >= least_days, outside).alias("unusual"))

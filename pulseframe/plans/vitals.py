@@ -123,3 +123,48 @@ SELECT subject_id, day, count(*) FILTER (WHERE s IS NOT NULL AND d IS NOT NULL)
        coalesce(sum(CASE WHEN s IS NULL OR d IS NULL THEN n END), 0)::BIGINT AS unpaired_records
 FROM k GROUP BY subject_id, day
 """
+
+
+def heart_rate_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes per subject and day in each heart-rate zone."""
+    return vitals.heart_rate_zones(tables.current_records(spark, tables_dir, kinds=[vitals.HEART_RATE]))
+
+
+HEART_RATE_ZONES_SQL = S.WITH + f"""
+, samples AS (
+  SELECT subject_id, {S.secs('end_date')} AS t, max({S.num('value')}) AS bpm, max({S.local('end_date')}::DATE) AS day
+  FROM cur_records
+  WHERE substr(type, 25) = 'HeartRate' AND {S.num('value')} IS NOT NULL AND {S.inst('end_date')} IS NOT NULL
+  GROUP BY 1, 2),
+lasting AS (
+  SELECT *, least(coalesce(lead(t) OVER (PARTITION BY subject_id ORDER BY t) - t, 600), 600) AS seconds FROM samples)
+SELECT subject_id, day,
+       CASE WHEN bpm < 100 THEN 1 WHEN bpm < 120 THEN 2 WHEN bpm < 140 THEN 3 WHEN bpm < 160 THEN 4 ELSE 5 END AS zone,
+       sum(seconds) / 60.0 AS minutes
+FROM lasting GROUP BY ALL
+"""
+
+
+def vitals_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which resting heart rate or its variability leaves the subject's own recent range."""
+    kinds = [vocab.RESTING_HEART_RATE, vitals.HRV]
+    return vitals.vitals_baseline(tables.current_records(spark, tables_dir, kinds=kinds), kinds)
+
+
+VITALS_BASELINE_SQL = S.WITH + f"""
+, days AS (
+  SELECT subject_id, substr(type, 25) AS kind, {S.local('end_date')}::DATE AS day,
+         sum({S.num('value')}::DECIMAL(38,14))::DOUBLE / count(*) AS value
+  FROM cur_records
+  WHERE substr(type, 25) IN ('RestingHeartRate', 'HeartRateVariabilitySDNN') AND {S.num('value')} IS NOT NULL
+    AND {S.inst('end_date')} IS NOT NULL
+  GROUP BY 1, 2, 3),
+based AS (
+  SELECT *, count(*) OVER w AS n, quantile_cont(value, 0.25) OVER w AS q1, quantile_cont(value, 0.5) OVER w AS q2,
+         quantile_cont(value, 0.75) OVER w AS q3
+  FROM days WINDOW w AS (PARTITION BY subject_id, kind ORDER BY day
+                         RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT subject_id, kind, day, value, n, q1, q2, q3,
+       CASE WHEN n >= 7 THEN value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1) END AS unusual
+FROM based
+"""

@@ -66,7 +66,8 @@ def personal_spans(text: str) -> list[tuple[int, int, int, str]]:
     """(start, kind's place in ``KINDS``, end, value) of each match, in order; offsets in code points."""
     found = [(s, 0, e, text[s:e].lower()) for s, e in emails(text)]
     for match in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match[0].split(".")):
+        parts = [p.lstrip("0") for p in match[0].split(".")]
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             found.append((match.start(), 1, match.end(), match[0]))
     for kind, pattern, least, most in ((2, _CARD, 14, 19), (3, _PHONE, 10, 15)):
         for match in pattern.finditer(text):

@@ -35,6 +35,12 @@ UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def words(text: str | None) -> list[str]:
+    """The lower-cased words of a text, in order; none if it has no letter, only signs such as ½."""
+    found = _WORD.findall((text or "").lower())
+    return found if any(c.isalpha() for word in found for c in word) else []
+
+
 def features(word: str) -> list[int]:
     """Hashed features: the word itself, prefixes and suffixes of up to 3 letters, and trigrams."""
     edged = f"^{word}$"
@@ -51,7 +57,7 @@ class Lexicon:
 
     def number(self, text: str | None) -> np.ndarray:
         numbers = self.numbers
-        return np.array([numbers.setdefault(w, len(numbers)) for w in _WORD.findall((text or "").lower())], np.int64)
+        return np.array([numbers.setdefault(w, len(numbers)) for w in words(text)], np.int64)
 
     def features(self, start: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Features of the words from number ``start`` on, and where each word's begin."""
@@ -112,7 +118,7 @@ class Model:
         if not len(rows):
             return [], np.zeros((0, len(self.languages)))
         chance, _ = forward_backward(self.votes(lexicon)[rows], rows >= 0, self.moves)
-        return _WORD.findall((text or "").lower()), chance[rows >= 0]
+        return words(text), chance[rows >= 0]
 
 
 def train(texts: list[str | None], langs: list[str], epochs: int = 3, rate: float = 0.3, seed: int = 1) -> Model:
@@ -128,18 +134,18 @@ def train(texts: list[str | None], langs: list[str], epochs: int = 3, rate: floa
     draw = np.random.default_rng(seed)
     for _ in range(epochs if len(languages) > 1 else 0):
         for batch in np.array_split(draw.permutation(len(rows)), max(1, len(rows) // 16)):
-            words = np.concatenate([rows[i] for i in batch])
+            numbers = np.concatenate([rows[i] for i in batch])
             truth = np.repeat(gold[batch], [len(rows[i]) for i in batch])
-            if not len(words):
+            if not len(numbers):
                 continue
-            used, place = np.unique(words, return_inverse=True)
-            place, real = place.reshape(words.shape), words >= 0
+            used, place = np.unique(numbers, return_inverse=True)
+            place, real = place.reshape(numbers.shape), numbers >= 0
             used = np.maximum(used, 0)  # fillers take any word's votes, which count for nothing
             sizes = ends[used] - begins[used]
             flat = np.repeat(begins[used] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
             votes = np.add.reduceat(model.weights[at[flat]], np.cumsum(sizes) - sizes, axis=0)
             error, pairs = forward_backward(votes[place], real, model.moves)
-            error[np.arange(len(words)), :, truth] -= real
+            error[np.arange(len(numbers)), :, truth] -= real
             np.subtract.at(pairs, (truth, truth), real[:, 1:].sum(axis=1))
             n = real.sum()
             touched, slot = np.unique(at[flat], return_inverse=True)
@@ -170,9 +176,9 @@ def _detect(texts: list[str | None], model: Model, seen: tuple[Lexicon, list[np.
     sums = np.zeros((len(texts), len(model.languages)))
     if not sum(map(len, rows)):
         return sums
-    words, owner = np.concatenate(rows), np.repeat(np.arange(len(texts)), [len(r) for r in rows])
-    for part in range(0, len(words), 4096):
-        now = words[part:part + 4096]
+    numbers, owner = np.concatenate(rows), np.repeat(np.arange(len(texts)), [len(r) for r in rows])
+    for part in range(0, len(numbers), 4096):
+        now = numbers[part:part + 4096]
         chance = forward_backward(votes[0][now], now >= 0, model.moves)[0].sum(axis=1)
         np.add.at(sums, owner[part:part + 4096], chance)
     return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +83,21 @@ def byte_pair_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """Encodes any text; strings that look like special tokens are ordinary text."""
+    usual, whole = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={})
+                    for p in (SPLIT, "(?s).+"))
+    blank = re.compile(r"\s{100000}")
+
+    def encode(text: str) -> list[int]:
+        if not blank.search(text):
+            return usual.encode_ordinary(text)
+        # The tokeniser's own splitting overflows its stack on a million blanks in a row.
+        return [i for part in regex.findall(SPLIT, text) for i in whole.encode_ordinary(part)]
+
+    return encode
+
+
 def _sequences(parts: list[tuple[int, int, np.ndarray]], length: int, filler: int) -> pd.DataFrame:
     out = []
     for row in pack([len(ids) for _, _, ids in parts], length):
@@ -109,11 +126,11 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], length: int = LENGT
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        encode = encoder(shared.value)
         parts, held, filler = [], 0, max(shared.value.values()) + 1
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array(coder.encode_ordinary(text or ""), "<u4")
+                ids = np.array(encode(text or ""), "<u4")
                 parts += [(doc_id, at, ids[at:at + length]) for at in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= BLOCK:

@@ -8,6 +8,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from pulseframe.llm import disclosure, language, packing, pieces, resampling, terms, toxicity
@@ -43,6 +44,10 @@ def test_forward_backward_sums_over_all_paths():
     assert np.allclose(got[0][0], chance / total) and np.allclose(got[1], pairs / total)
 
 
+def test_signs_without_letters_are_no_words():
+    assert language.words("½ ² 3 _") == language.words(None) == [] and language.words("½ Cup") == ["½", "cup"]
+
+
 def test_language_of_odd_rows(spark, odd_docs, no_docs):
     rows = [(i, sentence(i, words), lang) for i in range(30) for lang, words in LANGUAGES.items()]
     model = language.fit(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
@@ -107,7 +112,8 @@ def test_cut_of_largest(spark, k):
     ("write to a.b@mail.example.com, or x@y", ["email:9:29"]), ("@a.b a@b..c a@b.c@d.e", ["email:12:17"]),
     ("at 10.0.0.255 not 10.0.0.256; 1.2.3.4.5.6.7.8", ["ip:3:13", "ip:30:37", "ip:38:45"]),
     ("card 4111 1111 1111 1111 and 4111-1111-1111-1112", ["card:5:24"]),
-    ("𝄞 +1 (499) 555-6503.", ["phone:2:19"]), ("+12 +123456789012345678", []), ("9" * 20_000 + "a" * 20_000, [])])
+    ("𝄞 +1 (499) 555-6503.", ["phone:2:19"]), ("+12 +123456789012345678", []), ("9" * 20_000 + "a" * 20_000, []),
+    (f"{'0' * 5000}10.0.0.1", ["ip:0:5008"])])
 def test_personal_spans(text, expected):
     assert [f"{disclosure.KINDS[k]}:{s}:{e}" for s, k, e, _ in disclosure.personal_spans(text)] == expected
 
@@ -146,6 +152,14 @@ def test_packing_is_lossless_and_tight(spark, odd_docs, no_docs, tokenizers):
     assert packing.pack_documents(no_docs, ranks).count() == 0
 
 
+def test_long_blanks_are_encoded_alike(tokenizers):
+    ranks = packing.byte_pair_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
+    usual = tiktoken.Encoding("usual", pat_str=packing.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    text = f"Don't  stop{' ' * 100_000}here, É 12\n\n now "
+    assert packing.encoder(ranks)(text) == usual.encode_ordinary(text)
+    assert len(packing.encoder(ranks)(" " * 1_500_000 + "x")) > 1
+
+
 def test_best_fit_decreasing():
     draw = random.Random(5)
     sizes = [draw.randrange(1, 33) for _ in range(400)]

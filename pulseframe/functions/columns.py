@@ -132,9 +132,13 @@ def exact(x: Column) -> Column:
     return x.cast(EXACT_DECIMAL)
 
 
-def exact_sum(x: Column) -> Column:
-    """Sum of a double column, as a double: exact for values below ``EXACT_BELOW``, to which larger ones are added."""
-    small = F.sum(F.when(F.abs(x) < EXACT_BELOW, exact(x))).cast("double")
+def exact_sum(x: Column, whole: bool = False) -> Column:
+    """Sum of a double column, as a double: exact for values below ``EXACT_BELOW``, to which larger ones are added.
+
+    ``whole`` rounds the sum half to even.
+    """
+    small = F.sum(F.when(F.abs(x) < EXACT_BELOW, exact(x)))
+    small = (F.bround(small, 0) if whole else small).cast("double")
     large = F.sum(F.when(F.abs(x) >= EXACT_BELOW, x))
     return F.when(small.isNull(), large).otherwise(small + F.coalesce(large, F.lit(0.0)))
 

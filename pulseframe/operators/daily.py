@@ -55,7 +55,7 @@ def _sleep_stage_seconds(stage_token: str) -> Column:
 
 
 def _kind_value(kind: str) -> Column:
-    return F.when(F.col("type") == F.lit(kind), C.exact(F.coalesce(F.col("value"), F.lit(0.0))))
+    return F.when(F.col("type") == F.lit(kind), F.coalesce(F.col("value"), F.lit(0.0)))
 
 
 def record_parts(records: DataFrame, start: dt.date | None) -> DataFrame:
@@ -74,8 +74,8 @@ def workout_parts(workouts: DataFrame, start: dt.date | None) -> DataFrame:
     cols = [F.col("subject_id"), F.col("end_date").alias("EndDate"), F.lit(0).alias("_record")]
     cols += [F.when(act == F.lit(a), F.col("duration")).alias(f"_{m}") for a, m, _ in vocab.TRACKED_ACTIVITIES]
     running = act == F.lit(vocab.RUNNING_ACTIVITY)
-    cols += [F.when(running, C.exact(F.col("distance_walking_running"))).alias("_miles"),
-             F.when(running, C.exact(F.col("elevation_ascended"))).alias("_climb")]
+    cols += [F.when(running, F.col("distance_walking_running")).alias("_miles"),
+             F.when(running, F.col("elevation_ascended")).alias("_climb")]
     return workouts.select(*cols).where(_on_or_after(F.col("EndDate"), start))
 
 
@@ -132,12 +132,12 @@ def health_record(records: DataFrame, workouts: DataFrame,
     daily = (both.groupBy(*K).agg(
         F.max("_record").alias("_has_record"),
         *sleep_aggregates(),
-        F.sum("_rhr").cast("double").alias("AvgRestingHeartRateBPM"),
-        F.bround(F.sum("_active"), 0).cast("double").alias("ActiveCaloriesBurned"),
-        F.bround(F.sum("_basal"), 0).cast("double").alias("BasalCaloriesBurned"),
+        C.exact_sum(F.col("_rhr")).alias("AvgRestingHeartRateBPM"),
+        C.exact_sum(F.col("_active"), whole=True).alias("ActiveCaloriesBurned"),
+        C.exact_sum(F.col("_basal"), whole=True).alias("BasalCaloriesBurned"),
         *minutes,
-        F.coalesce(F.sum("_miles").cast("double"), F.lit(0.0)).alias("RunningMiles"),
-        F.coalesce(F.sum("_climb").cast("double"), F.lit(0.0)).alias("RunningMetersAscended"),
+        F.coalesce(C.exact_sum(F.col("_miles")), F.lit(0.0)).alias("RunningMiles"),
+        F.coalesce(C.exact_sum(F.col("_climb")), F.lit(0.0)).alias("RunningMetersAscended"),
     ).where(F.col("_has_record") == F.lit(1)))
     total_minutes = sum((F.col(m) for _, m, _ in vocab.TRACKED_ACTIVITIES), F.lit(0).cast("long"))
     daily = daily.select(
@@ -166,8 +166,8 @@ def daily_calories(records: DataFrame, start: dt.date | None = vocab.REPORT_STAR
     energy = records.where(F.col("type").isin(vocab.ACTIVE_ENERGY, vocab.BASAL_ENERGY))
     parts = record_parts(energy, start)
     out = parts.groupBy(*K).agg(
-        F.bround(F.sum("_active"), 0).cast("double").alias("ActiveCaloriesBurned"),
-        F.bround(F.sum("_basal"), 0).cast("double").alias("BasalCaloriesBurned"))
+        C.exact_sum(F.col("_active"), whole=True).alias("ActiveCaloriesBurned"),
+        C.exact_sum(F.col("_basal"), whole=True).alias("BasalCaloriesBurned"))
     return out.select("*", (F.col("ActiveCaloriesBurned") + F.col("BasalCaloriesBurned"))
                       .alias("TotalCaloriesBurned"))
 
@@ -189,8 +189,8 @@ def daily_running_totals(workouts: DataFrame, start: dt.date | None = None) -> D
     runs = workouts.where(F.col("workout_activity_type") == F.lit(vocab.RUNNING_ACTIVITY))
     parts = workout_parts(runs, start)
     return parts.groupBy(*K).agg(
-        F.coalesce(F.sum("_miles").cast("double"), F.lit(0.0)).alias("RunningMiles"),
-        F.coalesce(F.sum("_climb").cast("double"), F.lit(0.0)).alias("RunningMetersAscended"))
+        F.coalesce(C.exact_sum(F.col("_miles")), F.lit(0.0)).alias("RunningMiles"),
+        F.coalesce(C.exact_sum(F.col("_climb")), F.lit(0.0)).alias("RunningMetersAscended"))
 
 
 def strength_days(records: DataFrame, workouts: DataFrame,

@@ -6,10 +6,11 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseframe.functions import columns as C
+from pulseframe.functions import vocab
 
 STEP_COUNT = "StepCount"
 SOURCE_PRIORITY = ("Watch", "Phone")
@@ -32,6 +33,11 @@ def uncovered(spans: Iterable[tuple[int, int]]) -> list[int | None]:
     return free
 
 
+def _day_parts(start: str, end: str) -> Column:
+    """The UTC days that an interval of epoch seconds touches."""
+    return F.sequence(F.floor(F.col(start) / DAY_SECONDS), F.floor(F.col(end) / DAY_SECONDS))
+
+
 def step_totals(records: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
     """Daily steps per subject from raw top-level ``records``, overlapping readings counted once.
 
@@ -49,7 +55,7 @@ def step_totals(records: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -
     place = F.coalesce(F.array_position(F.array(*map(F.lit, priority)), F.col("source_name")), F.lit(0))
     place = F.when(F.col("source_name").isNull(), len(priority) + 2).when(place == 0, len(priority) + 1).otherwise(place)
     parts = readings.withColumn("place", place.cast("int")).withColumn(
-        "part", F.explode(F.sequence(F.floor(F.col("s") / DAY_SECONDS), F.floor(F.col("e") / DAY_SECONDS))))
+        "part", F.explode(_day_parts("s", "e")))
 
     def counted(rows: pd.DataFrame) -> pd.DataFrame:
         # Python's sort is stable, so the last key sorted by is the first that counts.
@@ -67,6 +73,45 @@ def step_totals(records: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -
             .groupBy("subject_id", "day").agg(F.sum("steps").alias("steps")))
 
 
+def energy_in_workouts(records: DataFrame, workouts: DataFrame) -> DataFrame:
+    """Active energy per subject and local end date, and how much of it was burned during workouts.
+
+    Takes raw top-level ``records`` and raw ``workouts``. A reading counts for
+    workouts in proportion to the share of its interval that lies in any of
+    them; overlapping workouts count once, and a reading of a single instant
+    counts whole when a workout (ends included) holds it. Rows with unreadable
+    times or values, or that end before they start, are left out. Both sides
+    meet by subject and UTC day, so one person's rows spread over many tasks.
+    """
+    start, end = C.parse_time("start_date")["epoch"], C.parse_time("end_date")
+    readings = (records.where(C.record_kind("type") == F.lit(vocab.ACTIVE_ENERGY))
+                .select("subject_id", F.to_date(end["local"]).alias("day"), start.alias("s"), end["epoch"].alias("e"),
+                        C.number("value").alias("v"))
+                .where("s <= e AND v IS NOT NULL")
+                .groupBy("subject_id", "day", "s", "e").agg(F.sum("v").alias("v")))
+    low = F.col("part") * DAY_SECONDS
+    before = F.max("we").over(Window.partitionBy("subject_id", "part").orderBy("ws", "we")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    # What each workout adds to the earlier ones of its day: intervals that do not overlap.
+    busy = (workouts.select("subject_id", start.alias("ws"), end["epoch"].alias("we")).where("ws <= we").distinct()
+            .withColumn("part", F.explode(_day_parts("ws", "we")))
+            .select("subject_id", "part", F.greatest("ws", low).alias("ws"), F.least("we", low + DAY_SECONDS).alias("we"))
+            .withColumn("before", before).where("before IS NULL OR we > before")
+            .select(F.col("subject_id").alias("_who"), F.col("part").alias("_part"),
+                    F.greatest("ws", "before").alias("ws"), "we"))
+    parts = readings.withColumn("part", F.explode(_day_parts("s", "e")))
+    meets = F.expr("subject_id = _who AND part = _part AND ws <= e AND we >= s")
+    # Null where no workout meets the reading.
+    shared = F.sum(F.when(F.col("ws").isNotNull(), F.least("e", "we") - F.greatest("s", "ws")))
+    share = F.when(F.col("s") == F.col("e"), 1.0).otherwise(F.try_divide("shared", F.col("e") - F.col("s")))
+    return (parts.join(busy, meets, "left")
+            .groupBy("subject_id", "day", "s", "e").agg(F.max("v").alias("v"), shared.alias("shared"))
+            .groupBy("subject_id", "day").agg(
+                F.sum("v").alias("active_calories"),
+                F.sum(F.when(F.col("shared").isNull() | (share == 0), 0.0).otherwise(F.col("v") * share))
+                .alias("workout_calories")))
+
+
 def merged_sessions(workouts: DataFrame) -> DataFrame:
     """Each training session once, from raw ``workouts`` of one activity that overlap directly or through others.
 

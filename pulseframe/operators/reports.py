@@ -1,10 +1,11 @@
-"""The four report tables derived next to the daily summary."""
+"""The report tables derived next to the daily summary, and what goes with good sleep."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseframe.functions import columns as C
@@ -68,3 +69,26 @@ def regimen_boxplots(records: DataFrame, workouts: DataFrame, start: dt.date | N
     days = days.select("subject_id", regimen_label("EndDate", split).alias("Regimen"), "StrengthTrainingMinutes")
     out = exact_quantiles(days, ["subject_id", "Regimen"], "StrengthTrainingMinutes", FIVE_NUMBER)
     return out.select("subject_id", "Min", "Q1", "Median", "Q3", "Max", "Regimen")
+
+
+# What a day's summary says about habits that may go with the night after it.
+HABITS = ("TotalSleepHours", "AvgRestingHeartRateBPM", "ActiveCaloriesBurned", "BasalCaloriesBurned",
+          "StrengthTrainingMinutes", "RunningMinutes", "HIITMinutes", "CoreTrainingMinutes", "TotalWorkoutMinutes",
+          "RunningMiles", "RunningMetersAscended")
+
+
+def next_night_sleep_correlates(daily: DataFrame, habits: Sequence[str] = HABITS) -> DataFrame:
+    """Pearson correlation of each habit with the next night's total sleep, per subject.
+
+    Takes the daily summary. ``days`` counts the days that have both figures
+    and whose next observed day is the next calendar day. The correlation is
+    null where either figure never changes, as with fewer than two days.
+    """
+    following = F.lead("EndDate").over(Window.partitionBy("subject_id").orderBy("EndDate"))
+    nights = daily.withColumn("_gap", F.date_diff(following, F.col("EndDate"))).where("_gap = 1").select(
+        "subject_id", F.col("TotalSleepHoursNextNight").alias("sleep"), F.inline(F.array(*[
+            F.struct(F.lit(h).alias("measure"), F.col(h).cast("double").alias("x")) for h in habits])))
+    pairs = nights.where(F.col("x").isNotNull() & F.col("sleep").isNotNull())
+    return pairs.groupBy("subject_id", "measure").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.try_divide(F.covar_pop("x", "sleep"), F.stddev_pop("x") * F.stddev_pop("sleep")).alias("correlation"))

@@ -108,13 +108,13 @@ DIASTOLIC = "BloodPressureDiastolic"
 
 
 def daily_blood_pressure(records: DataFrame, start: dt.date | None = vocab.REPORT_START) -> DataFrame:
-    """Blood-pressure readings per subject and day, pairing systolic with diastolic values.
+    """Systolic and diastolic blood pressure per subject and day, each over all of its readings.
 
-    A reading is the systolic and diastolic records one source wrote for the
-    same interval (same archive, source, start and end text); repeated copies
-    are averaged within the reading. Pairing is a conditional aggregate per
-    reading key, not a self join. Per day: paired readings, mean and maximum
-    systolic and diastolic over them, and records left without a partner.
+    A reading is what one source wrote for one interval (same archive, source,
+    start and end text); repeated copies are averaged within it. ``readings``
+    counts those that hold both values, ``unpaired_records`` the records of
+    the others. Pairing is a conditional aggregate per reading key, not a self
+    join.
     """
     rows = records.where(F.col("type").isin(SYSTOLIC, DIASTOLIC) & F.col("value").isNotNull()
                          & F.col("end_date").isNotNull())
@@ -128,10 +128,10 @@ def daily_blood_pressure(records: DataFrame, start: dt.date | None = vocab.REPOR
     paired = F.col("_sys").isNotNull() & F.col("_dia").isNotNull()
     return per_reading.groupBy("subject_id", F.col("end_date").alias("day")).agg(
         F.count(F.when(paired, F.lit(1))).alias("readings"),
-        F.avg(F.when(paired, F.col("_sys"))).alias("mean_systolic"),
-        F.avg(F.when(paired, F.col("_dia"))).alias("mean_diastolic"),
-        F.max(F.when(paired, F.col("_sys"))).alias("max_systolic"),
-        F.max(F.when(paired, F.col("_dia"))).alias("max_diastolic"),
+        F.avg("_sys").alias("mean_systolic"),
+        F.avg("_dia").alias("mean_diastolic"),
+        F.max("_sys").alias("max_systolic"),
+        F.max("_dia").alias("max_diastolic"),
         F.sum(F.when(~paired, F.col("_n")).otherwise(0)).cast("long").alias("unpaired_records"))
 
 

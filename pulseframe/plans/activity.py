@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseframe.functions import vocab
 from pulseframe.operators import activity as act
 from pulseframe.operators import daily as daily_ops
+from pulseframe.operators import reports
 from pulseframe.plans import sqlparts as S
 from pulseframe.plans.summary import cleaned_inputs, cleaned_records, cleaned_workouts
 
@@ -187,3 +188,23 @@ def population_weekly_sleep_approx(spark: SparkSession, tables_dir: str) -> Data
 def workout_minutes_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of workout length per activity across all subjects."""
     return act.workout_minutes_quantiles_approx(cleaned_workouts(spark, tables_dir))
+
+
+def next_night_sleep_correlates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which daily habits go with better sleep: their correlation with the next night's total, per subject."""
+    return reports.next_night_sleep_correlates(
+        daily_ops.health_record(*cleaned_inputs(spark, tables_dir, since=vocab.REPORT_START)))
+
+
+NEXT_NIGHT_SLEEP_CORRELATES_SQL = S.WITH + S.HEALTH_RECORD_CTE + f"""
+, followed AS (
+  SELECT *, lead(EndDate) OVER (PARTITION BY subject_id ORDER BY EndDate) AS following FROM health_record),
+pairs AS (
+  SELECT subject_id, TotalSleepHoursNextNight AS sleep,
+         unnest([{', '.join(f"{{'measure': '{h}', 'x': {h}::DOUBLE}}" for h in reports.HABITS)}], recursive := true)
+  FROM followed WHERE following = EndDate + 1)
+SELECT subject_id, measure, count(*) AS days,
+       CASE WHEN stddev_pop(x) > 0 AND stddev_pop(sleep) > 0
+            THEN covar_pop(x, sleep) / (stddev_pop(x) * stddev_pop(sleep)) END AS correlation
+FROM pairs WHERE x IS NOT NULL AND sleep IS NOT NULL GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseframe.functions import vocab
 from pulseframe.operators import overlaps
 from pulseframe.plans import sqlparts as S
 from pulseframe.sources import tables
@@ -70,3 +71,32 @@ SELECT subject_id, activity, min(s) AS session_start, max(e) AS session_end,
        list_sort(coalesce(list(DISTINCT source_name) FILTER (source_name IS NOT NULL), [])) AS sources
 FROM numbered GROUP BY subject_id, activity, session
 """
+
+
+def active_energy_in_workouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each day's active energy a subject burned during workouts."""
+    return overlaps.energy_in_workouts(tables.current_records(spark, tables_dir, kinds=[vocab.ACTIVE_ENERGY]),
+                                       tables.current_workouts(spark, tables_dir))
+
+
+ACTIVE_ENERGY_IN_WORKOUTS_SQL = S.WITH + f"""
+, r AS (
+  SELECT subject_id, {S.local('end_date')}::DATE AS day, {S.secs('start_date')} AS s, {S.secs('end_date')} AS e,
+         {S.num('value')} AS v, row_number() OVER () AS id
+  FROM cur_records WHERE substr(type, 25) = 'ActiveEnergyBurned'),
+w AS (SELECT DISTINCT subject_id, {S.secs('start_date')} AS s, {S.secs('end_date')} AS e FROM cur_workouts),
+opened AS (
+  SELECT *, coalesce(s > max(e) OVER (PARTITION BY subject_id ORDER BY s, e
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)::INTEGER AS opens
+  FROM w WHERE s <= e),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY subject_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS n FROM opened),
+busy AS (SELECT subject_id, min(s) AS s, max(e) AS e FROM numbered GROUP BY subject_id, n),
+shares AS (
+  SELECT r.id, any_value(r.subject_id) AS subject_id, any_value(r.day) AS day, any_value(r.v) AS v,
+         CASE WHEN count(b.s) = 0 THEN 0 WHEN any_value(r.s = r.e) THEN 1
+              ELSE sum(least(r.e, b.e) - greatest(r.s, b.s)) / any_value(r.e - r.s) END AS share
+  FROM r LEFT JOIN busy b ON b.subject_id = r.subject_id AND b.s <= r.e AND b.e >= r.s
+  WHERE r.s <= r.e AND r.v IS NOT NULL GROUP BY r.id)
+SELECT subject_id, day, sum(v) AS active_calories, sum(CASE WHEN share > 0 THEN v * share ELSE 0 END) AS workout_calories
+FROM shares GROUP BY ALL
+"""

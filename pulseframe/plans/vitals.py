@@ -95,7 +95,7 @@ FROM g
 
 
 def daily_blood_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Paired systolic/diastolic readings per subject and day from the report start."""
+    """Systolic and diastolic blood pressure per subject and day from the report start."""
     raw = tables.current_records(spark, tables_dir, since=vocab.REPORT_START,
                                  kinds=[vitals.SYSTOLIC, vitals.DIASTOLIC])
     cleaned = clean_ops.clean_records(raw.withColumn("start_text", raw["start_date"])
@@ -116,10 +116,7 @@ k AS (
   FROM bp WHERE v IS NOT NULL AND day >= DATE '2024-01-01'
   GROUP BY subject_id, export_id, source_name, st, et, day)
 SELECT subject_id, day, count(*) FILTER (WHERE s IS NOT NULL AND d IS NOT NULL) AS readings,
-       avg(CASE WHEN s IS NOT NULL AND d IS NOT NULL THEN s END) AS mean_systolic,
-       avg(CASE WHEN s IS NOT NULL AND d IS NOT NULL THEN d END) AS mean_diastolic,
-       max(CASE WHEN s IS NOT NULL AND d IS NOT NULL THEN s END) AS max_systolic,
-       max(CASE WHEN s IS NOT NULL AND d IS NOT NULL THEN d END) AS max_diastolic,
+       avg(s) AS mean_systolic, avg(d) AS mean_diastolic, max(s) AS max_systolic, max(d) AS max_diastolic,
        coalesce(sum(CASE WHEN s IS NULL OR d IS NULL THEN n END), 0)::BIGINT AS unpaired_records
 FROM k GROUP BY subject_id, day
 """

@@ -135,18 +135,16 @@ CALORIE_KEYS = ["export_id", "subject_id", "EndDate"]
 def daily_calorie_totals(raw: DataFrame) -> DataFrame:
     """Running daily energy totals per archive, subject and day (a streaming aggregate)."""
     kind = C.record_kind("type")
-    value = C.exact(F.coalesce(C.number("value"), F.lit(0.0)))
+    value = F.coalesce(C.number("value"), F.lit(0.0))
     energy = tables.type_may_be([vocab.ACTIVE_ENERGY, vocab.BASAL_ENERGY])
     rows = raw.where(F.col("parent_tag").isNull() & energy & kind.isin(vocab.ACTIVE_ENERGY, vocab.BASAL_ENERGY)).select(
         "export_id", "subject_id", C.local_date("end_date").alias("EndDate"),
         F.when(kind == F.lit(vocab.ACTIVE_ENERGY), value).alias("_a"),
         F.when(kind == F.lit(vocab.BASAL_ENERGY), value).alias("_b"))
     agg = rows.where(F.col("EndDate").isNotNull()).groupBy(*CALORIE_KEYS).agg(
-        F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
-    active = F.bround("_a", 0).cast("double")
-    basal = F.bround("_b", 0).cast("double")
-    return agg.select(*CALORIE_KEYS, active.alias("ActiveCaloriesBurned"), basal.alias("BasalCaloriesBurned"),
-                      (active + basal).alias("TotalCaloriesBurned"))
+        C.exact_sum(F.col("_a"), whole=True).alias("ActiveCaloriesBurned"),
+        C.exact_sum(F.col("_b"), whole=True).alias("BasalCaloriesBurned"))
+    return agg.withColumn("TotalCaloriesBurned", F.col("ActiveCaloriesBurned") + F.col("BasalCaloriesBurned"))
 
 
 def daily_calories_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

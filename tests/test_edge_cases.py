@@ -234,4 +234,4 @@ def test_blood_pressure_pairs_by_source_and_interval(spark):
                                   keep=["start_text", "end_text", "source_name"])
     r = vitals.daily_blood_pressure(cleaned).first()
     assert (r.readings, r.mean_systolic, r.mean_diastolic, r.max_systolic, r.max_diastolic, r.unpaired_records) \
-        == (2, 125.0, 85.0, 130.0, 90.0, 1)
+        == (2, 125.0, 80.0, 130.0, 90.0, 1)

@@ -43,3 +43,19 @@ def test_heart_rate_sample_lasts_past_midnight_until_the_next(spark):
     found = vitals.heart_rate_zones(spark.createDataFrame(rows, COLUMNS)).collect()
     assert {(r.day, r.zone, r.minutes) for r in found} == {
         (dt.date(2025, 1, 5), 3, 3.0), (dt.date(2025, 1, 6), 2, 10.0)}
+
+
+def test_energy_counts_for_workouts_by_its_share(spark):
+    energy = [_reading("Watch", start, end, value, "ActiveEnergyBurned") for start, end, value in (
+        ("10:00:00", "11:00:00", "60"), ("10:30:00", "10:30:00", "5"), ("12:00:00", "12:00:00", "7"),
+        ("12:00:01", "12:00:01", "9"), ("13:00:00", "12:00:00", "1"), ("14:00:00", "15:00:00", "1e999"))]
+    energy.append(("p", "HKQuantityTypeIdentifierActiveEnergyBurned", "Watch", "2025-01-06 23:00:00 +0000",
+                   "2025-01-07 01:00:00 +0000", "100"))
+    workouts = [("p", f"{start} +0000", f"{end} +0000") for start, end in (
+        ("2025-01-05 10:15:00", "2025-01-05 10:45:00"), ("2025-01-05 10:30:00", "2025-01-05 10:45:00"),
+        ("2025-01-05 10:20:00", "2025-01-05 10:30:00"), ("2025-01-05 11:30:00", "2025-01-05 12:00:00"),
+        ("2025-01-06 23:30:00", "2025-01-07 00:30:00"), ("2025-01-07 09:00:00", "2025-01-06 09:00:00"))]
+    found = overlaps.energy_in_workouts(spark.createDataFrame(energy, COLUMNS), spark.createDataFrame(
+        workouts, "subject_id string, start_date string, end_date string")).collect()
+    assert {(r.day.day, r.active_calories, r.workout_calories) for r in found} == {
+        (5, float("inf"), 30.0 + 5.0 + 7.0), (7, 100.0, 50.0)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import subprocess
 import sys
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseframe.functions import columns as C
-from pulseframe.operators import vitals
+from pulseframe.operators import daily, vitals
 from pulseframe.plans import ingest
 from pulseframe.streaming import jobs
 
@@ -39,6 +40,17 @@ def test_exact_sum_takes_any_size(spark):
     assert got == {1: 0.5000000004, 2: 1e25, 3: None}
 
 
+def test_daily_energy_takes_any_size(spark):
+    """One absurd value (made up) neither fails the day's sum nor touches other days."""
+    day, other = dt.date(2025, 1, 5), dt.date(2025, 1, 6)
+    rows = [("p", day, "ActiveEnergyBurned", 1e25), ("p", day, "ActiveEnergyBurned", 2.0),
+            ("p", other, "ActiveEnergyBurned", 0.25), ("p", other, "ActiveEnergyBurned", 0.2500000004)]
+    cleaned = spark.createDataFrame([(*r, None) for r in rows],
+                                    "subject_id string, end_date date, type string, value double, value2 string")
+    got = {r.EndDate: r.ActiveCaloriesBurned for r in daily.daily_calories(cleaned).collect()}
+    assert got == {day: 1e25, other: 1.0}
+
+
 def test_sleep_on_two_devices_counts_once(spark):
     asleep, day = "HKCategoryValueSleepAnalysisAsleepCore", "2024-12-29 0"
     rows = [("p", f"{day}0:00:00 +0000", f"{day}6:00:00 +0000", asleep),

@@ -11,10 +11,10 @@ import os
 import oracle
 import pytest
 
-from pulseframe.plans import activity, incremental, landing, overlaps, refresh, summary, vitals
+from pulseframe.plans import activity, erasure, incremental, landing, overlaps, refresh, summary, vitals
 from pulseframe.streaming import jobs as streams
 
-MODULES = (summary, landing, activity, vitals, overlaps, incremental, refresh, streams)
+MODULES = (summary, landing, activity, vitals, overlaps, incremental, erasure, refresh, streams)
 
 
 def _pairs():

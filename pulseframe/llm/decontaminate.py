@@ -133,10 +133,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without documents that hold a passage of the benchmark."""
+    """``docs`` with all its columns, without documents that hold a passage of the benchmark.
+
+    Rows are told apart by the digest of their text, so neither a missing nor a repeated doc_id matters.
+    """
     work_root(docs.sparkSession)
-    found = find_passages(docs, benchmark).where("contaminated").select("doc_id").checkpoint()
-    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(*docs.columns)
+    digest = F.sha2("text", 256)
+    found = (find_passages(docs.select(digest.alias("doc_id"), "text"), benchmark).where("contaminated")
+             .select(F.col("doc_id").alias("_digest")).checkpoint())
+    return docs.join(broadcast_if_small(found), digest == F.col("_digest"), "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

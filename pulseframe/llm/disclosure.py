@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.winnowing import words_of
+from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.session import work_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -39,7 +40,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
-FOUND = ("doc_id bigint, spans array<struct<kind:string,start:int,end:int,value:string>>, "
+FOUND = ("spans array<struct<kind:string,start:int,end:int,value:string>>, "
          "near array<struct<value:string,surroundings:bigint,term:string,start:int,end:int>>")
 
 
@@ -103,7 +104,8 @@ def find_personal(docs: DataFrame) -> DataFrame:
                           for own in spans],
                 "near": [list(_near(t, own)) for t, own in zip(texts, spans, strict=True)]})
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(each, FOUND)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(each, f"doc_id {kind}, {FOUND}")
 
 
 def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
@@ -165,18 +167,27 @@ def redact(text: str, spans: list[dict]) -> str:
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns and personal data and disclosing words taken out of ``text``."""
-    spans = (find_disclosures(docs).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("_sanitised_id"), F.col("spans").alias("_spans"))
-             .dropDuplicates(["_sanitised_id"]))
+    """``docs`` with all its columns and personal data and disclosing words taken out of ``text``.
 
-    @F.pandas_udf("string")
-    def redacted(text: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([t if t is None or f is None else redact(t, list(f))
-                          for t, f in zip(text, found, strict=True)], dtype=object)
+    Personal data is found in the row's own text as it is redacted. Disclosing
+    words are looked up by the digest of the text, so neither a missing nor a
+    repeated doc_id matters.
+    """
+    digest = F.sha2("text", 256)
+    words = F.filter("spans", lambda s: ~s["kind"].isin(*KINDS))
+    found = (find_disclosures(docs.select(digest.alias("doc_id"), "text"))
+             .select(F.col("doc_id").alias("_digest"), words.alias("_words")).where(F.size("_words") > 0)
+             .dropDuplicates(["_digest"]).checkpoint())
 
-    joined = docs.join(spans, docs["doc_id"] == F.col("_sanitised_id"), "left")
-    return joined.withColumn("text", redacted("text", "_spans")).select(*docs.columns)
+    @F.pandas_udf("string")
+    def redacted(texts: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None else redact(t, sorted(
+            [{"kind": KINDS[k], "start": s, "end": e} for s, k, e, _ in personal_spans(t)]
+            + list([] if w is None else w), key=lambda s: s["start"]))
+            for t, w in zip(texts, words, strict=True)], dtype=object)
+
+    joined = docs.join(broadcast_if_small(found), digest == F.col("_digest"), "left")
+    return joined.withColumn("text", redacted("text", "_words")).select(*docs.columns)
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

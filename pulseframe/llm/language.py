@@ -25,8 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.terms import bounded_sample, fold_of
-from pulseframe.operators.joins import broadcast_if_small
-from pulseframe.session import work_root
 
 SAMPLE = 2_000  # documents that a model is fitted on
 FEATURES = 1 << 17
@@ -184,6 +182,17 @@ def _detect(texts: list[str | None], model: Model, seen: tuple[Lexicon, list[np.
     return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
 
 
+def _judge(texts: list[str | None], model: Model, seen: tuple[Lexicon, list[np.ndarray]]
+           ) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest language of each text and its score; ``seen`` is reused until it holds very many words."""
+    if len(seen[0].numbers) > 300_000:
+        seen[0].numbers.clear()
+        seen[1].clear()
+    names = np.array([*model.languages, UNKNOWN], object)
+    mean = np.pad(_detect(texts, model, seen), ((0, 0), (0, 1)))
+    return names[np.where(mean.max(axis=1) > 0, mean.argmax(axis=1), len(names) - 1)], mean.max(axis=1)
+
+
 def detect(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) of every row of ``docs`` (doc_id, text).
 
@@ -194,26 +203,34 @@ def detect(docs: DataFrame, model: Model) -> DataFrame:
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, seen = shared.value, (Lexicon(), [])
-        names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.iloc[start:start + 256]
-                if len(seen[0].numbers) > 300_000:
-                    seen = (Lexicon(), [])
-                mean = np.pad(_detect(list(part["text"]), model, seen), ((0, 0), (0, 1)))
-                best = np.where(mean.max(axis=1) > 0, mean.argmax(axis=1), len(names) - 1)
-                yield pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": names[best], "score": mean.max(axis=1)})
+                names, scores = _judge(list(part["text"]), model, seen)
+                yield pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": names, "score": scores})
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(
         each, "doc_id bigint, lang_pred string, score double")
 
 
 def with_known_language(docs: DataFrame, least: float = 0.3) -> DataFrame:
-    """``docs`` with all its columns, without documents whose language is unknown or scores under ``least``."""
-    work_root(docs.sparkSession)
-    rejected = (detect(docs, fit(docs)).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
-                .select("doc_id").checkpoint())
-    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with all its columns, without documents whose language is unknown or scores under ``least``.
+
+    Each row is judged by its own text, whatever its doc_id.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs))
+
+    @F.pandas_udf("boolean")
+    def known(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model, seen = shared.value, (Lexicon(), [])
+        for texts in batches:
+            good = np.zeros(len(texts), bool)
+            for start in range(0, len(texts), 256):
+                names, scores = _judge(list(texts.iloc[start:start + 256]), model, seen)
+                good[start:start + 256] = (names != UNKNOWN) & (scores >= least)
+            yield pd.Series(good)
+
+    return docs.where(known("text"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

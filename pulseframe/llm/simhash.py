@@ -29,6 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pulseframe.llm.components import components
 from pulseframe.operators.joins import broadcast_if_small
@@ -59,15 +60,21 @@ def simhash(text: str | None, size: int = 3) -> int:
     return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, size: int = 3) -> DataFrame:
-    """doc_id and fingerprint (BIGINT with the 64 bits) of every row of ``docs`` (doc_id, text)."""
+def _with_fingerprint(rows: DataFrame, size: int) -> DataFrame:
+    """``rows`` with the fingerprint (BIGINT with the 64 bits) of their last column, a text, in its place."""
+    names = [*rows.columns[:-1], "fingerprint"]
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.fromiter((simhash(t.as_py(), size) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            values = np.fromiter((simhash(t.as_py(), size) for t in batch.columns[-1]), np.uint64, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values.view(np.int64))], names)
+
+    return rows.mapInArrow(each, StructType([*rows.schema.fields[:-1], StructField("fingerprint", LongType())]))
+
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(each, "doc_id bigint, fingerprint bigint")
+def fingerprints(docs: DataFrame, size: int = 3) -> DataFrame:
+    """doc_id and fingerprint of every row of ``docs`` (doc_id, text)."""
+    return _with_fingerprint(docs.select(F.col("doc_id").cast("bigint"), "text"), size)
 
 
 def _signed(bits: int) -> int:
@@ -136,9 +143,29 @@ def near_duplicates(docs: DataFrame, size: int = 3, max_bits: int = 2) -> DataFr
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without the documents that repeat one of smaller doc_id nearly or exactly."""
-    repeats = near_duplicates(docs).where("doc_id != component_id").select("doc_id").checkpoint()
-    return docs.join(broadcast_if_small(repeats), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with all its columns and one row of each group of near or exact copies.
+
+    That is the row of the smallest doc_id; rows without one come last. Rows are
+    told apart by a digest of doc_id and text. Where the kept row is there
+    several times, one of them stays.
+    """
+    work_root(docs.sparkSession)
+    doc_id = F.col("doc_id").cast("bigint")
+    digest = F.sha2(F.concat(F.coalesce(doc_id.cast("string"), F.lit("")), F.lit(":"),
+                             F.coalesce("text", F.lit(""))), 256)
+    prints = _with_fingerprint(docs.select(doc_id.alias("doc_id"), digest.alias("digest"), "text"), 3).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "digest")).alias("first")).checkpoint()
+    # Fingerprints stand for themselves here, as a doc_id may be missing or have several.
+    groups = group_near(distinct.select(F.col("fingerprint").alias("doc_id"), "fingerprint"))
+    kept = (distinct.join(groups, "fingerprint").groupBy("component_id").agg(F.min("first").alias("first"))
+            .select("first.digest", F.lit(True).alias("kept")))
+    special = (prints.groupBy("digest").agg(F.count("*").alias("n")).join(kept, "digest", "left")
+               .where("kept is null or n > 1").select(F.col("digest").alias("_digest"), "kept").checkpoint())
+    rows = docs.withColumn("_row", digest)
+    single = rows.join(broadcast_if_small(special), F.col("_row") == F.col("_digest"), "left_anti")
+    repeated = rows.join(broadcast_if_small(special.where("kept")), F.col("_row") == F.col("_digest"), "left_semi")
+    return single.union(repeated.dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

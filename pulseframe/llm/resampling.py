@@ -22,11 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.llm.terms import bounded_sample
+from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.session import work_root
 
 BUCKETS = 10_000
-TARGET = 20_000  # documents that the target model is fitted on at most
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -39,22 +38,21 @@ def ngram_counts(text: str | None) -> np.ndarray:
                        minlength=BUCKETS)
 
 
-def log_ratios(docs: DataFrame, target_ids: list[int]) -> np.ndarray:
-    """Per bucket, the log of its share in the target documents over its share in all of ``docs``."""
-    ids = docs.sparkSession.sparkContext.broadcast(np.unique(np.asarray(target_ids, np.int64)))
-
+def log_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
+    """Per bucket, the log of its share in the documents that ``target`` lists over its share in all of ``docs``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        raw, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            good = np.isin(batch["doc_id"].to_numpy(), ids.value)
-            for text, is_target in zip(batch["text"], good, strict=True):
+            for text, is_target in zip(batch["text"], batch["is_target"], strict=True):
                 counts = ngram_counts(text)
                 raw += counts
                 if is_target:
-                    target += counts
-        yield pd.DataFrame({"bucket": np.arange(BUCKETS), "raw": raw, "target": target})[raw > 0]
+                    good += counts
+        yield pd.DataFrame({"bucket": np.arange(BUCKETS), "raw": raw, "target": good})[raw > 0]
 
-    rows = (docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("doc_id"), "text")
+    listed = target.select(F.col("doc_id").alias("_listed")).where("_listed is not null").distinct()
+    rows = (docs.join(broadcast_if_small(listed), F.col("doc_id") == F.col("_listed"), "left")
+            .select("text", F.col("_listed").isNotNull().alias("is_target"))
             .mapInPandas(count, "bucket bigint, raw bigint, target bigint")
             .groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect())
     shares = np.ones((2, BUCKETS))  # add one to every count, so that no share is 0
@@ -107,13 +105,11 @@ def cut_of_largest(rows: DataFrame, column: str, k: int, bins: int = 4096) -> fl
 def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 7) -> DataFrame:
     """doc_id, log_weight, draw and kept of every row of ``docs`` (doc_id, text).
 
-    ``target`` lists the doc_ids of good documents; at most ``TARGET`` of them
-    form the target model. The ``share`` of rows with the largest draws is
+    ``target`` lists the doc_ids of good documents, which form the target model. The ``share`` of rows with the largest draws is
     kept; rows that tie with the last of them (repeats of one doc_id) are too.
     """
     work_root(docs.sparkSession)
-    ids = [r.doc_id for r in bounded_sample(target.select("doc_id").where("doc_id is not null"), TARGET).collect()]
-    drawn = (weigh(docs, log_ratios(docs, ids))
+    drawn = (weigh(docs, log_ratios(docs, target))
              .withColumn("draw", F.col("log_weight") + gumbel(F.col("doc_id"), seed)).checkpoint())
     cut = cut_of_largest(drawn, "draw", round(share * drawn.count()))
     return drawn.withColumn("kept", F.col("draw") >= F.lit(cut))

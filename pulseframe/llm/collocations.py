@@ -36,7 +36,7 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(ascii_uppercase.encode() + b"\t" + _ENDS,
                          ascii_lowercase.encode() + b" " + BREAK * len(_ENDS))
 SEED = 42  # that of Spark's own xxhash64
-REMEMBERED = 300_000  # distinct words that a task keeps
+REMEMBERED = 200_000  # distinct words that a task keeps in memory
 MOST_BITS = 27  # the table of frequent phrases has at most 2 ** 27 bits
 TEXTS = 2048  # texts that a task joins at once
 RELATION = "step array<int>, phrase array<bigint>"
@@ -54,24 +54,23 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """lang, word and n of all words in ``docs`` (lang, text); the word of no letters counts all of a language."""
-    def rows(counts: dict[bytes, Counter]) -> pa.RecordBatch:
-        for seen in counts.values():
+    def rows(counts: dict[bytes, Counter]) -> Iterator[pa.RecordBatch]:
+        while counts:
+            lang, seen = counts.popitem()
             seen.pop(BREAK, None)
             seen[b""] = seen.total()
-        flat = [(lang, word, n) for lang, seen in counts.items() for word, n in seen.items()]
-        counts.clear()
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in flat], kind) for i, kind in enumerate(
-            (pa.binary(), pa.binary(), pa.int64()))], ["lang", "word", "n"])
+            yield pa.RecordBatch.from_arrays([
+                pa.repeat(pa.scalar(lang, pa.binary()), len(seen)), pa.array(seen.keys(), pa.binary()),
+                pa.array(seen.values(), pa.int64())], ["lang", "word", "n"])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(*batch.columns, strict=True):
-                seen = counts[lang.as_py()]
-                seen.update(words(text.as_py()))
-                if len(seen) > REMEMBERED:
-                    yield rows(counts)
-        yield rows(counts)
+                counts[lang.as_py()].update(words(text.as_py()))
+                if sum(map(len, counts.values())) > REMEMBERED:
+                    yield from rows(counts)
+        yield from rows(counts)
 
     found = _texts(docs).mapInArrow(each, "lang binary, word binary, n bigint")
     return found.groupBy("lang", "word").agg(F.sum("n").alias("n"))
@@ -128,7 +127,9 @@ def word_occurrences(docs: DataFrame, frequent: Frequent) -> DataFrame:
                 codes = []
                 for lang, text in zip(*batch.slice(start, TEXTS).columns, strict=True):
                     lang, found = lang.as_py(), [BREAK, *words(text.as_py())]
-                    if len(known.setdefault(lang, _Codes(lang))) > REMEMBERED:
+                    if sum(map(len, known.values())) > REMEMBERED:
+                        known.clear()
+                    if lang not in known:
                         known[lang] = _Codes(lang)
                     codes.append(np.fromiter(map(known[lang].__getitem__, found), np.uint64, len(found)))
                 flat = np.concatenate(codes)

@@ -9,7 +9,7 @@ from pulseframe.operators import activity as act
 from pulseframe.operators import daily as daily_ops
 from pulseframe.operators import reports
 from pulseframe.plans import sqlparts as S
-from pulseframe.plans.summary import cleaned_inputs, cleaned_records, cleaned_workouts
+from pulseframe.plans.summary import cleaned_inputs, cleaned_readings, cleaned_records, cleaned_workouts
 
 
 def weekly_training_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,13 +108,13 @@ LEFT JOIN wk w ON s.subject_id = w.subject_id AND w.rk = 1
 
 def vo2max_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """VO2 max readings summarised per subject and month."""
-    return act.vo2max_monthly(cleaned_records(spark, tables_dir, kinds=[vocab.VO2_MAX]))
+    return act.vo2max_monthly(cleaned_readings(spark, tables_dir, [vocab.VO2_MAX]))
 
 
 VO2MAX_MONTHLY_SQL = S.WITH + """
 SELECT subject_id, date_trunc('month', end_date)::DATE AS month, count(*) AS readings, min(value) AS min_value,
        max(value) AS max_value, avg(value) AS mean_value
-FROM clean_records WHERE type = 'VO2Max' AND value IS NOT NULL AND end_date IS NOT NULL GROUP BY 1, 2
+FROM readings WHERE type = 'VO2Max' AND value IS NOT NULL AND end_date IS NOT NULL GROUP BY 1, 2
 """
 
 

@@ -35,23 +35,48 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 STATE_SCHEMA = T.StructType([T.StructField("since", T.TimestampType()), T.StructField("written_at", T.TimestampType())])
 
 
+def people_to_rebuild(spark: SparkSession, tables_dir: str, subjects: DataFrame) -> DataFrame:
+    """Everybody whose report rows can change when the archives of ``subjects`` (subject_id) do.
+
+    An archive can hold rows that name another person, so these are the given
+    subjects and all people named in any of their archives. People whose newest
+    archive lacks the document are left out, as their rows stay.
+    """
+    exports = tables.read_table(spark, tables_dir, "exports")
+    theirs = tables.sized_archives(exports.join(subjects.select("subject_id"), "subject_id", "left_semi")
+                                   .select("export_id", "subject_id"))
+    people = subjects.select("subject_id")
+    for name in ("raw_records", "raw_workouts"):
+        people = people.union(tables.restrict_to(tables.read_table(spark, tables_dir, name), theirs)
+                              .select("subject_id"))
+    unreadable = tables.newest_archives(exports).where(~F.col("has_document"))
+    return people.distinct().join(unreadable, "subject_id", "left_anti")
+
+
 def replace_subjects(spark: SparkSession, tables_dir: str, root: str, listing: DataFrame,
                      fmt: str = "parquet") -> None:
-    """Rebuild the rows of the listed subjects (subject_id, export_id, has_document) in all five report tables.
-
-    Their rows are replaced in every table (anti-join on subject, then union);
-    listed subjects without the document keep their old rows. Each merged table
-    is materialised before it replaces the old one, so a rerun after a stop
-    repeats the same merges and leaves no duplicates.
+    """Rebuild the rows of the listed subjects (subject_id, has_document) in all five report tables.
+
+    Everybody named in their archives is rebuilt with them, from all current
+    archives (see ``people_to_rebuild``). These people's rows are replaced in
+    every table (anti-join on subject, then union); listed subjects without the
+    document keep their old rows. Each merged table is materialised before it
+    replaces the old one, so a rerun after a stop repeats the same merges and
+    leaves no duplicates.
     """
-    todo = tables.sized_archives(listing.where(F.col("has_document")).select("export_id", "subject_id"))
-    raw_records = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
-    fresh = refresh.stage_reports(tables.restrict_to(raw_records, todo),
-                                  tables.restrict_to(tables.read_table(spark, tables_dir, "raw_workouts"), todo))
+    people = tables.sized_archives(materialise(
+        people_to_rebuild(spark, tables_dir, listing.where(F.col("has_document")))))
+    archives = tables.current_archives(spark, tables_dir)
+
+    def current(name: str) -> DataFrame:
+        rows = tables.restrict_to(tables.read_table(spark, tables_dir, name), archives)
+        return rows.join(people, "subject_id", "left_semi")
+
+    fresh = refresh.stage_reports(current("raw_records").where(F.col("parent_tag").isNull()), current("raw_workouts"))
     locations = refresh.table_locations(root)
     for name, new_rows in fresh.items():
         old = versions.read_current(spark, locations[name], sinks.REPORT_SCHEMAS[name], fmt=fmt)
-        merged = materialise(old.join(todo.select("subject_id"), "subject_id", "left_anti").unionByName(new_rows))
+        merged = materialise(old.join(people, "subject_id", "left_anti").unionByName(new_rows))
         versions.write_next(spark, locations[name], {None: merged}, fmt, {None: refresh.SORT_KEYS[name]})
 
 

@@ -51,7 +51,7 @@ def build_reports(raw_records: DataFrame, raw_workouts: DataFrame,
                                      start)
     return {"health_record": health,
             "workouts_grouped": report_ops.workouts_grouped(clean_ops.clean_workouts(raw_workouts)),
-            "vo2max": report_ops.vo2max(clean_ops.clean_records(vo2max_candidates(raw_records)))}
+            "vo2max": report_ops.vo2max(clean_ops.clean_records(vo2max_candidates(raw_records), sleep_values=()))}
 
 
 def vo2max_candidates(raw_records: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ CUR_WORKOUTS = """cur_workouts AS (
   SELECT * FROM raw_workouts WHERE export_id IN (SELECT export_id FROM current_exports))"""
 
 
-def clean_records_cte(source: str = "cur_records", name: str = "clean_records") -> str:
-    sleep = f"coalesce(value IN ({SLEEP_LIST}), false)"
+def clean_records_cte(source: str = "cur_records", name: str = "clean_records",
+                      sleep: str = f"coalesce(value IN ({SLEEP_LIST}), false)") -> str:
     shift = f"(CASE WHEN {sleep} THEN INTERVAL 4 HOUR ELSE INTERVAL 0 HOUR END)"
     return f"""{name} AS (
   SELECT subject_id, export_id, substr(type, 25) AS type,
@@ -104,7 +104,8 @@ def clean_workouts_cte(source: str = "cur_workouts", name: str = "clean_workouts
 
 
 WITH = ("WITH " + ",\n".join([NEWEST, CURRENT, CUR_RECORDS, CUR_WORKOUTS,
-                               clean_records_cte(), clean_workouts_cte()]) + "\n")
+                               clean_records_cte(), clean_records_cte(name="readings", sleep="false"),
+                               clean_workouts_cte()]) + "\n")
 
 
 def _stage(token: str) -> str:

@@ -37,6 +37,15 @@ def cleaned_records(spark: SparkSession, tables_dir: str, archives: DataFrame |
                                                           kinds=kinds))
 
 
+def cleaned_readings(spark: SparkSession, tables_dir: str, kinds, since: dt.date | None = None) -> DataFrame:
+    """Cleaned records of numeric ``kinds``, in which a sleep-stage token is text like any other.
+
+    Such a reading has no number and keeps its own date, as it is no sleep row.
+    """
+    return clean_ops.clean_records(tables.current_records(spark, tables_dir, since=since, kinds=kinds),
+                                   sleep_values=())
+
+
 def cleaned_workouts(spark: SparkSession, tables_dir: str, archives: DataFrame | None = None,
                      since: dt.date | None = None) -> DataFrame:
     """Cleaned workouts of the current exports (arguments as for records)."""
@@ -116,15 +125,15 @@ WINDOW w AS (PARTITION BY subject_id ORDER BY EndDate)
 
 def daily_resting_heart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sum of resting heart-rate readings per subject, with the number of readings."""
-    return daily_ops.daily_resting_heart_rate(cleaned_records(spark, tables_dir, since=vocab.REPORT_START,
-                                                              kinds=[vocab.RESTING_HEART_RATE]))
+    return daily_ops.daily_resting_heart_rate(cleaned_readings(spark, tables_dir, [vocab.RESTING_HEART_RATE],
+                                                               vocab.REPORT_START))
 
 
 DAILY_RESTING_HEART_RATE_SQL = S.WITH + """
 SELECT subject_id, end_date AS EndDate,
        sum(coalesce(value, 0)::DECIMAL(28,9))::DOUBLE AS AvgRestingHeartRateBPM,
        count(*) AS readings
-FROM clean_records
+FROM readings
 WHERE type = 'RestingHeartRate' AND end_date >= DATE '2024-01-01'
 GROUP BY ALL
 """
@@ -132,8 +141,8 @@ GROUP BY ALL
 
 def daily_calories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active, basal and total energy burned per subject and day."""
-    return daily_ops.daily_calories(cleaned_records(spark, tables_dir, since=vocab.REPORT_START,
-                                                    kinds=[vocab.ACTIVE_ENERGY, vocab.BASAL_ENERGY]))
+    return daily_ops.daily_calories(cleaned_readings(spark, tables_dir, [vocab.ACTIVE_ENERGY, vocab.BASAL_ENERGY],
+                                                     vocab.REPORT_START))
 
 
 DAILY_CALORIES_SQL = S.WITH + """
@@ -141,7 +150,7 @@ DAILY_CALORIES_SQL = S.WITH + """
   SELECT subject_id, end_date AS EndDate,
     round_even(sum(CASE WHEN type = 'ActiveEnergyBurned' THEN coalesce(value, 0)::DECIMAL(28,9) END), 0)::DOUBLE AS ActiveCaloriesBurned,
     round_even(sum(CASE WHEN type = 'BasalEnergyBurned' THEN coalesce(value, 0)::DECIMAL(28,9) END), 0)::DOUBLE AS BasalCaloriesBurned
-  FROM clean_records
+  FROM readings
   WHERE type IN ('ActiveEnergyBurned', 'BasalEnergyBurned') AND end_date >= DATE '2024-01-01'
   GROUP BY ALL)
 SELECT *, ActiveCaloriesBurned + BasalCaloriesBurned AS TotalCaloriesBurned FROM d
@@ -206,10 +215,10 @@ GROUP BY ALL
 
 def vo2max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every VO2 max reading of each subject's current export."""
-    return _replaced("vo2max", report_ops.vo2max(cleaned_records(spark, tables_dir, kinds=[vocab.VO2_MAX])))
+    return _replaced("vo2max", report_ops.vo2max(cleaned_readings(spark, tables_dir, [vocab.VO2_MAX])))
 
 
-VO2MAX_SQL = S.WITH + "SELECT subject_id, end_date, value FROM clean_records WHERE type = 'VO2Max'\n"
+VO2MAX_SQL = S.WITH + "SELECT subject_id, end_date, value FROM readings WHERE type = 'VO2Max'\n"
 
 
 def sleep_boxplots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,20 +8,19 @@ from pulseframe.functions import vocab
 from pulseframe.operators import clean as clean_ops
 from pulseframe.operators import vitals
 from pulseframe.plans import sqlparts as S
-from pulseframe.plans.summary import cleaned_records
+from pulseframe.plans.summary import cleaned_readings
 from pulseframe.sources import tables
 
 
 def daily_heart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heart-rate samples per subject and day from the report start: count, min, mean, max."""
-    return vitals.daily_heart_rate(cleaned_records(spark, tables_dir, since=vocab.REPORT_START,
-                                                   kinds=[vitals.HEART_RATE]))
+    return vitals.daily_heart_rate(cleaned_readings(spark, tables_dir, [vitals.HEART_RATE], vocab.REPORT_START))
 
 
 DAILY_HEART_RATE_SQL = S.WITH + """
 SELECT subject_id, end_date AS day, count(*) AS samples, min(value) AS min_bpm, avg(value) AS mean_bpm,
        max(value) AS max_bpm
-FROM clean_records
+FROM readings
 WHERE type = 'HeartRate' AND value IS NOT NULL AND end_date >= DATE '2024-01-01'
 GROUP BY subject_id, end_date
 """
@@ -29,13 +28,13 @@ GROUP BY subject_id, end_date
 
 def weekly_hrv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heart-rate variability per subject and week: readings, min, median and max SDNN."""
-    return vitals.weekly_hrv(cleaned_records(spark, tables_dir, since=vocab.REPORT_START, kinds=[vitals.HRV]))
+    return vitals.weekly_hrv(cleaned_readings(spark, tables_dir, [vitals.HRV], vocab.REPORT_START))
 
 
 WEEKLY_HRV_SQL = S.WITH + f"""
 SELECT subject_id, {S.week_end('end_date')} AS WeekEndingDate, count(*) AS readings, min(value) AS min_ms,
        quantile_cont(value, 0.5) AS median_ms, max(value) AS max_ms
-FROM clean_records
+FROM readings
 WHERE type = 'HeartRateVariabilitySDNN' AND value IS NOT NULL AND end_date >= DATE '2024-01-01'
 GROUP BY 1, 2
 """
@@ -95,20 +94,24 @@ FROM g
 
 
 def daily_blood_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Systolic and diastolic blood pressure per subject and day from the report start."""
-    raw = tables.current_records(spark, tables_dir, since=vocab.REPORT_START,
+    """Systolic and diastolic blood pressure per subject and day from the report start.
+
+    Reads the records of blood-pressure cuffs, which land in a table of their own, with all others.
+    """
+    raw = tables.current_records(spark, tables_dir, since=vocab.REPORT_START, names=("raw_records", "cuff_records"),
                                  kinds=[vitals.SYSTOLIC, vitals.DIASTOLIC])
-    cleaned = clean_ops.clean_records(raw.withColumn("start_text", raw["start_date"])
-                                      .withColumn("end_text", raw["end_date"]), keep=["start_text", "end_text",
-                                                                                      "source_name"])
-    return vitals.daily_blood_pressure(cleaned)
+    texts = raw.select("*", raw["start_date"].alias("start_text"), raw["end_date"].alias("end_text"))
+    return vitals.daily_blood_pressure(clean_ops.clean_records(texts, sleep_values=(), keep=[
+        "start_text", "end_text", "source_name"]))
 
 
 DAILY_BLOOD_PRESSURE_SQL = S.WITH + f"""
 , bp AS (
   SELECT r.subject_id, r.export_id, r.source_name, r.start_date AS st, r.end_date AS et,
          ({S.local('r.end_date')})::DATE AS day, substr(r.type, 25) AS kind, {S.num('r.value')} AS v
-  FROM cur_records r WHERE substr(r.type, 25) IN ('BloodPressureSystolic', 'BloodPressureDiastolic')),
+  FROM (SELECT * FROM cur_records UNION ALL BY NAME
+        SELECT * FROM cuff_records WHERE parent_tag IS NULL AND export_id IN (SELECT export_id FROM current_exports)) r
+  WHERE substr(r.type, 25) IN ('BloodPressureSystolic', 'BloodPressureDiastolic')),
 k AS (
   SELECT subject_id, export_id, source_name, st, et, day,
          avg(CASE WHEN kind = 'BloodPressureSystolic' THEN v END) AS s,

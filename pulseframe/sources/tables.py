@@ -9,6 +9,8 @@ and every job selects only the columns it needs so Parquet reads stay pruned.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +54,9 @@ RAW_WORKOUTS_SCHEMA = T.StructType([
     T.StructField("metadata", T.ArrayType(META_STRUCT)),
 ])
 
-SCHEMAS = {"exports": EXPORTS_SCHEMA, "raw_records": RAW_RECORDS_SCHEMA, "raw_workouts": RAW_WORKOUTS_SCHEMA}
+# Cuffs and the later sign-up deliver their records in tables of their own.
+SCHEMAS = {"exports": EXPORTS_SCHEMA, "raw_records": RAW_RECORDS_SCHEMA, "raw_workouts": RAW_WORKOUTS_SCHEMA,
+           "cuff_records": RAW_RECORDS_SCHEMA, "signup_records": RAW_RECORDS_SCHEMA}
 
 # The record columns that identify one reading as exact text.
 RECORD_IDENTITY = ("subject_id", "type", "source_name", "source_version", "device", "unit",
@@ -153,13 +157,15 @@ def type_may_be(kinds) -> Column:
 
 def current_records(spark: SparkSession, tables_dir: str, top_level: bool = True,
                     archives: DataFrame | None = None, since: dt.date | None = None,
-                    kinds=None) -> DataFrame:
+                    kinds=None, names: Sequence[str] = ("raw_records",)) -> DataFrame:
     """Raw record rows of every subject's current export (top-level elements by default).
 
     ``since``: only rows that can end on that day or later are needed;
-    ``kinds``: only rows whose kind can be one of these are needed.
+    ``kinds``: only rows whose kind can be one of these are needed;
+    ``names``: the tables of records to read.
     """
-    raw = read_table(spark, tables_dir, "raw_records").where(ends_on_or_after(since))
+    raw = reduce(DataFrame.unionByName, [read_table(spark, tables_dir, name) for name in names])
+    raw = raw.where(ends_on_or_after(since))
     if kinds:
         raw = raw.where(type_may_be(kinds))
     if top_level:

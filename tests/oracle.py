@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("exports", "raw_records", "raw_workouts")
+TABLES = ("exports", "raw_records", "raw_workouts", "cuff_records", "signup_records")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -52,6 +52,25 @@ def test_subject_upsert_equals_full_refresh_for_listed_subjects(spark, sf0001, t
         assert got == want, name
 
 
+def test_upsert_of_one_person_equals_full_refresh(spark, odd, tmp_path):
+    # In these tables some archives hold rows that name another person.
+    root = str(tmp_path / "reports")
+    refresh.refresh_reports(spark, odd, refresh.table_locations(root))
+
+    def rows():
+        return {n: sorted(map(tuple, df.collect()), key=str) for n, df in refresh.read_reports(spark, root).items()}
+
+    full = rows()
+    owners = refresh.tables.newest_archives(refresh.tables.read_table(spark, odd, "exports")).where("has_document")
+    records = refresh.tables.read_table(spark, odd, "raw_records").selectExpr("export_id", "subject_id named")
+    mixed = owners.join(records, "export_id").where("named != subject_id").select(*owners.columns).distinct()
+    assert mixed.count()
+    one = mixed.orderBy("subject_id").limit(1)
+    for _ in range(2):
+        incremental.replace_subjects(spark, odd, root, one)
+        assert rows() == full
+
+
 def test_history_merge_rerun_changes_nothing(spark, sf0001, tmp_path):
     loc = str(tmp_path / "history")
     readable = refresh.tables.readable_exports(refresh.tables.read_table(spark, sf0001, "exports"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -103,6 +104,32 @@ def sleep_sessions(raw_records: DataFrame, gap_minutes: int = 60, sleep_values=v
         F.when(span > 0, F.col("_asleep") / span).alias("efficiency"))
 
 
+def bedtime_regularity(raw_records: DataFrame, sleep_values=vocab.SLEEP_VALUES,
+                       shift_hours: int = vocab.SLEEP_SHIFT_HOURS) -> DataFrame:
+    """Mean bedtime and its spread per subject and month, in minutes, from raw top-level records.
+
+    A night's bedtime is the local clock time at which its first sleep record
+    starts. Clock times are averaged as directions on a 24-hour circle, so 23:50
+    and 00:10 are close. ``spread`` is the circular standard deviation. Both are null
+    when the bedtimes cancel each other out.
+    """
+    start, end = C.parse_time("start_date"), C.parse_time("end_date")
+    sleep = (raw_records.where(C.is_sleep_value("value", sleep_values))
+             .select("subject_id", start.alias("s"), end.alias("e")).where("s.local is not null and e.local is not null"))
+    night = F.to_date(F.col("e.local") + F.make_dt_interval(F.lit(0), F.lit(shift_hours)))
+    clock = F.hour("s.local") * 3600 + F.minute("s.local") * 60 + F.second("s.local")
+    nights = sleep.groupBy("subject_id", night.alias("night")).agg(
+        F.min(F.struct(F.col("s.epoch"), clock.alias("clock")))["clock"].alias("clock"))
+    angle = F.col("clock") * (2 * math.pi / 86400)
+    months = nights.groupBy("subject_id", C.month_start("night").alias("month")).agg(
+        F.count("*").alias("nights"), F.avg(F.cos(angle)).alias("x"), F.avg(F.sin(angle)).alias("y"))
+    length, day = F.least(F.hypot("x", "y"), F.lit(1.0)), 1440 / (2 * math.pi)
+    mean = F.pmod(F.atan2("y", "x") * day, F.lit(1440.0))
+    return months.select("subject_id", "month", "nights",
+                         F.when(length >= 1e-9, F.when(mean < 1440, mean).otherwise(0.0)).alias("mean_bedtime"),
+                         F.when(length >= 1e-9, F.sqrt(-2 * F.log(length)) * day).alias("spread"))
+
+
 SYSTOLIC = "BloodPressureSystolic"
 DIASTOLIC = "BloodPressureDiastolic"
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from urllib.parse import unquote, urlparse
 from xml.etree import ElementTree
@@ -52,6 +53,10 @@ ARCHIVE_INFO_SCHEMA = T.StructType([
 
 BATCH_ROWS = 8192
 
+# What reading a truncated or otherwise broken archive raises; failing storage is not among it.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, KeyError, NotImplementedError)
+DAMAGED = "Damaged"
+
 # The parse functions run in Python workers; shipping this module's code with
 # each task means executors need nothing installed beyond PySpark and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,13 +66,14 @@ def list_archives(spark: SparkSession, landing_dir: str, pattern: str = "export*
     """Archive files of a landing area: export_id, subject_id, path, modification_time, size_bytes.
 
     ``subject_id`` is the archive's parent folder; ``export_id`` a 64-bit hash
-    of the path, stable across runs.
+    of path and modification time, stable across runs, so a file that was
+    replaced counts as a new archive.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(landing_dir)
              .select("path", "modificationTime", "length"))
     return files.select(
-        F.xxhash64("path").alias("export_id"),
+        F.xxhash64("path", F.unix_micros("modificationTime")).alias("export_id"),
         F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1).alias("subject_id"),
         "path", F.col("modificationTime").alias("modification_time"), F.col("length").alias("size_bytes"))
 
@@ -120,7 +126,17 @@ def iter_elements(path: str, member: str = vocab.DOCUMENT_MEMBER) -> Iterator[di
                 root.clear()
 
 
-def _scan_batches(batches: Iterator[pa.RecordBatch], member: str) -> Iterator[pa.RecordBatch]:
+def _elements(path: str, member: str, mark_damaged: bool) -> Iterator[dict]:
+    """Elements of one archive; with ``mark_damaged`` a broken one ends with an element ``Damaged``."""
+    try:
+        yield from iter_elements(path, member)
+    except DAMAGE:
+        if not mark_damaged:
+            raise
+        yield {"tag": DAMAGED}
+
+
+def _scan_batches(batches: Iterator[pa.RecordBatch], member: str, mark_damaged: bool) -> Iterator[pa.RecordBatch]:
     arrow_schema = pa.schema([
         ("export_id", pa.int64()), ("subject_id", pa.string()), ("tag", pa.string()), ("parent_tag", pa.string())]
         + [(c, pa.string()) for c in _TEXT_COLUMNS]
@@ -129,7 +145,7 @@ def _scan_batches(batches: Iterator[pa.RecordBatch], member: str) -> Iterator[pa
     for batch in batches:
         for row in batch.to_pylist():
             rows: list[dict] = []
-            for el in iter_elements(row["path"], member):
+            for el in _elements(row["path"], member, mark_damaged):
                 el["export_id"], el["subject_id"] = row["export_id"], row["subject_id"]
                 el.setdefault("statistics", [])
                 el.setdefault("metadata", [])
@@ -142,18 +158,20 @@ def _scan_batches(batches: Iterator[pa.RecordBatch], member: str) -> Iterator[pa
 
 
 def scan_archives(archives: DataFrame, member: str = vocab.DOCUMENT_MEMBER,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, mark_damaged: bool = False) -> DataFrame:
     """Parse archives (export_id, subject_id, path) into element rows (``ELEMENT_SCHEMA``).
 
     Archives are spread one per task slot by repartitioning the path list, so
     the largest archive, not the whole landing area, sets the run time.
     Archives without the member must be filtered out first (see
-    ``archive_info``); a truncated document fails the task.
+    ``archive_info``). A truncated document fails the task or, with
+    ``mark_damaged``, adds a row with the tag ``Damaged`` after the elements that
+    could be read.
     """
     paths = archives.select("export_id", "subject_id", "path")
     n = partitions or max(1, paths.sparkSession.sparkContext.defaultParallelism)
     paths = paths.repartition(n, "export_id")
-    return paths.mapInArrow(lambda it: _scan_batches(it, member), ELEMENT_SCHEMA)
+    return paths.mapInArrow(lambda it: _scan_batches(it, member, mark_damaged), ELEMENT_SCHEMA)
 
 
 def records_of(elements: DataFrame) -> DataFrame:
@@ -169,7 +187,10 @@ def workouts_of(elements: DataFrame) -> DataFrame:
 
 
 def _info(path: str, member: str) -> dict:
-    """Members, export time and locale of one archive; a damaged zip file has no members."""
+    """Members, export time and locale of one archive; a damaged zip file has no members.
+
+    A document whose head can't be read has neither time nor locale.
+    """
     info = {"members": [], "export_date": None, "locale": None}
     with _open(path) as file:
         try:
@@ -180,17 +201,24 @@ def _info(path: str, member: str) -> dict:
             info["members"] = archive.namelist()
             if member not in info["members"]:
                 return info
-            with archive.open(member) as fh:
-                for _, elem in ElementTree.iterparse(fh, events=("start",)):
-                    if elem.tag == "HealthData" and info["locale"] is None:
-                        info["locale"] = elem.get("locale")
-                    if elem.tag == "ExportDate":
-                        info["export_date"] = elem.get("value")
-                    if elem.tag in ("ExportDate", "Record", "Workout"):
-                        break
+            try:
+                _read_head(archive, member, info)
+            except DAMAGE:
+                pass  # reported when the archive is scanned
     return info
 
 
+def _read_head(archive: zipfile.ZipFile, member: str, info: dict) -> None:
+    with archive.open(member) as fh:
+        for _, elem in ElementTree.iterparse(fh, events=("start",)):
+            if elem.tag == "HealthData" and info["locale"] is None:
+                info["locale"] = elem.get("locale")
+            if elem.tag == "ExportDate":
+                info["export_date"] = elem.get("value")
+            if elem.tag in ("ExportDate", "Record", "Workout"):
+                return
+
+
 def _info_batches(batches: Iterator[pa.RecordBatch], member: str) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("export_id", pa.int64()), ("members", pa.list_(pa.string())),
                         ("export_date", pa.string()), ("locale", pa.string())])

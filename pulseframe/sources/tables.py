@@ -68,8 +68,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landing table with its pinned schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one landing table with its pinned schema, in whatever runs it was written."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return rows.select(*SCHEMAS[name].fieldNames())
 
 
 def has_document(members: str | Column = "members", member: str = vocab.DOCUMENT_MEMBER) -> Column:

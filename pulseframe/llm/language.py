@@ -21,12 +21,12 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseframe.llm.terms import bounded_sample, fold_of
+from pulseframe.llm.terms import fold_of
 
-SAMPLE = 2_000  # documents that a model is fitted on
+SAMPLE = 500  # documents of each language that a model is fitted on
 FEATURES = 1 << 17
 CHAIN = 64
 UNKNOWN = "und"
@@ -43,7 +43,7 @@ def features(word: str) -> list[int]:
     """Hashed features: the word itself, prefixes and suffixes of up to 3 letters, and trigrams."""
     edged = f"^{word}$"
     names = [f"={word}", *(f"<{word[:n]}" for n in (1, 2, 3)), *(f">{word[-n:]}" for n in (1, 2, 3)),
-             *(edged[i:i + 3] for i in range(min(len(edged) - 2, 30)))]
+             *(edged[i:i + 3] for i in range(len(edged) - 2))]
     return [crc32(n.encode("utf-8", "surrogatepass")) % FEATURES for n in names]
 
 
@@ -158,10 +158,12 @@ def train(texts: list[str | None], langs: list[str], epochs: int = 3, rate: floa
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit on at most ``sample`` of the documents (doc_id, text, lang) that name a language."""
+    """Fit on at most ``sample`` of the documents (doc_id, text, lang) of each language, however rare it is."""
     named = docs.select("doc_id", "text", "lang").where("lang is not null")
-    chosen = bounded_sample(named.select("doc_id"), sample).distinct()
-    rows = named.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "lang").toPandas()
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (named.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= sample).select("doc_id", "lang").distinct())
+    rows = named.join(F.broadcast(chosen), ["doc_id", "lang"]).orderBy("doc_id", "lang").toPandas()
     return train(list(rows["text"]), list(rows["lang"]))
 
 

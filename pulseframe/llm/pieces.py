@@ -6,6 +6,11 @@ that no piece holds, arcs to byte tokens. A text's encoding is the shortest path
 through its composition with the transducer, in the tropical semiring: arc
 weights add up along a path and the smallest sum wins.
 
+Byte-pair models define a text's pieces by merging, not by weight. For them a
+state also remembers the piece that led to it, and an arc exists only where merging
+both pieces' characters would leave them side by side. One path is left, whose ids
+are those that merging gives.
+
 Where no piece crosses a place in the text, the shortest path passes through
 it, so texts are cut there and each distinct part is solved once and remembered.
 """
@@ -25,36 +30,40 @@ from pyspark.sql import functions as F
 MARKER = "▁"
 LITERAL = "\udfff"  # stands for a marker that is part of the text; no valid text has it
 INFINITY = float("inf")
-REMEMBERED = 400_000  # parts that a task keeps the encodings of
+FIRST_CHARACTER = 1 << 30
+REMEMBERED = 500_000  # parts that a task keeps the encodings of, and pairs of pieces
 
 
 class Transducer:
     """Compiled from pieces, their scores and the ids of the 256 byte tokens.
 
-    Scores of byte-pair models are merge ranks, not probabilities; for them the
-    path with the fewest pieces wins and ranks decide among equals.
+    Scores of byte-pair models are merge ranks, not probabilities: of two
+    neighbours that form a piece, those with the highest score merge first.
     """
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
         ranked = all(float(score).is_integer() for _, score in pieces.values())
-        each = float(1 << 24) if ranked else 0.0
-        worst = max([each - score for _, score in pieces.values()], default=1.0)
+        self.ranks = {piece: score for piece, (_, score) in pieces.items()} if ranked else None
+        worst = max([-score for _, score in pieces.values()], default=1.0)
+        self.longest = max(map(len, pieces), default=0)
         self.byte_ids, self.byte_cost = byte_ids, worst + 10.0
         self.bytes_of = {i: p.replace(MARKER, " ").encode("utf-8") for p, (i, _) in pieces.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        # Nodes: children by character, then weight and id of the piece that ends here, if any.
-        self.tree: list = [{}, None, None]
-        for piece, (number, score) in pieces.items():
+        # Nodes: children by character and, under the empty text, the id of the piece that ends here.
+        self.tree: dict = {}
+        self.cost = {number: 0.0 if ranked else -score for number, score in pieces.values()}
+        for piece, (number, _) in pieces.items():
             node = self.tree
             for character in piece:
-                node = node[0].setdefault(character, [{}, None, None])
-            node[1:] = each - score, number
+                node = node.setdefault(character, {})
+            node[""] = number
         # A marker starts a part unless pieces go on across it; so does a character that no longer piece holds.
         joined = {c for p in pieces if len(p) > 1 for c in p} - {MARKER}
         inner = any(MARKER in p.lstrip(MARKER) for p in pieces)
         some = "".join(map(re.escape, sorted(joined))) or "\0"
         self.parts = re.compile("(?s).+" if inner else f"{MARKER}+[{some}]*|[{some}]+|[^{MARKER}{some}]")
         self.known: dict[str, tuple[int, ...]] = {}
+        self.neighbours: dict[int, bool] = {}
 
     @classmethod
     def load(cls, path: str) -> Transducer:
@@ -66,26 +75,60 @@ class Transducer:
         return cls(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}}
+        return self.__dict__ | {"known": {}, "neighbours": {}}
 
     def _spell(self, character: str) -> tuple[int, ...]:
         """Byte tokens of a character."""
         own = MARKER if character == LITERAL else character
         return tuple(self.byte_ids[b] for b in own.encode("utf-8", "surrogatepass"))
 
+    def side_by_side(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both, the highest score first and the leftmost on ties, ends with them."""
+        found, ranks, border = list(left + right), self.ranks, len(left)
+        scores = [ranks.get(a + b, -INFINITY) for a, b in zip(found, found[1:], strict=False)]
+        starts = list(range(len(found)))
+        while scores:
+            best = max(scores)
+            if best == -INFINITY:
+                break
+            at = scores.index(best)
+            if starts[at] < border <= starts[at + 1]:
+                return False
+            found[at] += found.pop(at + 1)
+            del starts[at + 1], scores[at]
+            if at:
+                scores[at - 1] = ranks.get(found[at - 1] + found[at], -INFINITY)
+            if at < len(scores):
+                scores[at] = ranks.get(found[at] + found[at + 1], -INFINITY)
+        return len(found) == (2 if left else 1)
+
     def shortest_path(self, part: str) -> tuple[int, ...]:
         """Token ids of the lightest path over normalised text."""
-        n, top = len(part), self.tree[0]
-        weights, arcs = [0.0] + [INFINITY] * n, [None] * (n + 1)  # the lightest way to each place and its last arc
+        n, cost, ranked, neighbours = len(part), self.cost, self.ranks is not None, self.neighbours
+        weights, arcs = [0.0] + [INFINITY] * n, [(0, 0)] * (n + 1)  # the lightest way to each place and its last arc
         for start in range(n):
-            here, children = weights[start], top
-            for end in range(start, n):
-                node = children.get(part[end])
+            here, node, end = weights[start], self.tree, start
+            before, last = arcs[start]
+            if ranked and last.__class__ is tuple:  # a character that is no piece is known by its own number
+                last = FIRST_CHARACTER + ord(part[before])
+            for character in part[start:start + self.longest]:
+                node = node.get(character)
                 if node is None:
                     break
-                children, weight, number = node
-                if weight is not None and here + weight < weights[end + 1]:
-                    weights[end + 1], arcs[end + 1] = here + weight, (start, number)
+                end += 1
+                if weights[end] <= here or "" not in node:
+                    continue
+                number = node[""]
+                weight = here + cost[number]
+                if weight >= weights[end]:
+                    continue
+                if ranked:
+                    fits = neighbours.get(last << 32 | number)
+                    if fits is None:
+                        fits = neighbours[last << 32 | number] = self.side_by_side(part[before:start], part[start:end])
+                    if not fits:
+                        continue
+                weights[end], arcs[end] = weight, (start, number)
             if weights[start + 1] == INFINITY:  # bytes weigh more than any piece
                 spelled = self._spell(part[start])
                 weights[start + 1], arcs[start + 1] = here + self.byte_cost * len(spelled), (start, spelled)
@@ -103,8 +146,9 @@ class Transducer:
         for part in self.parts.findall(normal):
             found = known.get(part)
             if found is None:
-                if len(known) >= REMEMBERED:
+                if len(known) + len(self.neighbours) >= REMEMBERED:
                     known.clear()
+                    self.neighbours.clear()
                 found = self.shortest_path(part)
                 if len(part) <= 40:
                     known[part] = found

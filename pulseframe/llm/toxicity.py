@@ -5,9 +5,10 @@ distinct term and, for every pair of its terms, the dot product of their
 factors. Pairs catch what single weights miss, such as a harmless word that
 insults only next to the name of a group.
 
-The model is fitted on a bounded sample of labelled documents and has a bounded
-number of terms, so it is small enough to send to every task; scoring reads
-each text once and needs no shuffle.
+The model is fitted on a bounded sample of labelled documents, so it is small enough
+to send to every task; scoring reads each text once and needs no shuffle. It has
+weights for all terms that tell the labels apart alone or together with another
+term; the random weights of the others would drown them.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm.terms import bounded_sample, fold_of, term_hashes
 
 SAMPLE = 10_000  # labelled documents that a model is fitted on, per label
-TERMS = 1 << 14  # terms that a model knows at most
+PLACES = 1 << 11  # that all terms are hashed to when pairs are counted
 FACTORS = 4
 
 
@@ -33,45 +35,73 @@ class Model:
     weights: np.ndarray  # per term: the linear weight, then the factors
     bias: float
 
-    def rows_of(self, text: str | None) -> np.ndarray:
+    def rows_of(self, found: np.ndarray) -> np.ndarray:
         """Places of a text's distinct terms in ``terms``; unknown terms are left out."""
-        found = np.unique(term_hashes(text))
         if not len(self.terms):
             return np.zeros(0, np.int64)
         at = np.minimum(np.searchsorted(self.terms, found), len(self.terms) - 1)
         return at[self.terms[at] == found]
 
     def score(self, text: str | None) -> float:
-        w = self.weights[self.rows_of(text)]
+        w = self.weights[self.rows_of(np.unique(term_hashes(text)))]
         pairs = 0.5 * (w[:, 1:].sum(0) ** 2 - (w[:, 1:] ** 2).sum(0)).sum()
         return float(1 / (1 + np.exp(-np.clip(self.bias + w[:, 0].sum() + pairs, -30, 30))))
 
 
-def telling_terms(distinct: list[np.ndarray], y: np.ndarray, errors: float = 4.0) -> np.ndarray:
-    """Terms whose share of toxic texts is ``errors`` standard errors off the overall share, at most ``TERMS``.
+def _errors(toxic: np.ndarray, seen: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
+    """By how many standard errors the number of toxic texts is off the expected share."""
+    return np.abs(toxic - seen * expected) / np.sqrt(np.maximum(seen * expected * (1 - expected), 1e-9))
 
-    Most terms of a long text say nothing about it; summed up, their random
-    weights would drown the few that do.
+
+def telling_pairs(owner: np.ndarray, places: np.ndarray, y: np.ndarray, errors: float, least: int = 20) -> np.ndarray:
+    """Which places have a partner with which they are toxic far more or less often than both alone suggest.
+
+    ``places`` are the terms' hashed places, ``owner`` the texts that they are in.
+    """
+    seen, toxic = np.zeros((PLACES, PLACES), np.float32), np.zeros((PLACES, PLACES), np.float32)
+    for start in range(0, len(y), 1024):
+        low, high = np.searchsorted(owner, (start, start + 1024))
+        held = np.zeros((min(1024, len(y) - start), PLACES), np.float32)
+        held[owner[low:high] - start, places[low:high]] = 1
+        seen += held.T @ held
+        bad = held[y[start:start + 1024] == 1]
+        toxic += bad.T @ bad
+    share = toxic.diagonal() / np.maximum(seen.diagonal(), 1)
+    expected = np.clip(share[:, None] + share[None, :] - y.mean(), 0.02, 0.98)
+    off = _errors(toxic, seen, expected)
+    off[seen < least] = 0
+    np.fill_diagonal(off, 0)
+    return (off > errors).any(axis=1)
+
+
+def telling_terms(distinct: list[np.ndarray], y: np.ndarray, alone: float = 4.0, together: float = 12.0) -> np.ndarray:
+    """Terms whose share of toxic texts is off by many standard errors, alone or next to another term.
+
+    ``distinct`` are the hashed terms of each text. Pairs are screened after hashing
+    all terms to ``PLACES``; a term that shares its place with a telling one comes along.
     """
-    terms, place = np.unique(np.concatenate([np.zeros(0, np.uint32), *distinct]), return_inverse=True)
-    seen = np.bincount(place, minlength=len(terms))
-    toxic = np.bincount(place, np.repeat(y, [len(d) for d in distinct]), len(terms))
-    share = y.mean() if len(y) else 0.0
-    off = np.abs(toxic - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    off[seen < 3] = 0
-    return np.sort(terms[np.lexsort((terms, -off))][:min(TERMS, int((off > errors).sum()))])
+    flat, owner = np.concatenate([np.zeros(0, np.uint32), *distinct]), np.repeat(np.arange(len(y)), [*map(len, distinct)])
+    terms, place = np.unique(flat, return_inverse=True)
+    seen, toxic = np.bincount(place, minlength=len(terms)), np.bincount(place, y[owner], len(terms))
+    chosen = (_errors(toxic, seen, y.mean() if len(y) else 0.0) > alone) & (seen >= 3)
+    if len(y):
+        in_pairs = telling_pairs(owner, (flat % PLACES).astype(np.int64), y, together)
+        chosen |= in_pairs[terms % PLACES] & (seen >= 20)
+    return terms[chosen]
 
 
-def train(texts: list[str | None], labels: list[int], epochs: int = 30, rate: float = 0.2,
+def train(distinct: list[np.ndarray], labels: list[int], epochs: int = 30, rate: float = 0.2,
           decay: float = 1e-4, seed: int = 1) -> Model:
-    """Fit by AdaGrad on the logistic loss, in which both labels weigh the same however rare one is.
+    """Fit to the hashed terms of each text, by AdaGrad on the logistic loss.
+
+    Both labels weigh the same however rare one is.
 
     Without texts of both labels the model scores every text alike, by the
     share of toxic ones (0.5 without any text).
     """
     y = np.asarray(labels, float)
     share = (y.sum() + 1) / (len(y) + 2)
-    terms = telling_terms([np.unique(term_hashes(t)) for t in texts], y)
+    terms = telling_terms(distinct, y)
     draw = np.random.default_rng(seed)
     weights = np.zeros((len(terms), 1 + FACTORS))
     model = Model(terms, weights, float(np.log(share / (1 - share))))
@@ -79,7 +109,7 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 30, rate: fl
         return model
     model.bias, worth = 0.0, 0.5 / np.where(y == 1, y.mean(), 1 - y.mean())
     weights[:, 1:] = draw.normal(0, 0.01, (len(terms), FACTORS))
-    rows = [model.rows_of(t) for t in texts]
+    rows = [model.rows_of(found) for found in distinct]
     squares, bias_squares = np.full_like(weights, 1e-2), 1e-2
     for _ in range(epochs):
         order = draw.permutation(len(y))
@@ -110,8 +140,17 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     labelled = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = bounded_sample(labelled.where("toxic = 1"), sample).union(
         bounded_sample(labelled.where("toxic = 0"), sample))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "toxic").toPandas()
-    return train(list(rows["text"]), list(rows["toxic"]))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(term_hashes(t.as_py())).astype(np.int64) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))],
+                                             ["doc_id", "toxic", "terms"])
+
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select(F.col("doc_id").cast("string"), "toxic", "text")
+            .mapInArrow(hashed, "doc_id string, toxic int, terms array<bigint>").orderBy("doc_id", "toxic").toPandas())
+    return train([np.array(terms, np.uint32) for terms in rows["terms"]], list(rows["toxic"]))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

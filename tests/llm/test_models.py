@@ -7,7 +7,9 @@ import random
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
+import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -66,11 +68,24 @@ def test_toxicity_learns_pairs():
         one, two = i % 2, i // 2 % 2
         texts.append(f"{sentence(i, LANGUAGES['aa'], 5)} {'vermin' if one else ''} {'folk' if two else ''}")
         labels.append(one & two)
-    model = toxicity.train(texts, labels)
+    model = toxicity.train([np.unique(terms.term_hashes(t)) for t in texts], labels)
     scores = {s: model.score(s) for s in ("vermin", "folk", "vermin folk", "kolo")}
     assert scores["vermin folk"] > 0.5 > max(scores["vermin"], scores["folk"], scores["kolo"])
 
 
+def test_toxicity_learns_pairs_of_neutral_words():
+    """Each word is as frequent in both labels; only who stands next to whom matters (made-up texts)."""
+    draw, texts, labels = random.Random(7), [], []
+    for i in range(4000):
+        one, toxic = draw.random() < 0.5, i % 2
+        pair = ["red" if one else "blue", "cat" if one == bool(toxic) else "dog"]
+        texts.append(" ".join([f"w{draw.randrange(2000)}" for _ in range(20)] + pair))
+        labels.append(toxic)
+    model = toxicity.train([np.unique(terms.term_hashes(t)) for t in texts[:3000]], labels[:3000])
+    right = [(model.score(t) >= 0.5) == y for t, y in zip(texts[3000:], labels[3000:], strict=True)]
+    assert sum(right) >= 900
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 0), (5, 1), (2, 1), (3, None)], "doc_id int, toxic int")
     got = toxicity.score(odd_docs, toxicity.fit(odd_docs, labels)).collect()
@@ -176,23 +191,31 @@ def test_best_fit_decreasing():
 
 
 def test_pieces_take_the_lightest_path():
-    """Against every way to cut short texts, with scores as probabilities and as ranks."""
-    for scores in ([-1.5, -2.25, -0.75, -3.5, -2.0, -4.0], [-1.0, -2.0, -3.0, -4.0, -5.0, -6.0]):
-        names = ["▁", "a", "b", "▁a", "ab", "ba"]
-        coder = pieces.Transducer({p: (i + 256, s) for i, (p, s) in enumerate(zip(names, scores, strict=True))},
-                                  list(range(256)))
-        each = float(1 << 24) if scores[0] == -1.0 else 0.0
-
-        def lightest(text, each=each, scores=scores, names=names):
-            if not text:
-                return 0.0
-            return min([each - s + lightest(text[len(p):]) for p, s in zip(names, scores, strict=True)
-                        if text.startswith(p)], default=float("inf"))
-
-        for text in ("a", "b", "ab a", "abba ba b", "aab  abab"):
-            ids = coder.encode(text)
-            assert sum(each - scores[i - 256] for i in ids) == lightest("▁" + text.replace(" ", "▁"))
-            assert coder.decode(ids) == text
+    """Against every way to cut short texts."""
+    scores, names = [-1.5, -2.25, -0.75, -3.5, -2.0, -4.0], ["▁", "a", "b", "▁a", "ab", "ba"]
+    coder = pieces.Transducer({p: (i + 256, s) for i, (p, s) in enumerate(zip(names, scores, strict=True))},
+                              list(range(256)))
+
+    def lightest(text):
+        if not text:
+            return 0.0
+        return min([lightest(text[len(p):]) - s for p, s in zip(names, scores, strict=True) if text.startswith(p)],
+                   default=float("inf"))
+
+    for text in ("a", "b", "ab a", "abba ba b", "aab  abab"):
+        ids = coder.encode(text)
+        assert sum(-scores[i - 256] for i in ids) == lightest("▁" + text.replace(" ", "▁"))
+        assert coder.decode(ids) == text
+
+
+def test_ids_are_those_of_the_tokenizers_own_encoder(sf0001, tokenizers):
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    own, coder, draw = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Transducer.load(path), random.Random(3)
+    texts = pd.read_parquet(os.path.join(os.path.dirname(sf0001), "sf0.01", "documents.parquet"))["text"].dropna().tolist()
+    texts += ["".join(draw.choices("aábc  ther\n\t.,日½🙂X", k=draw.randint(0, 60))) for _ in range(2000)]
+    for text in texts:
+        ids = coder.encode(text)
+        assert ids == own.encode(text) and coder.decode(ids) == text
 
 
 def test_piece_encoding_is_exact(odd_docs, no_docs, tokenizers):

@@ -154,3 +154,24 @@ def test_licence_notices(spark, odd_docs, no_docs):
     assert {(r.doc_id, r.paragraph, r.licence) for r in got} == {(i, 1, name) for i, (name, _) in notices.items()}
     assert licences.find_licences(docs.union(odd_docs.select("doc_id", "text")), found).count() == 0
     assert licences.find_licences(no_docs, licences.Classifier(no_docs)).count() == 0
+
+
+def test_neighbouring_licences_and_wrapped_notices(spark):
+    """Versions and variants are told apart, also in notices that go over several lines."""
+    prose = [(i, "\n".join(made_up(i * 9 + k, 25) for k in range(4))) for i in range(60)]
+    found = licences.Classifier(spark.createDataFrame(prose, "doc_id int, text string"))
+    gnu = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU "
+           "General Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n"
+           "(at your option) any later version.")
+    notices = [
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+        ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."), ("GPL-3.0", gnu.format(3)), ("GPL-2.0", gnu.format(2)),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+                "associated documentation files (the \"Software\"), to deal\nin the Software without restriction."),
+        ("BSD", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted "
+                "provided that the following conditions are met:")]
+    rows = spark.createDataFrame([(i, f"{made_up(i, 30)}\n{text}\n{made_up(i, 20)}") for i, (_, text) in enumerate(notices)],
+                                 "doc_id int, text string")
+    got = sorted((r.doc_id, r.paragraph, r.licence) for r in licences.find_licences(rows, found).collect())
+    assert got == [(i, 1, name) for i, (name, _) in enumerate(notices)]

@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.session import run_folder, work_root
 
 BREAK = b"\xff"  # stands for the end of a piece; no UTF-8 text holds it
@@ -265,7 +266,7 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, inside: int
             .join(counts.toDF("lang", "rest", "r"), ["lang", "rest"]))
     score = F.expr("(2000000BD * cast(a as decimal(20, 0))) div (cast(l as decimal(20, 0)) + r)")
     lowest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("low"))
-    return lowest.join(totals, "lang").select(
+    return lowest.join(broadcast_if_small(totals), "lang").select(
         "lang", "phrase", "a", "low.l", "low.r", F.col("total").alias("n"), "low.score")
 
 

@@ -31,7 +31,7 @@ MARKER = "▁"
 LITERAL = "\udfff"  # stands for a marker that is part of the text; no valid text has it
 INFINITY = float("inf")
 FIRST_CHARACTER = 1 << 30
-REMEMBERED = 500_000  # parts that a task keeps the encodings of, and pairs of pieces
+REMEMBERED = 1_000_000  # parts that a task keeps the encodings of, and pairs of pieces
 
 
 class Transducer:
@@ -57,6 +57,12 @@ class Transducer:
             for character in piece:
                 node = node.setdefault(character, {})
             node[""] = number
+        self.numbers = {piece: number for piece, (number, _) in pieces.items()}
+        self.names, self.spelled = {number: piece for piece, number in self.numbers.items()}, frozenset(byte_ids)
+        ends: dict[str, set[int]] = {}
+        for piece in pieces:
+            ends.setdefault(piece[-1:], set()).add(len(piece))
+        self.sizes = {character: sorted(found, reverse=True) for character, found in ends.items()}
         # A marker starts a part unless pieces go on across it; so does a character that no longer piece holds.
         joined = {c for p in pieces if len(p) > 1 for c in p} - {MARKER}
         inner = any(MARKER in p.lstrip(MARKER) for p in pieces)
@@ -138,6 +144,36 @@ class Transducer:
             ids += reversed(token) if isinstance(token, tuple) else (token,)
         return tuple(reversed(ids))
 
+    def path_from_start(self, part: str) -> tuple[int, ...]:
+        """As ``shortest_path``, for byte-pair models and short parts.
+
+        Only one piece can come last, and what leads to it is the path of a shorter
+        part, which many parts share. So the search goes backwards and remembers.
+        """
+        found = self.known.get(part)
+        if found is not None:
+            return found
+        n, neighbours = len(part), self.neighbours
+        for size in self.sizes.get(part[-1], ()):
+            number = self.numbers.get(part[n - size:]) if size <= n else None
+            if number is None:
+                continue
+            before = self.path_from_start(part[:n - size]) if size < n else ()
+            last = before[-1] if before else 0
+            if last in self.spelled:
+                last = FIRST_CHARACTER + ord(part[n - size - 1])
+            fits = neighbours.get(last << 32 | number)
+            if fits is None:
+                left = self.names.get(last) or part[n - size - 1:n - size]
+                fits = neighbours[last << 32 | number] = self.side_by_side(left if before else "", part[n - size:])
+            if fits:
+                found = (*before, number)
+                break
+        else:
+            found = (self.path_from_start(part[:-1]) if n > 1 else ()) + self._spell(part[-1])
+        self.known[part] = found
+        return found
+
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a text; null and empty texts have none."""
         known, ids = self.known, []
@@ -149,9 +185,12 @@ class Transducer:
                 if len(known) + len(self.neighbours) >= REMEMBERED:
                     known.clear()
                     self.neighbours.clear()
-                found = self.shortest_path(part)
-                if len(part) <= 40:
-                    known[part] = found
+                if len(part) > 40:
+                    found = self.shortest_path(part)
+                elif self.ranks is not None:
+                    found = self.path_from_start(part)
+                else:
+                    found = known[part] = self.shortest_path(part)
             ids += found
         return ids
 

@@ -149,8 +149,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(F.col("doc_id").cast("string"), "toxic", "text")
-            .mapInArrow(hashed, "doc_id string, toxic int, terms array<bigint>").orderBy("doc_id", "toxic").toPandas())
-    return train([np.array(terms, np.uint32) for terms in rows["terms"]], list(rows["toxic"]))
+            .mapInArrow(hashed, "doc_id string, toxic int, terms array<bigint>").orderBy("doc_id", "toxic")
+            .select("toxic", "terms").toArrow())
+    distinct = [row.values.to_numpy().astype(np.uint32) for row in rows["terms"]]
+    return train(distinct, rows["toxic"].to_pylist())
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

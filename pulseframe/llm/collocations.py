@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -39,7 +40,7 @@ _PLAIN = bytes.maketrans(ascii_uppercase.encode() + b"\t" + _ENDS,
 SEED = 42  # that of Spark's own xxhash64
 REMEMBERED = 200_000  # distinct words that a task keeps in memory
 MOST_BITS = 27  # the table of frequent phrases has at most 2 ** 27 bits
-TEXTS = 2048  # texts that a task joins at once
+TEXTS = 1024  # texts that a task joins at once
 RELATION = "step array<int>, phrase array<bigint>"
 
 
@@ -198,6 +199,18 @@ def longer_occurrences(relation: DataFrame, frequent: Frequent) -> DataFrame:
     return relation.mapInArrow(each, RELATION)
 
 
+@contextmanager
+def _fewer_texts_at_once(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand Python tasks ``rows`` texts at a time, which bounds their memory; the session's setting comes back after."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words with at least ``least`` occurrences, and each language's number of words.
 
@@ -245,7 +258,8 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, inside: int
 
     Columns: lang, phrase, a, l, r, n (all words of the language) and score.
     """
-    found, totals = frequent_phrases(docs, longest, least)
+    with _fewer_texts_at_once(docs.sparkSession):
+        found, totals = frequent_phrases(docs, longest, least)
     every = found.select("lang", F.array_join("words", " ").alias("phrase"), "words", "n")
 
     def part(first, length) -> Column:

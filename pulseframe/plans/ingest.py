@@ -43,9 +43,9 @@ def ingest_landing(spark: SparkSession, landing_dir: str, tables_dir: str) -> di
     }
     counts = {}
     for name, df in outputs.items():
-        path = tables.table_path(tables_dir, name)
-        df.withColumn("run", F.lit(0)).write.mode("overwrite").partitionBy("run").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
+        df.withColumn("run", F.lit(0)).write.mode("overwrite").partitionBy("run").parquet(
+            tables.table_path(tables_dir, name))
+        counts[name] = tables.read_table(spark, tables_dir, name).count()
     return counts
 
 

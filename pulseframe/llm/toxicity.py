@@ -67,7 +67,7 @@ def telling_pairs(owner: np.ndarray, places: np.ndarray, y: np.ndarray, errors:
         bad = held[y[start:start + 1024] == 1]
         toxic += bad.T @ bad
     share = toxic.diagonal() / np.maximum(seen.diagonal(), 1)
-    expected = np.clip(share[:, None] + share[None, :] - y.mean(), 0.02, 0.98)
+    expected = np.clip(share[:, None] + share[None, :] - float(y.mean()), 0.02, 0.98)
     off = _errors(toxic, seen, expected)
     off[seen < least] = 0
     np.fill_diagonal(off, 0)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pulseframe.functions import columns as C
 from pulseframe.functions import vocab
-from pulseframe.operators import asof, identities, regimens, sequences, vitals
+from pulseframe.operators import asof, identities, profiles, regimens, sequences, vitals
+from pulseframe.operators.overlaps import STEP_COUNT
 from pulseframe.plans import sqlparts as S
 from pulseframe.sources import tables
 
@@ -84,6 +85,17 @@ FROM r
 """
 
 
+def day_profiles(spark: SparkSession, tables_dir: str, count: int = 4) -> DataFrame:
+    """Days grouped by the hours in which people walk: early, late or evenly active, say."""
+    end = C.local_time("end_date")
+    steps = (tables.current_records(spark, tables_dir, kinds=[STEP_COUNT])
+             .where(C.record_kind("type") == STEP_COUNT)
+             .select("subject_id", end.alias("end"), C.number("value").alias("steps"))
+             .where("steps > 0 and end is not null")
+             .select("subject_id", F.to_date("end").alias("day"), F.hour("end").alias("hour"), "steps"))
+    return profiles.day_profiles(profiles.day_shapes(steps), count)
+
+
 def linked_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People who are present under two subject ids, in all archives and those of the later sign-up."""
     records, signup = (tables.read_table(spark, tables_dir, name) for name in ("raw_records", "signup_records"))

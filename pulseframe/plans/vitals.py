@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulseframe.functions import columns as C
 from pulseframe.functions import vocab
 from pulseframe.operators import clean as clean_ops
-from pulseframe.operators import vitals
+from pulseframe.operators import rollups, vitals
 from pulseframe.plans import sqlparts as S
 from pulseframe.plans.summary import cleaned_readings
+from pulseframe.session import run_folder
 from pulseframe.sources import tables
 
 
@@ -168,3 +174,34 @@ SELECT subject_id, kind, day, value, n, q1, q2, q3,
        CASE WHEN n >= 7 THEN value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1) END AS unusual
 FROM based
 """
+
+
+HEART_KINDS = (vitals.HEART_RATE, vocab.RESTING_HEART_RATE, vitals.HRV)
+
+
+def store_daily_summaries(spark: SparkSession, tables_dir: str, location: str, since: dt.date | None = None,
+                          kinds: Sequence[str] = HEART_KINDS) -> None:
+    """Summarise the readings of every subject's current export by day, in a table under ``location``.
+
+    With ``since`` only raw rows that end on that day or later are read, and only the
+    summaries of those days are written; all earlier days stay as they are.
+    """
+    rows = (tables.current_records(spark, tables_dir, since=since, kinds=kinds)
+            .select("subject_id", C.record_kind("type").alias("kind"), C.local_date("end_date").alias("day"),
+                    C.number("value").alias("value"))
+            .where(F.col("kind").isin(*kinds) & F.col("value").isNotNull() & F.col("day").isNotNull()))
+    if since:
+        rows = rows.where(F.col("day") >= F.lit(since))
+    (rollups.daily_summaries(rows).hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(location))
+
+
+def read_daily_summaries(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(rollups.DAILY_SUMMARY).parquet(location)
+
+
+def vitals_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly and monthly quartiles of heart readings, per person and for everybody, from daily summaries."""
+    location = run_folder(spark, "daily_summaries")
+    store_daily_summaries(spark, tables_dir, location)
+    return rollups.period_quartiles(read_daily_summaries(spark, location))

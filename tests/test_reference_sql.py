@@ -11,11 +11,11 @@ import os
 import oracle
 import pytest
 
-from pulseframe.plans import activity, erasure, habits, incremental, landing, overlaps, refresh, summary, vitals
+from pulseframe.plans import activity, erasure, figures, habits, incremental, landing, overlaps, refresh, summary, vitals
 from pulseframe.streaming import jobs as streams
 from pulseframe.streaming import silences
 
-MODULES = (summary, landing, activity, vitals, overlaps, incremental, erasure, refresh, streams, habits, silences)
+MODULES = (summary, landing, activity, vitals, overlaps, incremental, erasure, refresh, streams, habits, figures, silences)
 
 
 def _pairs():

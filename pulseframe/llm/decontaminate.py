@@ -8,8 +8,8 @@ of ``window`` consecutive words of an item. An item of fewer words counts as one
 passage of its own length.
 
 Only DataFrame expressions are used. The fingerprints of documents are first
-tested against a table of the benchmark's (of fixed size, whatever the
-benchmark's), so that few rows reach the join. That join and the grouping by
+tested against a table of the benchmark's, whose size follows their number, so
+that few rows reach the join. That join and the grouping by
 document are the only shuffles, and neither carries texts.
 """
 
@@ -22,29 +22,32 @@ from pulseframe.llm.winnowing import hash_of, let, position_of, winnow, words_of
 from pulseframe.operators.joins import broadcast_if_small
 from pulseframe.session import work_root
 
-SLOTS = 1 << 17  # places of a key table
+LEAST_BITS, MOST_BITS = 17, 25  # a key table has 2 ** 17 to 2 ** 25 places, of one byte each
+KEY_BITS = 34  # those of a fingerprint's hash
 
 
 class KeyTable:
-    """Tells which keys are surely absent from a column ``key``, by a table of fixed size.
+    """Tells which keys are surely absent from a column ``key``, by a table of marks.
 
-    Each key marks two of ``SLOTS`` places. The table comes back as a few
-    bitmaps and is used as a constant of one byte a place. Other keys may pass
-    as well (the more the larger the benchmark), so a join has to follow.
+    Each key marks two places, of which there are at least 16 a key, so at most
+    about 2 % of other keys pass. Beyond two million keys the table stays at its
+    largest size and more of them do. A join has to follow in any case. The table
+    comes back as bitmaps and is used as a constant.
     """
 
     def __init__(self, keys: DataFrame):
+        self.bits = min(MOST_BITS, max(LEAST_BITS, (16 * keys.count() - 1).bit_length()))
         slot = F.explode(F.array(*[p + 1 for p in self._places(F.col("key"))]))
         maps = (keys.select(slot.alias("slot"))
                 .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
         found = {row.bucket: row.bits for row in maps}
-        bits = b"".join(found.get(b, bytes(4096)) for b in range(1, SLOTS // 32768 + 1))
+        bits = b"".join(found.get(b, bytes(4096)) for b in range(1, (1 << self.bits) // 32768 + 1))
         self.marks = F.lit(bytes(byte >> j & 1 for byte in bits for j in range(8)))
 
-    @staticmethod
-    def _places(key: Column) -> tuple[Column, Column]:
-        return key.bitwiseAND(SLOTS - 1), F.shiftright(key, 17).bitwiseAND(SLOTS - 1)
+    def _places(self, key: Column) -> tuple[Column, Column]:
+        last = (1 << self.bits) - 1
+        return key.bitwiseAND(last), F.shiftright(key, KEY_BITS - self.bits).bitwiseAND(last)
 
     def may_have(self, key: Column) -> Column:
         one, two = (F.substring(self.marks, p.cast("int") + 1, F.lit(1)) == F.lit(b"\x01") for p in self._places(key))

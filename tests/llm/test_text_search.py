@@ -175,3 +175,12 @@ def test_neighbouring_licences_and_wrapped_notices(spark):
                                  "doc_id int, text string")
     got = sorted((r.doc_id, r.paragraph, r.licence) for r in licences.find_licences(rows, found).collect())
     assert got == [(i, 1, name) for i, (name, _) in enumerate(notices)]
+
+
+@pytest.mark.parametrize("count", [0, 1, 40_000])
+def test_key_table_grows_with_the_keys(spark, count):
+    hashes = spark.range(count + 20_000).select("id", winnowing.hash_of(F.xxhash64("id")).alias("key"))
+    table = decontaminate.KeyTable(hashes.where(F.col("id") < count).select("key"))
+    passed = hashes.where(table.may_have(F.col("key")))
+    assert passed.where(F.col("id") < count).count() == count
+    assert passed.where(F.col("id") >= count).count() < 0.03 * 20_000

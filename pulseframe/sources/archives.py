@@ -4,7 +4,7 @@ An archive is ``<landing>/<subject_id>/export*.zip`` holding the member
 ``apple_health_export/export.xml``. Listing uses Spark's ``binaryFile`` source
 with only path, time and size selected, so file contents are never read on the
 driver. Parsing is a ``mapInArrow`` over archive paths: each task opens its
-archives from shared storage, streams the XML with ``iterparse`` and yields
+archives from shared storage, streams the XML through a parser and yields
 bounded Arrow batches, so memory per task stays flat however large an export
 is. A zip member cannot be split, so parallelism is across archives.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, urlparse
 from xml.etree import ElementTree
 
@@ -51,7 +51,14 @@ ARCHIVE_INFO_SCHEMA = T.StructType([
     T.StructField("export_id", T.LongType()), T.StructField("members", T.ArrayType(T.StringType())),
     T.StructField("export_date", T.StringType()), T.StructField("locale", T.StringType())])
 
+ARROW_SCHEMA = pa.schema(
+    [("export_id", pa.int64()), ("subject_id", pa.string()), ("tag", pa.string()), ("parent_tag", pa.string())]
+    + [(c, pa.string()) for c in _TEXT_COLUMNS]
+    + [("statistics", pa.list_(pa.struct([(f.name, pa.string()) for f in STAT_STRUCT.fields]))),
+       ("metadata", pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])))])
+
 BATCH_ROWS = 8192
+READ_BYTES = 1 << 18
 
 # What reading a truncated or otherwise broken archive raises; failing storage is not among it.
 DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, KeyError, NotImplementedError)
@@ -87,74 +94,90 @@ def _open(path: str):
     return files.open_input_file(name)
 
 
-def _attrs(elem, names) -> dict:
-    return {col: elem.get(attr) for col, attr in names}
-
-
-def iter_elements(path: str, member: str = vocab.DOCUMENT_MEMBER) -> Iterator[dict]:
-    """Stream one archive's document, yielding dicts for top-level Record and Workout elements.
+class _Rows:
+    """Takes the elements of one archive's document from the parser and hands them out as Arrow batches.
 
     Only direct children of the root count, plus Records nested one level down
-    (reported with their parent's tag). Elements are cleared once read, so
-    memory does not grow with the document. Malformed XML raises.
+    (reported with their parent's tag).
     """
-    with _open(path) as file, zipfile.ZipFile(file) as zf, zf.open(member) as fh:
-        depth = 0
-        stack: list[str] = []
-        root = None
-        for event, elem in ElementTree.iterparse(fh, events=("start", "end")):
-            if event == "start":
-                if root is None:
-                    root = elem
-                stack.append(elem.tag)
-                depth += 1
-                continue
-            depth -= 1
-            stack.pop()
-            if depth == 1 and elem.tag == "Record":
-                yield {"tag": "Record", "parent_tag": None, **_attrs(elem, RECORD_ATTRS)}
-            elif depth == 1 and elem.tag == "Workout":
-                stats = [_attrs(c, STAT_ATTRS) for c in elem if c.tag == "WorkoutStatistics"]
-                meta = [{"key": c.get("key"), "value": c.get("value")} for c in elem if c.tag == "MetadataEntry"]
-                yield {"tag": "Workout", "parent_tag": None, **_attrs(elem, WORKOUT_ATTRS),
-                       "statistics": stats, "metadata": meta}
-            elif depth == 2 and elem.tag == "Record":
-                yield {"tag": "Record", "parent_tag": stack[-1], **_attrs(elem, RECORD_ATTRS)}
-                continue
-            if depth == 1:
-                elem.clear()
-                root.clear()
-
-
-def _elements(path: str, member: str, mark_damaged: bool) -> Iterator[dict]:
-    """Elements of one archive; with ``mark_damaged`` a broken one ends with an element ``Damaged``."""
+
+    def __init__(self, archive: dict):
+        self.archive = archive
+        self.depth = 0
+        self.parent = ""
+        self.records: list[tuple[str | None, dict]] = []
+        self.workouts: list[tuple[dict, list[dict], list[dict]]] = []
+
+    def start(self, tag: str, attrs: dict) -> None:
+        depth = self.depth
+        self.depth = depth + 1
+        if depth == 1:
+            self.parent = tag
+            if tag == "Record":
+                self.records.append((None, attrs))
+            elif tag == "Workout":
+                self.workouts.append((attrs, [], []))
+        elif depth == 2:
+            if tag == "Record":
+                self.records.append((self.parent, attrs))
+            elif self.parent == "Workout" and tag == "WorkoutStatistics":
+                self.workouts[-1][1].append({col: attrs.get(attr) for col, attr in STAT_ATTRS})
+            elif self.parent == "Workout" and tag == "MetadataEntry":
+                self.workouts[-1][2].append({"key": attrs.get("key"), "value": attrs.get("value")})
+
+    def end(self, tag: str) -> None:
+        self.depth -= 1
+
+    def __len__(self) -> int:
+        return len(self.records) + len(self.workouts)
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """What has come since the last call; a workout that may go on waits for the next one."""
+        complete = len(self.workouts) - (self.depth > 1)
+        records, workouts = self.records, self.workouts[:max(0, complete)]
+        self.records, self.workouts = [], self.workouts[max(0, complete):]
+        if records:
+            parents, attrs = zip(*records, strict=True)
+            yield self.batch("Record", attrs, RECORD_ATTRS, parent_tag=parents)
+        if workouts:
+            attrs, statistics, metadata = zip(*workouts, strict=True)
+            yield self.batch("Workout", attrs, WORKOUT_ATTRS, statistics=statistics, metadata=metadata)
+
+    def batch(self, tag: str, attrs: Sequence[dict], names: Sequence[tuple[str, str]], **more) -> pa.RecordBatch:
+        n = len(attrs)
+        columns = {"export_id": [self.archive["export_id"]] * n, "subject_id": [self.archive["subject_id"]] * n,
+                   "tag": [tag] * n, "statistics": [[]] * n, "metadata": [[]] * n, **more}
+        columns |= {col: [a.get(attr) for a in attrs] for col, attr in names}
+        return pa.record_batch([pa.array(columns[field.name], field.type) if field.name in columns
+                                else pa.nulls(n, field.type) for field in ARROW_SCHEMA], schema=ARROW_SCHEMA)
+
+
+def _archive_batches(archive: dict, member: str, mark_damaged: bool) -> Iterator[pa.RecordBatch]:
+    """Elements of one archive; with ``mark_damaged`` a broken one ends with an element ``Damaged``.
+
+    No element is kept once its batch is out, so memory does not grow with the document.
+    """
+    rows = _Rows(archive)
     try:
-        yield from iter_elements(path, member)
+        with _open(archive["path"]) as file, zipfile.ZipFile(file) as zf, zf.open(member) as document:
+            parser = ElementTree.XMLParser(target=rows)
+            while text := document.read(READ_BYTES):
+                parser.feed(text)
+                if len(rows) >= BATCH_ROWS:
+                    yield from rows.batches()
+            parser.close()
     except DAMAGE:
         if not mark_damaged:
             raise
-        yield {"tag": DAMAGED}
+        yield rows.batch(DAMAGED, [{}], ())
+    else:
+        yield from rows.batches()
 
 
 def _scan_batches(batches: Iterator[pa.RecordBatch], member: str, mark_damaged: bool) -> Iterator[pa.RecordBatch]:
-    arrow_schema = pa.schema([
-        ("export_id", pa.int64()), ("subject_id", pa.string()), ("tag", pa.string()), ("parent_tag", pa.string())]
-        + [(c, pa.string()) for c in _TEXT_COLUMNS]
-        + [("statistics", pa.list_(pa.struct([(f.name, pa.string()) for f in STAT_STRUCT.fields]))),
-           ("metadata", pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])))])
     for batch in batches:
-        for row in batch.to_pylist():
-            rows: list[dict] = []
-            for el in _elements(row["path"], member, mark_damaged):
-                el["export_id"], el["subject_id"] = row["export_id"], row["subject_id"]
-                el.setdefault("statistics", [])
-                el.setdefault("metadata", [])
-                rows.append(el)
-                if len(rows) >= BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+        for archive in batch.to_pylist():
+            yield from _archive_batches(archive, member, mark_damaged)
 
 
 def scan_archives(archives: DataFrame, member: str = vocab.DOCUMENT_MEMBER,
@@ -165,8 +188,8 @@ def scan_archives(archives: DataFrame, member: str = vocab.DOCUMENT_MEMBER,
     the largest archive, not the whole landing area, sets the run time.
     Archives without the member must be filtered out first (see
     ``archive_info``). A truncated document fails the task or, with
-    ``mark_damaged``, adds a row with the tag ``Damaged`` after the elements that
-    could be read.
+    ``mark_damaged``, adds a row with the tag ``Damaged`` after elements that could
+    be read.
     """
     paths = archives.select("export_id", "subject_id", "path")
     n = partitions or max(1, paths.sparkSession.sparkContext.defaultParallelism)

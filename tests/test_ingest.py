@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from pulseframe.plans import ingest
-from pulseframe.sources import tables
+from pulseframe.sources import archives, tables
 
 DOCUMENT = "apple_health_export/export.xml"
 RECORD = '<Record type="HKQuantityTypeIdentifierStepCount" value="{}" endDate="2025-01-01 10:00:00 +0000"/>'
@@ -51,3 +52,22 @@ def test_runs_add_only_new_archives(spark, tmp_path, monkeypatch):
     assert before.items() <= files(target).items()
     values = sorted(r.value for r in tables.read_table(spark, target, "raw_records").collect())
     assert values == ["1", "2", "4", "4"]
+
+
+def test_scan_hands_rows_out_while_it_reads(tmp_path, monkeypatch):
+    """Whatever the size of the pieces read, each element is whole and in one batch of few rows."""
+    monkeypatch.setattr(archives, "READ_BYTES", 50)
+    monkeypatch.setattr(archives, "BATCH_ROWS", 2)
+    text = ("<HealthData>" + RECORD.format(1) * 3 + '<Workout duration="5"><MetadataEntry key="k" value="&lt;"/>'
+            + RECORD.format(2) + '<WorkoutStatistics sum="7"/></Workout>' + f"<Correlation>{RECORD.format(3)}</Correlation>"
+            + '<Other><Deep><Record value="9"/></Deep></Other></HealthData>')
+    with zipfile.ZipFile(tmp_path / "export.zip", "w") as archive:
+        archive.writestr(DOCUMENT, text)
+    path = pa.RecordBatch.from_pylist([{"export_id": 1, "subject_id": "a", "path": str(tmp_path / "export.zip")}])
+    batches = list(archives._scan_batches(iter([path]), DOCUMENT, False))
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    assert max(map(len, batches)) <= 3
+    assert [(r["parent_tag"], r["value"]) for r in rows if r["tag"] == "Record"] == [
+        (None, "1"), (None, "1"), (None, "1"), ("Workout", "2"), ("Correlation", "3")]
+    (workout,) = [r for r in rows if r["tag"] == "Workout"]
+    assert workout["metadata"] == [{"key": "k", "value": "<"}] and [s["sum"] for s in workout["statistics"]] == ["7"]

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import sys
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +20,9 @@ from pulseframe.functions import vocab
 STEP_COUNT = "StepCount"
 SOURCE_PRIORITY = ("Watch", "Phone")
 DAY_SECONDS = 86400
+BATCH_ROWS = 8192
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def uncovered(spans: Iterable[tuple[int, int]]) -> list[int | None]:
@@ -38,6 +46,31 @@ def _day_parts(start: str, end: str) -> Column:
     return F.sequence(F.floor(F.col(start) / DAY_SECONDS), F.floor(F.col(end) / DAY_SECONDS))
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Steps that readings count for, by person, UTC day and local day.
+
+    Readings (subject_id, part, day, s, e, v) come person by person and part by
+    part, those that count first ahead.
+    """
+    schema = pa.schema([("subject_id", pa.string()), ("day", pa.date32()), ("steps", pa.float64())])
+    rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns), strict=True) for batch in batches)
+    found = []
+    for (subject, part), group in groupby(rows, itemgetter(0, 1)):
+        readings, low = list(group), part * DAY_SECONDS
+        free = uncovered((max(s, low), min(e, low + DAY_SECONDS)) for *_, s, e, _ in readings)
+        steps: dict[dt.date, float] = {}
+        for (_, _, day, s, e, value), seconds in zip(readings, free, strict=True):
+            # Readings that count for nothing still give their day a row.
+            counts = value * (seconds / (e - s)) if seconds else value if seconds == 0 and s == e else 0.0
+            steps[day] = steps.get(day, 0.0) + counts
+        found += [(subject, day, total) for day, total in steps.items()]
+        if len(found) >= BATCH_ROWS:
+            yield pa.record_batch(list(zip(*found, strict=True)), schema=schema)
+            found = []
+    if found:
+        yield pa.record_batch(list(zip(*found, strict=True)), schema=schema)
+
+
 def step_totals(records: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
     """Daily steps per subject from raw top-level ``records``, overlapping readings counted once.
 
@@ -54,22 +87,11 @@ def step_totals(records: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -
                 .where("s <= e AND v IS NOT NULL").distinct())
     place = F.coalesce(F.array_position(F.array(*map(F.lit, priority)), F.col("source_name")), F.lit(0))
     place = F.when(F.col("source_name").isNull(), len(priority) + 2).when(place == 0, len(priority) + 1).otherwise(place)
-    parts = readings.withColumn("place", place.cast("int")).withColumn(
-        "part", F.explode(_day_parts("s", "e")))
-
-    def counted(rows: pd.DataFrame) -> pd.DataFrame:
-        # Python's sort is stable, so the last key sorted by is the first that counts.
-        order = sorted(rows.itertuples(index=False), key=lambda r: r.end_date, reverse=True)
-        order.sort(key=lambda r: (r.e, r.v), reverse=True)
-        order.sort(key=lambda r: (r.place, (r.source_name or "").encode(), r.s))
-        low = int(rows["part"].iloc[0]) * DAY_SECONDS
-        free = uncovered((max(r.s, low), min(r.e, low + DAY_SECONDS)) for r in order)
-        shares = [0.0 if f is None else 1.0 if r.s == r.e else f / (r.e - r.s) for r, f in zip(order, free, strict=True)]
-        return pd.DataFrame({"subject_id": [r.subject_id for r in order], "day": [r.day for r in order],
-                             "steps": [r.v * share for r, share in zip(order, shares, strict=True)]}
-                            ).groupby(["subject_id", "day"], as_index=False).sum()
-
-    return (parts.groupBy("subject_id", "part").applyInPandas(counted, "subject_id string, day date, steps double")
+    parts = readings.withColumn("part", F.explode(_day_parts("s", "e"))).repartition("subject_id", "part")
+    ranked = parts.sortWithinPartitions("subject_id", "part", place, "source_name", "s", F.desc("e"), F.desc("v"),
+                                        F.desc("end_date"))
+    return (ranked.select("subject_id", "part", "day", "s", "e", "v")
+            .mapInArrow(_counted, "subject_id string, day date, steps double")
             .groupBy("subject_id", "day").agg(F.sum("steps").alias("steps")))
 
 

@@ -16,7 +16,7 @@ def step_totals_by_source_priority(spark: SparkSession, tables_dir: str) -> Data
 
 
 STEP_TOTALS_BY_SOURCE_PRIORITY_SQL = S.WITH + f"""
-, readings AS (
+, step_readings AS (
   SELECT DISTINCT subject_id, source_name, {S.secs('start_date')} AS s, {S.secs('end_date')} AS e, end_date,
          {S.local('end_date')}::DATE AS day, {S.num('value')} AS v
   FROM cur_records
@@ -26,7 +26,7 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY
       CASE source_name WHEN 'Watch' THEN 1 WHEN 'Phone' THEN 2 ELSE 3 END, source_name NULLS LAST,
       s, e DESC, v DESC, end_date DESC) AS place
-  FROM readings),
+  FROM step_readings),
 points AS (SELECT subject_id, s AS t FROM ranked UNION SELECT subject_id, e FROM ranked),
 pieces AS (SELECT subject_id, t AS a, lead(t) OVER (PARTITION BY subject_id ORDER BY t) AS b FROM points),
 owned AS (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -36,6 +37,17 @@ def test_steps_of_the_preferred_source_count(spark):
     assert overlaps.step_totals(spark.createDataFrame([], COLUMNS)).count() == 0
 
 
+def test_one_python_call_counts_the_steps_of_many_days():
+    """Days may be split over batches; those with readings that count for nothing are there too."""
+    day = dt.date(1970, 1, 1)
+    rows = [{"subject_id": f"p{i // 3}", "part": 0, "day": day, "s": 0, "e": 10 * (i % 3), "v": 6.0} for i in range(30)]
+    rows.append({"subject_id": "q", "part": 1, "day": day, "s": 0, "e": 86400, "v": float("inf")})
+    batches = (pa.RecordBatch.from_pylist(rows[i:i + 4]) for i in range(0, len(rows), 4))
+    (found,) = overlaps._counted(batches)
+    assert [tuple(r.values()) for r in found.to_pylist()] == [
+        *((f"p{i}", day, 6.0 + 6.0 + 3.0) for i in range(10)), ("q", day, 0.0)]
+
+
 def test_heart_rate_sample_lasts_past_midnight_until_the_next(spark):
     rows = [_reading("Watch", "23:58:00", "23:58:00", "130", "HeartRate"),
             _reading("Watch", "00:01:00", "00:01:00", "100", "HeartRate", "2025-01-06"),

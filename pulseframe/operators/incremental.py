@@ -94,29 +94,24 @@ def changed_workout_days(raw_workouts: DataFrame, roles: DataFrame) -> DataFrame
     return per_row.where(F.col("_o") != F.col("_n")).select("subject_id", "day").distinct()
 
 
-def record_history(raw_records: DataFrame, archives: DataFrame) -> DataFrame:
-    """Distinct records (exact text of the identity columns) with copies, archives and first archive.
+def merge_history(history: DataFrame, raw_records: DataFrame, archives: DataFrame) -> DataFrame:
+    """A history of distinct records (exact text of the identity columns, nulls equal) with those of more archives.
 
-    ``archives``: export_id and modification_time of the archives read.
+    ``raw_records`` are the records of ``archives`` (export_id, modification_time),
+    none of which the history holds yet. Copies and archive counts add up; the
+    first archive is the earliest one. Rows are dealt out by the identity columns
+    once, which serves both groupings and leaves them in that order.
     """
-    tagged = join_small(raw_records, archives.select("export_id", "modification_time"), "export_id")
-    first = F.min(F.struct("modification_time", "export_id"))
-    return tagged.groupBy(*HISTORY_KEYS).agg(
-        F.count(F.lit(1)).alias("copies"), F.count_distinct("export_id").alias("archives"),
-        first["modification_time"].alias("first_modified"), first["export_id"].alias("first_export_id"))
-
-
-def merge_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine a history with the history of archives not read before (null-safe keys).
-
-    Copies and archive counts add up; the first archive is the earlier one. A
-    union + group-by, so both sides shuffle once on the keys.
-    """
-    both = history.unionByName(batch)
-    first = F.min(F.struct("first_modified", "first_export_id"))
-    return both.groupBy(*HISTORY_KEYS).agg(
-        F.sum("copies").cast("long").alias("copies"), F.sum("archives").cast("long").alias("archives"),
-        first["first_modified"].alias("first_modified"), first["first_export_id"].alias("first_export_id"))
+    first = F.struct("first_modified", "first_export_id")
+    new = join_small(raw_records, archives.select("export_id", "modification_time"), "export_id").select(
+        *HISTORY_KEYS, F.lit(1).cast("long").alias("copies"), F.lit(1).cast("long").alias("archives"),
+        F.col("modification_time").alias("first_modified"), F.col("export_id").alias("first_export_id"), "export_id")
+    rows = history.withColumn("export_id", F.lit(None).cast("long")).unionByName(new).repartition(*HISTORY_KEYS)
+    per_archive = rows.groupBy(*HISTORY_KEYS, "export_id").agg(
+        F.sum("copies").alias("copies"), F.max("archives").alias("archives"), F.min(first).alias("first"))
+    return per_archive.groupBy(*HISTORY_KEYS).agg(
+        F.sum("copies").alias("copies"), F.sum("archives").alias("archives"), F.min("first").alias("first")).select(
+        *HISTORY_KEYS, "copies", "archives", "first.first_modified", "first.first_export_id")
 
 
 def days_to_recompute(new_days: DataFrame, changed: DataFrame) -> DataFrame:

@@ -152,13 +152,12 @@ def merge_into_history(spark: SparkSession, tables_dir: str, history_location: s
     done = versions.read_current(spark, history_location, PROCESSED_SCHEMA, part="processed", fmt=fmt)
     todo = materialise(archives.select("export_id", "modification_time").join(done, "export_id", "left_anti"))
     raw = tables.read_table(spark, tables_dir, "raw_records").where(F.col("parent_tag").isNull())
-    batch = inc.record_history(tables.restrict_to(raw, tables.sized_archives(todo)), todo)
     history = versions.read_current(spark, history_location, HISTORY_SCHEMA, part="data", fmt=fmt)
-    merged = materialise(inc.merge_history(history, batch))
+    merged = inc.merge_history(history, raw, todo)
     processed = materialise(done.unionByName(todo.select("export_id")).distinct())
     versions.write_next(spark, history_location, {"data": merged, "processed": processed}, fmt,
                         {"data": ["subject_id"]})
-    return merged
+    return versions.read_current(spark, history_location, HISTORY_SCHEMA, part="data", fmt=fmt)
 
 
 def records_dedup_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

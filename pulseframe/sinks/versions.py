@@ -50,8 +50,7 @@ def write_next(spark: SparkSession, location: str, parts: dict[str | None, DataF
     """Write the next version of a table (one or more named parts) and commit it.
 
     Returns the version number and the rows written per part (observed during
-    the writes). The frames must not read the folder being written; callers
-    materialise merged results (``checkpoint``) first.
+    the writes). The frames may read the current version, which stays as it is.
     """
     version = (committed_version(spark, location) or 0) + 1
     rows = {}

@@ -7,7 +7,9 @@ import io
 import re
 
 from pulseframe.functions import vocab
-from pulseframe.plans import activity, summary
+from pulseframe.operators import incremental as inc
+from pulseframe.plans import activity, incremental, summary
+from pulseframe.sources import tables
 
 
 def formatted(df) -> str:
@@ -67,3 +69,11 @@ def test_single_kind_jobs_push_a_type_suffix_test(spark, sf0001):
     assert "StringEndsWith(type,VO2Max)" in text
     text = formatted(plans.daily_calories(spark, sf0001))
     assert "StringEndsWith(type,ActiveEnergyBurned)" in text and "GreaterThanOrEqual(end_date,2023-12-31)" in text
+
+
+def test_record_history_is_dealt_out_and_sorted_once(spark, sf0001):
+    raw, archives = (tables.read_table(spark, sf0001, name) for name in ("raw_records", "exports"))
+    merged = inc.merge_history(spark.createDataFrame([], incremental.HISTORY_SCHEMA), raw, archives)
+    tree = formatted(merged.sortWithinPartitions("subject_id")).split("\n\n")[0]
+    assert len(re.findall(r"[-+:\s]Exchange \(", tree)) == 1
+    assert len(re.findall(r"[-+:\s]Sort \(", tree)) == 1

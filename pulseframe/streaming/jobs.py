@@ -14,7 +14,8 @@ repeatedly, or with a processing-time trigger, it runs continuously.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pulseframe.functions import vocab
 from pulseframe.operators import clean as clean_ops
 from pulseframe.plans import incremental
 from pulseframe.plans import sqlparts as S
-from pulseframe.session import materialise, run_folder
+from pulseframe.session import SESSION_DEFAULTS, materialise, run_folder
 from pulseframe.sources import tables
 from pulseframe.streaming import changelog
 
@@ -35,6 +36,9 @@ WORKOUT_STREAM_COLUMNS = ("subject_id", "export_id", "workout_activity_type", "d
                           "distance_walking_running", "elevation_ascended", "start_date", "end_date")
 
 
+STATE_SETTINGS = {name: value for name, value in SESSION_DEFAULTS.items() if ".stateStore." in name}
+
+
 def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """An append-only stream of one landing table under ``source_dir``: single files or folders of part files."""
     reader = spark.readStream.schema(tables.SCHEMAS[name])
@@ -49,10 +53,32 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in here keep what they remember on disk, in bounded memory, whatever the session's settings.
+
+    A stream takes the settings over when it starts; one that is resumed keeps
+    those it began with.
+    """
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def append_to_table(df: DataFrame, target: str, checkpoint: str) -> None:
     """Append a stream to a Parquet table, exactly once across restarts."""
-    _run(df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(target))
+    with state_on_disk(df.sparkSession):
+        query = (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start(target))
+    _run(query)
 
 
 def upsert_stream(df: DataFrame, keys: list[str], target: str, checkpoint: str,

@@ -112,3 +112,13 @@ def test_landing_stream_requests_refresh_only_for_changed_subjects(spark, sf0001
     assert _multiset(final.select(*want.columns)) == _multiset(want)
     newest_late = {r["subject_id"] for r in newer.to_pylist()}
     assert len(requested) == 2 and requested[1] == newest_late
+
+
+def test_seen_records_are_kept_on_disk(spark, sf0001, tmp_path):
+    """Also in a session that keeps state in memory, whose own setting stays as it was."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    jobs.append_to_table(jobs.distinct_records(jobs.read_stream(spark, sf0001, "raw_records")), str(tmp_path / "table"),
+                         str(tmp_path / "checkpoint"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get(name) == before

@@ -18,7 +18,8 @@ from pulseframe.functions import columns as C
 from pulseframe.functions import vocab
 from pulseframe.operators import clean as clean_ops
 from pulseframe.operators import daily as daily_ops
-from pulseframe.operators.joins import join_small
+from pulseframe.operators.joins import broadcast_if_small, join_small
+from pulseframe.session import materialise
 from pulseframe.sources import tables
 
 HISTORY_KEYS = tuple(tables.RECORD_IDENTITY)
@@ -61,11 +62,11 @@ def utc_date(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def changed_days(raw_records: DataFrame, roles: DataFrame) -> DataFrame:
-    """Days whose record multiset differs between each subject's old and new archive.
+def compared_days(raw_records: DataFrame, roles: DataFrame) -> DataFrame:
+    """Every day with records in a subject's old or new archive, and whether the record multisets differ.
 
     ``raw_records``: top-level raw rows; ``roles``: from :func:`archive_roles`.
-    Output: subject_id, day, rows_old, rows_new, late.
+    Output: subject_id, day, rows_old, rows_new, late, changed.
     """
     tagged = join_small(raw_records, roles.select("export_id", "role", "old_modified"), "export_id")
     day = clean_ops.record_day("end_date", "value")
@@ -77,10 +78,14 @@ def changed_days(raw_records: DataFrame, roles: DataFrame) -> DataFrame:
         F.max("old_modified").alias("_old_modified"))
     per_day = per_row.groupBy("subject_id", "day").agg(
         F.sum("_o").cast("long").alias("rows_old"), F.sum("_n").cast("long").alias("rows_new"),
-        F.max((F.col("_o") != F.col("_n")).cast("int")).alias("_changed"),
-        F.max("_old_modified").alias("_old_modified"))
-    return per_day.where(F.col("_changed") == 1).select(
-        "subject_id", "day", "rows_old", "rows_new", (F.col("day") < utc_date(F.col("_old_modified"))).alias("late"))
+        F.max(F.col("_o") != F.col("_n")).alias("changed"), F.max("_old_modified").alias("_old_modified"))
+    return per_day.select("subject_id", "day", "rows_old", "rows_new",
+                          (F.col("day") < utc_date(F.col("_old_modified"))).alias("late"), "changed")
+
+
+def changed_days(raw_records: DataFrame, roles: DataFrame) -> DataFrame:
+    """The :func:`compared_days` whose records differ."""
+    return compared_days(raw_records, roles).where("changed").drop("changed")
 
 
 def changed_workout_days(raw_workouts: DataFrame, roles: DataFrame) -> DataFrame:
@@ -146,7 +151,8 @@ def recompute_daily(records: DataFrame, workouts: DataFrame, touched: DataFrame,
     scope = (wanted.select("subject_id", "day")
              .unionByName(wanted.where(F.col("_next").isNotNull()).select("subject_id", F.col("_next").alias("day")))
              .distinct())
-    scope = scope.withColumnRenamed("day", "end_date")
+    # The days are few beside the records, which are then filtered where they are read.
+    scope = broadcast_if_small(materialise(scope.withColumnRenamed("day", "end_date")))
     rec = records.join(scope, ["subject_id", "end_date"], "left_semi")
     wk = workouts.join(scope, ["subject_id", "end_date"], "left_semi")
     summary = daily_ops.health_record(rec, wk, start)

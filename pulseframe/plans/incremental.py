@@ -232,15 +232,15 @@ def update_daily_summary(old_summary: DataFrame, raw_records: DataFrame, raw_wor
     the rest of ``old_summary`` is kept. ``raw_records`` are top-level rows.
     """
     new_ids = tables.sized_archives(roles.where(F.col("role") == "new").select("export_id", "subject_id"))
-    rec_days = inc.changed_days(raw_records, roles).select("subject_id", "day")
+    compared = materialise(inc.compared_days(raw_records, roles))
+    rec_days = compared.where("changed").select("subject_id", "day")
     wk_days = inc.changed_workout_days(raw_workouts, roles)
     changed = rec_days.unionByName(wk_days).distinct()
     records = clean_ops.clean_records(tables.restrict_to(raw_records, new_ids))
     workouts = clean_ops.clean_workouts(tables.restrict_to(raw_workouts, new_ids))
-    new_days = materialise(records.select("subject_id", F.col("end_date").alias("day"))
-                           .where(F.col("day") >= F.lit(start)).distinct())
+    new_days = compared.where((F.col("rows_new") > 0) & (F.col("day") >= F.lit(start))).select("subject_id", "day")
     touched = materialise(inc.days_to_recompute(new_days, changed))
-    recomputed = inc.recompute_daily(records, workouts, touched, new_days, start)
+    recomputed = materialise(inc.recompute_daily(records, workouts, touched, new_days, start))
     return inc.merge_daily(old_summary, recomputed, changed)
 
 

@@ -77,3 +77,11 @@ def test_record_history_is_dealt_out_and_sorted_once(spark, sf0001):
     tree = formatted(merged.sortWithinPartitions("subject_id")).split("\n\n")[0]
     assert len(re.findall(r"[-+:\s]Exchange \(", tree)) == 1
     assert len(re.findall(r"[-+:\s]Sort \(", tree)) == 1
+
+
+def test_days_to_recompute_filter_records_without_a_shuffle(spark, sf0001):
+    days = spark.createDataFrame([("a", None)], "subject_id string, day date")
+    records, workouts = summary.cleaned_records(spark, sf0001), summary.cleaned_workouts(spark, sf0001)
+    text = formatted(inc.recompute_daily(records, workouts, days, days)).split("\n\n")[0]
+    # Records and workouts each meet the current archives and the days.
+    assert text.count("BroadcastHashJoin LeftSemi") == 4

@@ -59,6 +59,7 @@ ARROW_SCHEMA = pa.schema(
 
 BATCH_ROWS = 8192
 READ_BYTES = 1 << 18
+TASKS_PER_SLOT = 8
 
 # What reading a truncated or otherwise broken archive raises; failing storage is not among it.
 DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, KeyError, NotImplementedError)
@@ -184,15 +185,15 @@ def scan_archives(archives: DataFrame, member: str = vocab.DOCUMENT_MEMBER,
                   partitions: int | None = None, mark_damaged: bool = False) -> DataFrame:
     """Parse archives (export_id, subject_id, path) into element rows (``ELEMENT_SCHEMA``).
 
-    Archives are spread one per task slot by repartitioning the path list, so
-    the largest archive, not the whole landing area, sets the run time.
+    The path list is dealt out to several tasks per slot, so that while one task
+    reads a large archive, the others go on with the rest.
     Archives without the member must be filtered out first (see
     ``archive_info``). A truncated document fails the task or, with
     ``mark_damaged``, adds a row with the tag ``Damaged`` after elements that could
     be read.
     """
     paths = archives.select("export_id", "subject_id", "path")
-    n = partitions or max(1, paths.sparkSession.sparkContext.defaultParallelism)
+    n = partitions or TASKS_PER_SLOT * max(1, paths.sparkSession.sparkContext.defaultParallelism)
     paths = paths.repartition(n, "export_id")
     return paths.mapInArrow(lambda it: _scan_batches(it, member, mark_damaged), ELEMENT_SCHEMA)
 

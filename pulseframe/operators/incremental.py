@@ -26,6 +26,8 @@ HISTORY_KEYS = tuple(tables.RECORD_IDENTITY)
 CHANGE_COLUMNS = ("type", "source_name", "unit", "start_date", "end_date", "value")
 WORKOUT_CHANGE_COLUMNS = ("workout_activity_type", "duration", "duration_unit", "source_name", "start_date",
                           "end_date", "statistics", "metadata")
+# Records, of some 500 bytes each, that one task of a merge sorts.
+ROWS_PER_TASK = 250_000
 
 
 def subjects_updated_since(exports: DataFrame, since: dt.datetime) -> DataFrame:
@@ -105,13 +107,15 @@ def merge_history(history: DataFrame, raw_records: DataFrame, archives: DataFram
     ``raw_records`` are the records of ``archives`` (export_id, modification_time),
     none of which the history holds yet. Copies and archive counts add up; the
     first archive is the earliest one. Rows are dealt out by the identity columns
-    once, which serves both groupings and leaves them in that order.
+    once, which serves both groupings and leaves them in that order. The number of
+    tasks follows the rows, so that each sorts its share in memory.
     """
     first = F.struct("first_modified", "first_export_id")
     new = join_small(raw_records, archives.select("export_id", "modification_time"), "export_id").select(
         *HISTORY_KEYS, F.lit(1).cast("long").alias("copies"), F.lit(1).cast("long").alias("archives"),
         F.col("modification_time").alias("first_modified"), F.col("export_id").alias("first_export_id"), "export_id")
-    rows = history.withColumn("export_id", F.lit(None).cast("long")).unionByName(new).repartition(*HISTORY_KEYS)
+    rows = history.withColumn("export_id", F.lit(None).cast("long")).unionByName(new)
+    rows = rows.repartition(1 + rows.count() // ROWS_PER_TASK, *HISTORY_KEYS)
     per_archive = rows.groupBy(*HISTORY_KEYS, "export_id").agg(
         F.sum("copies").alias("copies"), F.max("archives").alias("archives"), F.min(first).alias("first"))
     return per_archive.groupBy(*HISTORY_KEYS).agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pulseframe.operators import incremental as merging
 from pulseframe.plans import erasure, incremental, refresh
 from pulseframe.sinks import versions
 from pulseframe.sources import tables
@@ -25,3 +26,13 @@ def test_erased_people_are_in_no_table(spark, sf0001, tmp_path):
     for name in erasure.LANDED:
         one, other = (tables.read_table(spark, d, name) for d in (both, then))
         assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
+
+
+def test_history_is_merged_in_tasks_of_bounded_size(spark, sf0001, monkeypatch):
+    """Rows that compress well must not meet in one task because their shuffled bytes are few."""
+    monkeypatch.setattr(merging, "ROWS_PER_TASK", 500)
+    records = tables.read_table(spark, sf0001, "raw_records")
+    merged = merging.merge_history(spark.createDataFrame([], incremental.HISTORY_SCHEMA), records,
+                                   tables.read_table(spark, sf0001, "exports"))
+    sizes = [r["count"] for r in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= records.count() // 500 and max(sizes) < 1000

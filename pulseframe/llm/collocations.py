@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseframe.operators.joins import broadcast_if_small
-from pulseframe.session import run_folder, work_root
+from pulseframe.session import fewer_texts_at_once, run_folder, work_root
 
 BREAK = b"\xff"  # stands for the end of a piece; no UTF-8 text holds it
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -199,18 +198,6 @@ def longer_occurrences(relation: DataFrame, frequent: Frequent) -> DataFrame:
     return relation.mapInArrow(each, RELATION)
 
 
-@contextmanager
-def _fewer_texts_at_once(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Hand Python tasks ``rows`` texts at a time, which bounds their memory; the session's setting comes back after."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words with at least ``least`` occurrences, and each language's number of words.
 
@@ -258,7 +245,7 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, inside: int
 
     Columns: lang, phrase, a, l, r, n (all words of the language) and score.
     """
-    with _fewer_texts_at_once(docs.sparkSession):
+    with fewer_texts_at_once(docs.sparkSession):
         found, totals = frequent_phrases(docs, longest, least)
     every = found.select("lang", F.array_join("words", " ").alias("phrase"), "words", "n")
 

@@ -29,7 +29,7 @@ from pulseframe.llm.components import components
 from pulseframe.llm.terms import term_hashes
 from pulseframe.llm.winnowing import words_of
 from pulseframe.operators.joins import broadcast_if_small
-from pulseframe.session import work_root
+from pulseframe.session import fewer_texts_at_once, work_root
 
 KINDS = ("email", "ip", "card", "phone")
 GENERALISE, REMOVE = 0.8, 0.95  # disclosure from which a word is generalised or removed
@@ -227,9 +227,10 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """
     digest = F.sha2("text", 256)
     words = F.filter("spans", lambda s: ~s["kind"].isin(*KINDS))
-    found = (find_disclosures(docs.select(digest.alias("doc_id"), "text"))
-             .select(F.col("doc_id").alias("_digest"), words.alias("_words")).where(F.size("_words") > 0)
-             .dropDuplicates(["_digest"]).checkpoint())
+    with fewer_texts_at_once(docs.sparkSession):
+        found = (find_disclosures(docs.select(digest.alias("doc_id"), "text"))
+                 .select(F.col("doc_id").alias("_digest"), words.alias("_words")).where(F.size("_words") > 0)
+                 .dropDuplicates(["_digest"]).checkpoint())
 
     @F.pandas_udf("string")
     def redacted(texts: pd.Series, words: pd.Series) -> pd.Series:

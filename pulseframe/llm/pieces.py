@@ -31,7 +31,7 @@ MARKER = "▁"
 LITERAL = "\udfff"  # stands for a marker that is part of the text; no valid text has it
 INFINITY = float("inf")
 FIRST_CHARACTER = 1 << 30
-REMEMBERED = 1_000_000  # parts that a task keeps the encodings of, and pairs of pieces
+REMEMBERED = 400_000  # parts that a task keeps the encodings of, and pairs of pieces
 
 
 class Transducer:

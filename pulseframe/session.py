@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +67,15 @@ def materialise(df: DataFrame) -> DataFrame:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def fewer_texts_at_once(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand Python tasks ``rows`` texts at a time, which bounds their memory; the session's setting comes back after."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
